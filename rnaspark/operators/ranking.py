@@ -53,13 +53,14 @@ def _bucketed(df: DataFrame, buckets: Sequence[Column]) -> tuple[DataFrame, list
     return df.select("*", *[b.alias(n) for b, n in zip(buckets, names)]), names
 
 
-def bucket_offsets(with_buckets: DataFrame, names: list[str]) -> DataFrame:
-    """Per bucket: row count, rows in earlier buckets and the overall total."""
-    counts = with_buckets.groupBy(*names).agg(F.count(F.lit(1)).alias("_rank_n"))
-    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
+def bucket_offsets(with_buckets: DataFrame, names: list[str], partition: Sequence[str] = ()) -> DataFrame:
+    """Per bucket: row count, rows in earlier buckets of the same partition
+    and the partition's total."""
+    counts = with_buckets.groupBy(*partition, *names).agg(F.count(F.lit(1)).alias("_rank_n"))
+    before = Window.partitionBy(*partition).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(*partition)
     return counts.select(
-        *names, "_rank_n",
+        *partition, *names, "_rank_n",
         F.coalesce(F.sum("_rank_n").over(before), F.lit(0)).cast("bigint").alias("_rank_offset"),
         F.sum("_rank_n").over(everything).cast("bigint").alias("_rank_total"),
     )
@@ -67,16 +68,17 @@ def bucket_offsets(with_buckets: DataFrame, names: list[str]) -> DataFrame:
 
 def rank_rows(df: DataFrame, order: Sequence[Column | str], buckets: Sequence[Column],
               name: str = "idx", total: str | None = None,
-              only: Sequence[int] | None = None) -> DataFrame:
-    """Add ``name``: the 0-based rank of each row by ``order`` (unique keys).
+              only: Sequence[int] | None = None, partition: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: the 0-based rank of each row by ``order`` (unique keys),
+    restarting at 0 in each group of the ``partition`` columns.
 
     ``buckets`` must be non-decreasing along ``order``. ``total`` adds the row
-    count of ``df``. ``only`` restricts the output to rows at those ranks and
-    skips the per-bucket window for every other bucket.
+    count of the row's partition. ``only`` restricts the output to rows at
+    those ranks and skips the per-bucket window for every other bucket.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     with_b, names = _bucketed(df, buckets)
-    offsets = bucket_offsets(with_b, names)
+    offsets = bucket_offsets(with_b, names, partition)
     if only is not None:
         wanted = sorted(set(int(i) for i in only))
         if not wanted:
@@ -84,9 +86,10 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], buckets: Sequence[Co
         hit = F.exists(F.array(*[F.lit(i).cast("bigint") for i in wanted]),
                        lambda i: (i >= F.col("_rank_offset")) & (i < F.col("_rank_offset") + F.col("_rank_n")))
         offsets = offsets.where(hit)
-    cond = [with_b[n].eqNullSafe(offsets[n]) for n in names]
-    joined = with_b.join(offsets, cond, "inner").drop(*[offsets[n] for n in names])
-    within = Window.partitionBy(*names).orderBy(*order_cols)
+    keys = [*partition, *names]
+    cond = [with_b[n].eqNullSafe(offsets[n]) for n in keys]
+    joined = with_b.join(offsets, cond, "inner").drop(*[offsets[n] for n in keys])
+    within = Window.partitionBy(*keys).orderBy(*order_cols)
     ranked = joined.withColumn(name, (F.col("_rank_offset") + F.row_number().over(within) - 1).cast("bigint"))
     if only is not None:
         ranked = ranked.where(F.col(name).isin(*wanted))
