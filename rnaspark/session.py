@@ -71,3 +71,27 @@ def ensure_local_dir(path: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``rnaspark`` importable in Python workers (once per context).
+
+    Python tasks (``mapInArrow`` scoring) unpickle objects defined in this
+    package, so executors need it on their path; ``addPyFile`` distributes a
+    zip of the package from the driver.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="rnaspark-package-")
+    archive = shutil.make_archive(os.path.join(staging, "rnaspark"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="rnaspark")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
