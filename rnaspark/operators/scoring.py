@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rnaspark.functions.arrays import PAD_VALUE, pad_rows, placeholder_pairs, purine_pyrimidine, real_mask
 from rnaspark.functions.codes import RNA_ALPHABET, has_symbols_outside
+from rnaspark.functions.time import ntz_micros
 from rnaspark.operators.ranking import quantile_bucket, rank_rows
 
 DMS = "DMS_MaP"
@@ -32,8 +33,7 @@ SUBMISSION_COLUMNS = ("id", "reactivity_DMS_MaP", "reactivity_2A3_MaP")
 
 def micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, independent of time zone."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
+    return ntz_micros(ts)
 
 
 def attempt_order(scored_at: str = "scored_at", prediction: str = "prediction") -> Column:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rnaspark.functions.time import seconds_between
+
 LOG_KEY = ("run_id", "epoch", "metric", "step")
 LOG_COLUMNS = ("run_id", "epoch", "step", "metric", "value", "batch_size", "logged_at", "received_at")
 
@@ -167,7 +169,7 @@ def resumed_runs(log: DataFrame) -> DataFrame:
 
 
 def delay_seconds(received: str = "received_at", logged: str = "logged_at") -> Column:
-    return F.timestamp_diff("MICROSECOND", F.col(logged), F.col(received)).cast("double") / F.lit(1e6)
+    return seconds_between(logged, received)
 
 
 def late_arrivals(log: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:

@@ -95,3 +95,13 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir="rnaspark")
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` as a Parquet table under the shared work folder and read
+    it back: later passes (iterative fits, repeated scans) read the compact
+    table instead of recomputing the plan, and lost executors recompute
+    nothing upstream of it."""
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
