@@ -111,25 +111,27 @@ def prepare_examples(raw_profiles: DataFrame, structures: DataFrame, leader: int
 def parse_residues(joined: DataFrame, leader: int = LEADER) -> DataFrame:
     """One encoded row per base position after the leader of each joined profile.
 
-    ``position`` is 1-based in the untrimmed sequence. Built with one
-    ``inline`` over per-row arrays: no shuffle.
+    ``position`` is 1-based in the untrimmed sequence. The three tracks are
+    sliced once per row, zipped with their positions and exploded together
+    (no shuffle); the symbol codes are then plain projections on the
+    exploded rows.
     """
     n = token_count("sequence", leader)
-    bases = chars("sequence")
-    symbols = chars("hotknots")
-
-    def residue(p: Column) -> Column:
-        return F.struct(
-            p.cast("int").alias("position"),
-            nucleotide_code(F.element_at(bases, p)).alias("nucleotide"),
-            pairing_code(F.try_element_at(symbols, p)).alias("pairing"),
-            clip_negative(F.element_at(F.col("reactivity"), p)).alias("reactivity"),
-        )
-
-    positions = F.when(n > 0, F.sequence(F.lit(leader + 1), F.length("sequence"))).otherwise(
-        F.array().cast("array<int>"))
-    return joined.where(n > 0).select(
-        "sequence_id", "experiment_type", F.inline(F.transform(positions, residue)))
+    start = leader + 1
+    zipped = F.arrays_zip(
+        F.sequence(F.lit(start), F.length("sequence")).alias("position"),
+        F.slice(chars("sequence"), start, n).alias("base"),
+        F.slice(chars("hotknots"), start, n).alias("symbol"),
+        F.slice(F.col("reactivity"), start, n).alias("value"),
+    )
+    exploded = joined.where(n > 0).select("sequence_id", "experiment_type", F.inline(zipped))
+    return exploded.select(
+        "sequence_id", "experiment_type",
+        F.col("position").cast("int").alias("position"),
+        nucleotide_code("base").alias("nucleotide"),
+        pairing_code("symbol").alias("pairing"),
+        clip_negative(F.col("value")).alias("reactivity"),
+    )
 
 
 def residues_from_tables(raw_profiles: DataFrame, structures: DataFrame, leader: int = LEADER) -> DataFrame:
