@@ -157,3 +157,51 @@ def position_profile(kept: DataFrame) -> DataFrame:
         F.count("_r").cast("bigint").alias("measured"),
         F.avg(clipped).alias("mean_reactivity"),
     )
+
+
+def _clipped_double(c: Column) -> Column:
+    return F.when(c < 0, F.lit(0.0)).otherwise(c.cast("double"))
+
+
+def experiment_agreement(kept: DataFrame) -> DataFrame:
+    """Per sequence kept in both experiments: positions measured in both and
+    the Pearson correlation of their clipped DMS and 2A3 values.
+
+    Both sides hold one row per sequence_id, so the join neither fans out nor
+    skews; the correlation is an ``aggregate`` over the zipped arrays.
+    """
+    dms = kept.where(F.col("experiment_type") == "DMS_MaP").select("sequence_id", F.col("reactivity").alias("_d"))
+    a2a3 = kept.where(F.col("experiment_type") == "2A3_MaP").select("sequence_id", F.col("reactivity").alias("_a"))
+    pairs = F.filter(
+        F.zip_with("_d", "_a", lambda d, a: F.struct(_clipped_double(d).alias("x"), _clipped_double(a).alias("y"))),
+        lambda p: p["x"].isNotNull() & p["y"].isNotNull() & ~F.isnan(p["x"]) & ~F.isnan(p["y"]))
+    zero = F.struct(*[F.lit(0.0).alias(n) for n in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    sums = F.aggregate(pairs, zero, lambda acc, p: F.struct(
+        (acc["n"] + 1).alias("n"), (acc["sx"] + p["x"]).alias("sx"), (acc["sy"] + p["y"]).alias("sy"),
+        (acc["sxx"] + p["x"] * p["x"]).alias("sxx"), (acc["syy"] + p["y"] * p["y"]).alias("syy"),
+        (acc["sxy"] + p["x"] * p["y"]).alias("sxy")))
+    s = dms.join(a2a3, "sequence_id").select("sequence_id", sums.alias("_s"))
+    n, sx, sy = F.col("_s.n"), F.col("_s.sx"), F.col("_s.sy")
+    cov = n * F.col("_s.sxy") - sx * sy
+    var = (n * F.col("_s.sxx") - sx * sx) * (n * F.col("_s.syy") - sy * sy)
+    pearson = F.when((n >= 2) & (var > 0), cov / F.sqrt(var))
+    return s.select("sequence_id", n.cast("int").alias("measured_both"), pearson.alias("pearson"))
+
+
+def replicate_spread(packed_passing: DataFrame) -> DataFrame:
+    """Per (sequence, experiment, position) measured by two or more distinct
+    passing rows: replicate count, mean and sample standard deviation.
+
+    Exact repeat rows collapse first (a shuffle hashed on the whole row, so a
+    heavily replicated control spreads over all tasks); the per-position
+    aggregate is partial, so the control's positions pre-aggregate per task.
+    """
+    distinct_rows = packed_passing.dropDuplicates()
+    values = distinct_rows.select("sequence_id", "experiment_type",
+                                  F.posexplode("reactivity").alias("_p", "_v"))
+    measured = values.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    agg = measured.groupBy("sequence_id", "experiment_type", (F.col("_p") + 1).cast("int").alias("position")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("replicates"),
+        F.avg(F.col("_v").cast("double")).alias("mean_reactivity"),
+        F.stddev_samp(F.col("_v").cast("double")).alias("std_reactivity"))
+    return agg.where(F.col("replicates") >= 2)

@@ -127,3 +127,20 @@ def reactivity_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_reactivity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.position_profile(kept_profiles(load_profiles(spark, data_dir)))
+
+
+def experiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sequence kept in both experiments: shared measured positions and
+    the correlation of the two reactivity profiles."""
+    return stats.experiment_agreement(kept_profiles(load_profiles(spark, data_dir)))
+
+
+def replicate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of replicate measurements per position (passing rows of the
+    accepted experiments, exact repeats counted once)."""
+    from rnaspark.operators.profiles import filter_experiments, filter_quality, pack_profiles
+
+    raw = load_profiles(spark, data_dir)
+    packed = pack_profiles(filter_quality(filter_experiments(raw)),
+                           keep=("sequence_id", "sequence", "experiment_type", "dataset_name", "SN_filter"))
+    return stats.replicate_spread(packed)

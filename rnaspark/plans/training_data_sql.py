@@ -111,3 +111,39 @@ FROM examples WHERE experiment_type = '2A3_MaP' AND split = 'train' AND length >
 
 ATTENTION_MASK_SQL = PREPARED_CTES + """
 SELECT sequence_id, experiment_type, list_transform(range(length), lambda i: 1.0::DOUBLE) AS mask FROM examples"""
+
+EXPERIMENT_AGREEMENT_SQL = PREPARED_CTES + """,
+sides AS (SELECT a.sequence_id, a.experiment_type, k.rid FROM kept k JOIN acc a ON a.rid = k.rid),
+pairs AS (
+  SELECT d.sequence_id,
+         CASE WHEN cd.val < 0 THEN 0 ELSE cd.val END::DOUBLE AS x,
+         CASE WHEN ca.val < 0 THEN 0 ELSE ca.val END::DOUBLE AS y
+  FROM sides d JOIN sides a ON a.sequence_id = d.sequence_id AND a.experiment_type = '2A3_MaP'
+  JOIN cells cd ON cd.rid = d.rid
+  JOIN cells ca ON ca.rid = a.rid AND ca.p = cd.p
+  WHERE d.experiment_type = 'DMS_MaP'
+    AND cd.val IS NOT NULL AND ca.val IS NOT NULL AND NOT isnan(cd.val) AND NOT isnan(ca.val)
+),
+sums AS (SELECT sequence_id, count(*)::DOUBLE AS n, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx,
+                sum(y * y) AS syy, sum(x * y) AS sxy FROM pairs GROUP BY sequence_id),
+both_sides AS (SELECT d.sequence_id FROM sides d JOIN sides a USING (sequence_id)
+               WHERE d.experiment_type = 'DMS_MaP' AND a.experiment_type = '2A3_MaP')
+SELECT b.sequence_id, coalesce(s.n, 0)::INTEGER AS measured_both,
+       CASE WHEN s.n >= 2 AND (s.n * s.sxx - s.sx * s.sx) * (s.n * s.syy - s.sy * s.sy) > 0
+            THEN (s.n * s.sxy - s.sx * s.sy) / sqrt((s.n * s.sxx - s.sx * s.sx) * (s.n * s.syy - s.sy * s.sy))
+       END AS pearson
+FROM both_sides b LEFT JOIN sums s USING (sequence_id)"""
+
+REPLICATE_SPREAD_SQL = """
+WITH packed AS (
+  SELECT sequence_id, sequence, experiment_type, dataset_name, SN_filter,
+         list_value(*COLUMNS('^reactivity_[0-9]+$')) AS vals
+  FROM profiles WHERE experiment_type IN ('2A3_MaP', 'DMS_MaP') AND SN_filter = 1
+),
+rows AS (SELECT DISTINCT sequence_id, sequence, experiment_type, dataset_name, SN_filter,
+                list_transform(range(1, length(sequence) + 1), lambda p: vals[p]) AS r FROM packed),
+vals AS (SELECT sequence_id, experiment_type, p, r[p] AS v FROM rows, range(1, length(sequence) + 1) t(p))
+SELECT sequence_id, experiment_type, p::INTEGER AS position, count(*)::BIGINT AS replicates,
+       avg(v::DOUBLE) AS mean_reactivity, stddev_samp(v::DOUBLE) AS std_reactivity
+FROM vals WHERE v IS NOT NULL AND NOT isnan(v)
+GROUP BY sequence_id, experiment_type, p HAVING count(*) >= 2"""

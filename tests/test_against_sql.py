@@ -67,6 +67,8 @@ PAIRS = {
     "resumed_runs": (R.resumed_runs, RS.RESUMED_RUNS_SQL),
     "late_metric_arrivals": (R.late_metric_arrivals, RS.LATE_METRIC_ARRIVALS_SQL),
     "training_run_summary": (R.training_run_summary, RS.TRAINING_RUN_SUMMARY_SQL),
+    "experiment_agreement": (T.experiment_agreement, TS.EXPERIMENT_AGREEMENT_SQL),
+    "replicate_spread": (T.replicate_spread, TS.REPLICATE_SPREAD_SQL),
 }
 
 
