@@ -26,6 +26,7 @@ from rnaspark.operators.profiles import (
     filter_experiments,
     kept_profiles,
 )
+from rnaspark.operators.joins import salted_join
 from rnaspark.operators.structures import choose_structure, source_rank
 from rnaspark.sources.profiles import reactivity_columns
 
@@ -161,7 +162,9 @@ def literal_joined(raw_profiles: DataFrame, structures: DataFrame,
     )
     structures_all = structures.select(
         F.col("sequence").alias("_full_sequence"), "hotknots", source_rank().alias("_rank"))
-    return profiles.join(structures_all, "_full_sequence", "inner")
+    # Without the one-row-per-key choice, a replicated construct keeps all its
+    # rows here; the salted join spreads them over many tasks.
+    return salted_join(profiles, structures_all, ["_full_sequence"])
 
 
 def parse_residues_literal(raw_profiles: DataFrame, structures: DataFrame) -> DataFrame:
@@ -183,31 +186,26 @@ def parse_residues_literal(raw_profiles: DataFrame, structures: DataFrame) -> Da
 
 def prepare_examples_literal(raw_profiles: DataFrame, structures: DataFrame,
                              seed: int = SPLIT_SEED) -> DataFrame:
-    """Examples as originally written: every copy of a ``sequence_id`` (repeated
-    measurements, failing profiles, repeated structures) is merged into one
-    example, tokens keep NULL bases from the uneven zip, and NULL reactivities
-    are dropped, so ``tokens`` and ``reactivity`` differ in size.
-
-    This reproduces a defect for comparison; one output row holds all copies
-    of its key, so it is not meant for keys with unbounded repeats.
+    """Examples as originally written, one row per copy.
+
+    The original merged every copy of a ``sequence_id`` (repeated
+    measurements, failing profiles, each matching structure row) into one
+    example; here each copy is its own row, identified by ``copy`` (a hash of
+    the copy's inputs), so the merged example is a key's rows taken in
+    ``copy`` order. Tokens keep NULL bases from the uneven zip, and NULL
+    reactivities are dropped, so ``tokens`` and ``reactivity`` differ in
+    size. One row per copy keeps a key with many repeats from landing in one
+    task.
     """
     joined = literal_joined(raw_profiles, structures)
     zipped = F.arrays_zip(F.col("_bases").alias("b"), F.col("_values").alias("r"),
                           F.split("hotknots", "").alias("s"))
-    per_copy = joined.select(
-        "sequence_id", "experiment_type",
-        F.struct(F.col("_rank"), F.col("hotknots"), F.col("_values")).alias("_order"),
-        F.transform(zipped, lambda t: F.struct(nucleotide_code(t["b"]).alias("nucleotide"),
-                                               pairing_code(t["s"]).alias("pairing"))).alias("_tokens"),
-        F.filter(F.transform(zipped, lambda t: clip_negative(t["r"])), lambda v: v.isNotNull())
-        .alias("_reactivity"),
-    )
-    merged = per_copy.groupBy("sequence_id", "experiment_type").agg(
-        F.sort_array(F.collect_list(F.struct("_order", "_tokens", "_reactivity"))).alias("_copies"))
-    tokens = F.flatten(F.transform("_copies", lambda c: c["_tokens"]))
-    reactivity = F.flatten(F.transform("_copies", lambda c: c["_reactivity"]))
-    return merged.select(
+    tokens = F.transform(zipped, lambda t: F.struct(nucleotide_code(t["b"]).alias("nucleotide"),
+                                                    pairing_code(t["s"]).alias("pairing")))
+    reactivity = F.filter(F.transform(zipped, lambda t: clip_negative(t["r"])), lambda v: v.isNotNull())
+    return joined.select(
         "sequence_id", "experiment_type",
+        F.xxhash64("_full_sequence", "hotknots", "_rank", "_values", "_bases").alias("copy"),
         tokens.alias("tokens"),
         reactivity.alias("reactivity"),
         F.size(tokens).cast("int").alias("length"),

@@ -1,9 +1,10 @@
 """Operators on predicted secondary structures: one structure per sequence,
 conflicts between folding sources, malformed structures and symbol classes.
 
-Every operator here starts from one hash partitioning on ``sequence``; the
-following aggregates and joins on ``sequence`` reuse it, so each runs on a
-single shuffle of the structures table.
+Every step is a partial (map-side combined) aggregate, so even a sequence
+that holds a large share of all structure rows is reduced inside each task
+before any shuffle, and joins only ever see one row per sequence or per
+(sequence, source).
 """
 
 from __future__ import annotations
@@ -29,10 +30,8 @@ def source_rank(source: Column | str = "source") -> Column:
 
 
 def distinct_structures(structures: DataFrame) -> DataFrame:
-    """Distinct (sequence, source, hotknots), hash-partitioned on sequence."""
-    return (structures.select("sequence", "source", "hotknots")
-            .repartition("sequence")
-            .dropDuplicates(["sequence", "source", "hotknots"]))
+    """Distinct (sequence, source, hotknots)."""
+    return structures.select("sequence", "source", "hotknots").dropDuplicates()
 
 
 def choose_structure(structures: DataFrame, with_candidates: bool = True) -> DataFrame:
@@ -44,7 +43,6 @@ def choose_structure(structures: DataFrame, with_candidates: bool = True) -> Dat
             F.min(F.struct(source_rank().alias("r"), F.col("hotknots").alias("h"))).alias("_c"))
         return best.select("sequence", F.col("_c.h").alias("hotknots"), F.col("_c.r").alias("source_rank"))
     per_value = (structures.select("sequence", "hotknots", source_rank().alias("r"), "source")
-                 .repartition("sequence")
                  .groupBy("sequence", "hotknots")
                  .agg(F.min(F.struct("r", "source")).alias("_s")))
     chosen = per_value.groupBy("sequence").agg(
@@ -75,9 +73,11 @@ def structure_conflicts(structures: DataFrame) -> DataFrame:
         F.min("hotknots").alias("hotknots"),
         F.count(F.lit(1)).cast("int").alias("variants"),
     )
-    per_sequence = triples.groupBy("sequence").agg(
-        F.countDistinct("hotknots").alias("_distinct"),
-        F.min(F.struct(source_rank().alias("r"), F.col("source").alias("s"))).alias("_pick"),
+    distinct_values = triples.groupBy("sequence", "hotknots").agg(
+        F.min(F.struct(source_rank().alias("r"), F.col("source").alias("s"))).alias("_best"))
+    per_sequence = distinct_values.groupBy("sequence").agg(
+        F.count(F.lit(1)).alias("_distinct"),
+        F.min(F.col("_best")).alias("_pick"),
     ).where(F.col("_distinct") >= 2)
     joined = per_source.join(per_sequence, "sequence")
     chosen_value = per_source.select(

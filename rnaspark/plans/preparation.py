@@ -128,8 +128,10 @@ def unmatched_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = load_profiles(spark, data_dir)
     structures = load_structures(spark, data_dir)
     structure_seqs = structures.select("sequence").distinct()
+    # Distinct first: a partial aggregate collapses replicated rows inside each
+    # task, so a heavily measured construct is one row per task in the join.
     passing = prof.filter_quality(prof.filter_experiments(raw)).select(
-        "sequence_id", "experiment_type", "sequence")
+        "sequence_id", "experiment_type", "sequence").distinct()
     lost = (passing.join(structure_seqs, "sequence", "left_anti")
             .groupBy("sequence_id", "experiment_type").agg(F.min("sequence").alias("sequence")))
     profile_seqs = raw.select("sequence").distinct()
