@@ -12,6 +12,8 @@ training batches, per batch, counting only measured cells by default.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -69,14 +71,19 @@ def fit_reactivity_model(residues: DataFrame, model_path: str, seed: int = 1357,
     already written to a table, so the fitting passes scan that table.
     """
     inputs = inputs if inputs is not None else model_inputs(residues, seed)
-    scored_parts = []
-    for experiment in experiments:
+
+    def fit_one(experiment: str) -> DataFrame:
         rows = inputs.where(F.col("experiment_type") == experiment)
         train = rows.where(F.col("split") == "train")
         path = f"{model_path.rstrip('/')}/{experiment}"
         reactivity_pipeline().fit(train).write().overwrite().save(path)
         reloaded = PipelineModel.load(path)
-        scored_parts.append(reloaded.transform(rows).select("experiment_type", "split", "label", "prediction"))
+        return reloaded.transform(rows).select("experiment_type", "split", "label", "prediction")
+
+    # The per-experiment fits are independent Spark jobs; submitting them from
+    # separate driver threads lets them share the cluster at once.
+    with ThreadPoolExecutor(max_workers=max(1, len(experiments))) as pool:
+        scored_parts = list(pool.map(fit_one, experiments))
     scored = scored_parts[0]
     for part in scored_parts[1:]:
         scored = scored.unionByName(part)

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from rnaspark.functions.arrays import count_not_null
 
-EXPERIMENT_SUFFIX = {"2A3_MaP": "2A3", "DMS_MaP": "DMS"}
-
 # Quartiles as exact fractions (numerator, denominator) and output names.
 QUARTILES = (("q1", 1, 4), ("median", 1, 2), ("q3", 3, 4))
 

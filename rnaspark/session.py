@@ -66,13 +66,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/rnaspark-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_local_dir(path: str) -> str:
-    """Create a local folder if the path is on the local file system."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
-
-
 _SHIPPED: set[int] = set()
 
 

@@ -200,3 +200,20 @@ def test_clean_log_keeps_latest_logged_and_counts_replaced(spark):
                                       "batch_size int, logged_at timestamp_ntz, received_at timestamp_ntz")
     out = tl.clean_run_metrics(log).collect()
     assert len(out) == 1 and out[0].value == 0.2 and out[0].replaced == 1
+
+
+def test_model_inference_matches_numpy(spark):
+    from rnaspark.operators import inference as inf
+
+    rows = [("s1", "AGCUNP", 10, 15), ("s2", "GG", 16, 17), ("s3", "C" * 9, 30, 38)]
+    test = spark.createDataFrame(rows, "sequence_id string, sequence string, id_min bigint, id_max bigint")
+    out = {r.id: r for r in inf.score_sequences(test, inf.default_model, batch_size=2).collect()}
+    w = np.asarray(inf.DEFAULT_WEIGHT, dtype=np.float32)
+    b = np.asarray(inf.DEFAULT_BIAS, dtype=np.float32)
+    enc = {"A": (1, 0), "G": (1, 0), "P": (1, 0), "C": (0, 1), "U": (0, 1), "Y": (0, 1)}
+    assert len(out) == 6 + 2 + 9
+    for sid, seq, lo, hi in rows:
+        for i, ch in enumerate(seq):
+            y = np.asarray(enc.get(ch, (0, 0)), dtype=np.float32) @ w + b
+            r = out[lo + i]
+            assert r.reactivity_DMS_MaP == pytest.approx(float(y[0])) and r.reactivity_2A3_MaP == pytest.approx(float(y[1]))
