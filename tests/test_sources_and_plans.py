@@ -54,3 +54,38 @@ def test_quality_filter_reaches_the_scan(spark, small_dir):
     df = preparation.residues(spark, small_dir).where(F.col("position") > 0)
     plan = _plan(df)
     assert "PushedFilters" in plan and "SN_filter" in plan
+
+
+def test_structure_csvs_union_with_either_column_name(spark, small_dir):
+    from rnaspark.sources.structures import read_structure_csvs
+
+    structures = spark.read.parquet(os.path.join(small_dir, "structures.parquet"))
+    folder = tempfile.mkdtemp(prefix="rnaspark-structures-")
+    paths = {}
+    for source in ["fold_a", "fold_b", "fold_c", "fold_d"]:
+        part = structures.where(F.col("source") == source).select("sequence", "hotknots", "mfe")
+        if source in ("fold_a", "fold_b"):
+            part = part.withColumnRenamed("hotknots", "hotknots_mfe")
+        paths[source] = os.path.join(folder, f"{source}.csv")
+        part.coalesce(1).write.option("header", True).csv(paths[source])
+    unioned = read_structure_csvs(spark, paths)
+    original = structures.select("sequence", "hotknots", "source")
+    assert unioned.exceptAll(original).count() == 0 and original.exceptAll(unioned).count() == 0
+
+
+def test_test_sequences_csv_keeps_long_ids(spark, small_dir):
+    from rnaspark.sources.test_sequences import read_test_sequences
+
+    parquet = spark.read.parquet(os.path.join(small_dir, "test_sequences.parquet"))
+    path = os.path.join(tempfile.mkdtemp(prefix="rnaspark-tests-csv-"), "test.csv")
+    parquet.coalesce(1).write.option("header", True).csv(path)
+    back = read_test_sequences(spark, path)
+    assert dict(back.dtypes)["id_min"] == "bigint"
+    assert back.exceptAll(parquet.select(*back.columns)).count() == 0
+
+
+def test_padding_mask_marks_real_positions(spark):
+    from rnaspark.functions.arrays import padding_mask
+
+    df = spark.createDataFrame([([[0.0, 1.0], [-5.0, -5.0], [float("nan"), 0.0]],)], "x array<array<float>>")
+    assert df.select(padding_mask("x").alias("m")).first().m == [True, False, False]
