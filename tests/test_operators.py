@@ -217,3 +217,21 @@ def test_model_inference_matches_numpy(spark):
             y = np.asarray(enc.get(ch, (0, 0)), dtype=np.float32) @ w + b
             r = out[lo + i]
             assert r.reactivity_DMS_MaP == pytest.approx(float(y[0])) and r.reactivity_2A3_MaP == pytest.approx(float(y[1]))
+
+
+def test_literal_parse_shifts_tracks_as_originally_written(spark):
+    seq = "C" * 25 + "GAUCA"  # 30 bases: base 26 is G
+    hk = "(" + "." * 29
+    profiles = _profiles(spark, [_profile_row("s1", seq, sn=0, values={27: -0.5, 29: 0.25})])
+    structures = spark.createDataFrame([(seq, hk, "fold_a"), (seq, hk, "fold_a")],
+                                       "sequence string, hotknots string, source string")
+    rows = ex.parse_residues_literal(profiles, structures).where("position = 1").collect()
+    # Fanned out by the repeated structure row; the failing profile is kept.
+    assert len(rows) == 2
+    r = rows[0]
+    # Slot 1 pairs base 26, the first non-NULL reactivity after column 26 and structure symbol 1.
+    assert (r.nucleotide, r.pairing, r.reactivity) == (4, 1, 0.0)
+    slot2 = ex.parse_residues_literal(profiles, structures).where("position = 2").first()
+    assert slot2.reactivity == 0.25  # the NULL at column 28 was compacted away
+    total = ex.parse_residues_literal(profiles, structures).where("position <= 30").count()
+    assert total == 2 * 30  # the zip runs to the uncut structure
