@@ -89,3 +89,12 @@ def test_padding_mask_marks_real_positions(spark):
 
     df = spark.createDataFrame([([[0.0, 1.0], [-5.0, -5.0], [float("nan"), 0.0]],)], "x array<array<float>>")
     assert df.select(padding_mask("x").alias("m")).first().m == [True, False, False]
+
+
+def test_command_line_runs_a_job(spark, small_dir):
+    from rnaspark import cli
+
+    out = os.path.join(tempfile.mkdtemp(prefix="rnaspark-cli-"), "counts")
+    cli.main(["count_examples", small_dir, out])
+    assert spark.read.parquet(out).count() == training_data.count_examples(spark, small_dir).count()
+    assert "prepare_examples" in cli._jobs() and "store_examples" not in cli._jobs()
