@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rnaspark.functions.arrays import sinusoid_features
-from rnaspark.functions.codes import PAIRING_CLASS_COUNT
+from rnaspark.functions.codes import PAIRING_CLASS_COUNT, nucleotide_code
 from rnaspark.operators.examples import split_column
 from rnaspark.operators.profiles import EXPERIMENTS
 
@@ -150,3 +150,32 @@ def batch_mse(batched: DataFrame, predict, count_padding: bool = False) -> DataF
         F.sum("_sse").alias("sse"),
         F.try_divide(F.sum("_sse"), F.sum("_cells").cast("double")).alias("mse"),
     )
+
+
+def test_positions(test_sequences: DataFrame) -> DataFrame:
+    """One row per base of each test sequence with its output id and the
+    model features. Test sequences carry no structure, so the pairing class
+    is unknown (its own context slot)."""
+    exploded = test_sequences.select(
+        "id_min", "sequence", F.explode(F.sequence(F.lit(1), F.length("sequence"))).alias("position"))
+    base = F.expr("substring(sequence, position, 1)")
+    return exploded.select(
+        (F.col("id_min") + F.col("position") - 1).cast("bigint").alias("id"),
+        context_index(nucleotide_code(base), F.lit(None).cast("int")).alias("context"),
+        array_to_vector(sinusoid_features("position", POSITION_FEATURES)).alias("position_vec"),
+    )
+
+
+def score_with_models(test_sequences: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
+    """Submission rows from one fitted pipeline per experiment, applied one
+    after the other to the same position rows, so the two predictions line up
+    by output id without a join."""
+    rows = test_positions(test_sequences)
+    for experiment, model in models.items():
+        rows = (model.transform(rows).withColumnRenamed("prediction", f"_pred_{experiment}")
+                .drop("context_vec", "features"))
+    return rows.select(
+        "id",
+        F.col("_pred_DMS_MaP").cast("float").alias("reactivity_DMS_MaP"),
+        F.col("_pred_2A3_MaP").cast("float").alias("reactivity_2A3_MaP"),
+    )

@@ -35,3 +35,18 @@ def batch_mse(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP", b
         (F.col("experiment_type") == experiment) & (F.col("split") == "train"))
     batched = bt.assign_batches(train, batch_size)
     return md.batch_mse(batched, md.context_predictor(means, float(overall)), count_padding)
+
+
+def score_with_fitted_models(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit one regressor per experiment on the training residues, save them,
+    reload them and score every base of the test sequences: one submission
+    row per output id."""
+    from pyspark.ml import PipelineModel
+
+    from rnaspark.operators.profiles import EXPERIMENTS
+    from rnaspark.sources.tables import TEST_SEQUENCES, read_table
+
+    path = model_path or work_path(spark, "reactivity-model")
+    fit_reactivity_model(spark, data_dir, path).collect()
+    models = {exp: PipelineModel.load(f"{path.rstrip('/')}/{exp}") for exp in EXPERIMENTS}
+    return md.score_with_models(read_table(spark, data_dir, TEST_SEQUENCES), models)
