@@ -32,9 +32,14 @@ def load_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_submission(rows_with_shard: DataFrame, path: str) -> None:
     """CSV with header, one folder per shard (``shard=K``), ids ascending in
-    each file. Shards are folders, not tasks: a shard may be written by many
-    tasks, so no task holds a whole shard."""
-    (rows_with_shard.sortWithinPartitions("shard", "id")
+    each file.
+
+    Rows are range-partitioned on ``id`` first: shards are contiguous id
+    ranges, so each task holds a contiguous slice that falls in one or two
+    shard folders, and no task holds a whole shard. Without it every task
+    would write a small file into every shard folder.
+    """
+    (rows_with_shard.repartitionByRange("id").sortWithinPartitions("id")
      .write.mode("overwrite").partitionBy("shard").option("header", True).csv(path))
 
 
