@@ -8,9 +8,9 @@ is one ``inline`` over the same arrays.
 
 The literal path reproduces the original preparation as it was written: it
 cuts 25 bases but 26 reactivity columns and no structure symbols, compacts
-NULL reactivities away, zips to the longest track, drops no failing profile,
-fans out repeated structures and merges every copy of a ``sequence_id`` into
-one example.
+NULL reactivities away, zips to the longest track, drops no failing profile
+and fans out repeated structures. Where the original merged every copy of a
+``sequence_id`` into one example, it emits one row per copy.
 """
 
 from __future__ import annotations
