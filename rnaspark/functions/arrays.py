@@ -22,6 +22,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quote_name(name: str) -> str:
+    """A column name as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def wide_array(names: list[str | None], element_type: str | None = "float") -> Column:
+    """``array(CAST(c1 AS t), ...)`` over many columns; ``None`` gives a NULL
+    slot. With no ``element_type`` the values keep their own type.
+
+    Written as one SQL expression, so building it costs one call into the
+    JVM rather than a few per column: measurement rows carry hundreds of
+    position columns, and a column-by-column build took seconds per job on
+    the driver.
+    """
+    if not names:
+        return F.array().cast(f"array<{element_type or 'float'}>")
+    if element_type is None:
+        slots = [quote_name(n) if n is not None else "NULL" for n in names]
+    else:
+        slots = [f"CAST({quote_name(n)} AS {element_type})" if n is not None
+                 else f"CAST(NULL AS {element_type})" for n in names]
+    return F.expr(f"array({', '.join(slots)})")
+
+
 def clip_negative(value: Column) -> Column:
     """Negative values become 0; NULL stays NULL; no upper clip. Float result."""
     return F.when(value < 0, F.lit(0.0)).otherwise(value).cast("float")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rnaspark.functions.arrays import chars, clip_negative, clip_negative_array
+from rnaspark.functions.arrays import chars, clip_negative, clip_negative_array, wide_array
 from rnaspark.functions.codes import nucleotide_code, pairing_code
 from rnaspark.functions.hashing import hash_bucket, train_or_val
 from rnaspark.operators.profiles import (
@@ -152,13 +152,18 @@ def literal_joined(raw_profiles: DataFrame, structures: DataFrame,
     out), tracks trimmed unevenly and NULL reactivities compacted away."""
     df = drop_error_columns(filter_experiments(raw_profiles))
     cols = [name for pos, name in reactivity_columns(df.columns).items() if pos > reactivity_cut]
-    # concat_ws skips NULLs, so later values shift left; an all-NULL row leaves one empty string.
-    as_text = F.split(F.concat_ws(",", *[F.col(c) for c in cols]), ",") if cols else F.array(F.lit(""))
+    # The original joined the values as text with concat_ws, which skips
+    # NULLs (later values shift left), and split the text again; an all-NULL
+    # row left one empty string, which casts to one NULL. Dropping the NULLs
+    # from the packed floats gives the same values without the text round trip.
+    compacted = F.array_compact(wide_array(cols, "float"))
+    no_values = F.array(F.lit(None).cast("float"))
+    values = F.when(F.size(compacted) > 0, compacted).otherwise(no_values) if cols else no_values
     trimmed_seq = F.substring("sequence", LITERAL_BASE_CUT + 1, LITERAL_MAX_BASES)
     profiles = df.select(
         "sequence_id", "experiment_type", F.col("sequence").alias("_full_sequence"),
         F.split(trimmed_seq, "").alias("_bases"),
-        F.transform(as_text, lambda t: t.try_cast("float")).alias("_values"),
+        values.alias("_values"),
     )
     structures_all = structures.select(
         F.col("sequence").alias("_full_sequence"), "hotknots", source_rank().alias("_rank"))

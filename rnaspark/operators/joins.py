@@ -18,9 +18,16 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], salts: in
     Each big row gets a salt from a hash of its own content (deterministic, so
     a recomputed task salts its rows the same way); each small row is copied
     once per salt. A hot key is then spread over ``salts`` tasks, at the cost
-    of ``salts`` copies of the small side.
+    of ``salts`` copies of the small side. ``salts`` is rounded up to a power
+    of two.
+
+    The salt is the low bits of the hash (a bitwise AND), which can never be
+    NULL, so the optimizer infers no ``IS NOT NULL`` filter on it; such a
+    filter would be pushed below the projection and evaluate every column
+    the hash reads a second time.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
+    width = 1 << max(0, int(salts) - 1).bit_length()
+    salt = (F.xxhash64(*[F.col(c) for c in big.columns]).bitwiseAND(F.lit(width - 1))).cast("int")
     salted_big = big.withColumn("_salt", salt)
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
     return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")

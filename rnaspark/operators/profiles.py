@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rnaspark.functions.arrays import count_not_null
+from rnaspark.functions.arrays import count_not_null, wide_array
 from rnaspark.functions.codes import RNA_ALPHABET, has_symbols_outside, strip_symbols
 from rnaspark.sources.profiles import error_columns, reactivity_columns
 
@@ -32,9 +32,7 @@ def reactivity_array(df: DataFrame, sequence: str = "sequence") -> Column:
     ``reactivity_p``; NULL where the column is NULL or absent."""
     cols = reactivity_columns(df.columns)
     width = max(cols) if cols else 0
-    entries = [F.col(cols[p]).cast("float") if p in cols else F.lit(None).cast("float")
-               for p in range(1, width + 1)]
-    packed = F.array(*entries) if entries else F.array().cast("array<float>")
+    packed = wide_array([cols.get(p) for p in range(1, width + 1)], "float")
     length = F.length(F.col(sequence))
     tail = F.array_repeat(F.lit(None).cast("float"), F.greatest(length - F.lit(width), F.lit(0)))
     return F.slice(F.concat(packed, tail), 1, length)
@@ -104,7 +102,7 @@ def measured_in_columns(df: DataFrame) -> Column:
     cols = list(reactivity_columns(df.columns).values())
     if not cols:
         return F.lit(0).cast("bigint")
-    return count_not_null(F.array(*[F.col(c) for c in cols])).cast("bigint")
+    return count_not_null(wide_array(cols, "float")).cast("bigint")
 
 
 def quality_summary(raw: DataFrame) -> DataFrame:
@@ -169,11 +167,10 @@ def duplicate_profiles(raw: DataFrame) -> DataFrame:
     accepted = filter_experiments(raw)
     wide = set(reactivity_columns(accepted.columns).values()) | set(error_columns(accepted.columns))
     narrow = [c for c in accepted.columns if c not in wide]
-    errors = [F.col(c) for c in error_columns(accepted.columns)]
     packed = accepted.select(
         *narrow,
-        F.array(*[F.col(c) for c in reactivity_columns(accepted.columns).values()]).alias("_values"),
-        (F.array(*errors) if errors else F.array().cast("array<float>")).alias("_errors"),
+        wide_array(list(reactivity_columns(accepted.columns).values()), None).alias("_values"),
+        wide_array(error_columns(accepted.columns), None).alias("_errors"),
         count_not_null(reactivity_array(accepted)).alias("_measured"),
     )
     distinct_rows = packed.groupBy(*narrow, "_values", "_errors", "_measured").agg(

@@ -235,3 +235,23 @@ def test_literal_parse_shifts_tracks_as_originally_written(spark):
     assert slot2.reactivity == 0.25  # the NULL at column 28 was compacted away
     total = ex.parse_residues_literal(profiles, structures).where("position <= 30").count()
     assert total == 2 * 30  # the zip runs to the uncut structure
+
+
+def test_literal_examples_compact_nulls_and_keep_one_null_for_an_empty_row(spark):
+    seq = "C" * 25 + "GAUCA"
+    hk = "." * 30
+    profiles = _profiles(spark, [
+        _profile_row("gap", seq, values={27: 0.5, 29: -1.0, 30: 0.125}),
+        _profile_row("empty", seq, values={3: 0.7}),  # nothing measured after column 26
+    ])
+    structures = spark.createDataFrame([(seq, hk, "fold_a")], "sequence string, hotknots string, source string")
+    out = {r.sequence_id: r for r in ex.prepare_examples_literal(profiles, structures).collect()}
+    # Values after the NULL at column 28 move left; negatives clip to 0.
+    assert out["gap"].reactivity == [0.5, 0.0, 0.125]
+    # The original text join left one empty string, which cast to one NULL
+    # (then dropped from the reactivity list).
+    assert out["empty"].reactivity == []
+    assert out["gap"].length == out["empty"].length == 30
+    residues = ex.parse_residues_literal(profiles, structures).where("sequence_id = 'empty'")
+    assert residues.where("position = 1").first().reactivity is None
+    assert residues.where("reactivity IS NOT NULL").count() == 0
