@@ -66,11 +66,17 @@ def chars(text: Column | str) -> Column:
     return F.when(F.length(t) == 0, F.array().cast("array<string>")).otherwise(F.split(t, ""))
 
 
-def one_hot_tokens(tokens: Column | str, pairing_slots: int = 5) -> Column:
+def one_hot_tokens(tokens: Column | str, pairing_slots: int = 5, literal: bool = False) -> Column:
     """Per token, ``4 + pairing_slots`` floats: slot ``nucleotide - 1`` for the
-    base and slot ``4 + pairing`` for pairing codes below ``pairing_slots``."""
+    base and slot ``4 + pairing`` for pairing codes below ``pairing_slots``.
+
+    ``literal=True`` encodes as originally written: the 1-based base code is
+    compared with the 0-based slots, so A, C and U set slots 1, 2 and 3, slot
+    0 is never set and G sets no base slot at all.
+    """
     width = len(NUCLEOTIDE_CODES) + pairing_slots
     base_slots = len(NUCLEOTIDE_CODES)
+    offset = 0 if literal else 1
 
     def encode(t: Column) -> Column:
         nuc = t["nucleotide"]
@@ -78,7 +84,7 @@ def one_hot_tokens(tokens: Column | str, pairing_slots: int = 5) -> Column:
         return F.transform(
             F.sequence(F.lit(0), F.lit(width - 1)),
             lambda j: F.when(
-                ((nuc >= 1) & (nuc <= base_slots) & (j == nuc - 1))
+                ((nuc - offset >= 0) & (nuc - offset < base_slots) & (j == nuc - offset))
                 | ((pair >= 0) & (pair < pairing_slots) & (j == pair + base_slots)),
                 F.lit(1.0),
             ).otherwise(F.lit(0.0)).cast("float"),

@@ -75,6 +75,6 @@ def attention_mask(examples: DataFrame) -> DataFrame:
                            F.array_repeat(F.lit(1.0).cast("double"), F.col("length")).alias("mask"))
 
 
-def one_hot_features(examples: DataFrame, pairing_slots: int = 5) -> DataFrame:
+def one_hot_features(examples: DataFrame, pairing_slots: int = 5, literal: bool = False) -> DataFrame:
     return examples.select("sequence_id", "experiment_type",
-                           one_hot_tokens("tokens", pairing_slots).alias("features"))
+                           one_hot_tokens("tokens", pairing_slots, literal).alias("features"))

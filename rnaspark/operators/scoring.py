@@ -150,15 +150,25 @@ def rank_by_first_id(test_sequences: DataFrame, name: str = "idx", total: str |
     return rank_rows(test_sequences, ["id_min", "sequence_id"], [bucket], name=name, total=total)
 
 
-def shard_of(idx: Column, n: Column, shards: int = SHARDS) -> Column:
+def shard_of(idx: Column, n: Column, shards: int = SHARDS, literal: bool = False) -> Column:
+    """Shard of the row at 0-based ``idx`` of ``n``: contiguous slices of
+    ``n div shards`` rows, the last shard taking the remainder.
+
+    ``literal=True`` slices as originally written: the last ``n mod shards``
+    rows (every row when ``n < shards``) fall in no shard and get NULL.
+    """
+    if literal:
+        size = F.floor(n / F.lit(shards)).cast("bigint")
+        return F.when((size > 0) & (idx < size * shards), F.floor(idx / size)).cast("int")
     size = F.greatest((n / F.lit(shards)).cast("bigint"), F.lit(1))
     return F.least(F.floor(idx / size), F.lit(shards - 1)).cast("int")
 
 
-def assign_shards(test_sequences: DataFrame, shards: int = SHARDS) -> DataFrame:
+def assign_shards(test_sequences: DataFrame, shards: int = SHARDS, literal: bool = False) -> DataFrame:
     """Test sequences with ``idx`` by first output id and their ``shard``."""
     ranked = rank_by_first_id(test_sequences, total="_n")
-    return ranked.select(*test_sequences.columns, "idx", shard_of(F.col("idx"), F.col("_n"), shards).alias("shard"))
+    return ranked.select(*test_sequences.columns, "idx",
+                         shard_of(F.col("idx"), F.col("_n"), shards, literal).alias("shard"))
 
 
 def expand_output_ids(test_sequences: DataFrame) -> DataFrame:

@@ -108,8 +108,11 @@ def validate_test_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.validate_test_sequences(load_test_sequences(spark, data_dir))
 
 
-def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _shards(spark, data_dir).select("sequence_id", "idx", "shard")
+def assign_shards(spark: SparkSession, data_dir: str, literal: bool = False) -> DataFrame:
+    """24 contiguous shards of the test sequences by first output id; the
+    last takes the remainder (``literal=True``: the remainder gets none)."""
+    shards = sc.assign_shards(load_test_sequences(spark, data_dir), literal=literal)
+    return shards.select("sequence_id", "idx", "shard")
 
 
 def expand_output_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,8 +80,11 @@ def pad_batch(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP", s
     return bt.pad_batch(batched)
 
 
-def one_hot_tokens(spark: SparkSession, data_dir: str, pairing_slots: int = 5) -> DataFrame:
-    return bt.one_hot_features(examples(spark, data_dir), pairing_slots)
+def one_hot_tokens(spark: SparkSession, data_dir: str, pairing_slots: int = 5,
+                   literal: bool = False) -> DataFrame:
+    """Nine floats per token (four base slots, five pairing slots);
+    ``literal=True`` gives the original, shifted base slots."""
+    return bt.one_hot_features(examples(spark, data_dir), pairing_slots, literal)
 
 
 def attention_mask(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,37 @@ def test_one_hot_width_and_slots(spark):
     assert eleven[0][3] == 1 and eleven[0][10] == 1 and sum(eleven[0]) == 2
 
 
+def test_one_hot_literal_matches_the_original_comparison(spark):
+    codes = [(n, p) for n in (None, 0, 1, 2, 3, 4, 7) for p in (None, 0, 2, 4, 5, 6)]
+    df = spark.createDataFrame([([Row(nucleotide=n, pairing=p) for n, p in codes],)],
+                               "tokens array<struct<nucleotide:int,pairing:int>>")
+    got = df.select(one_hot_tokens("tokens", 5, literal=True).alias("f")).first().f
+    for (n, p), row in zip(codes, got):
+        # The original: a 1 in base slot i when i == code, for i in 0..3, and in
+        # pairing slot i when i == class, for i in 0..4.
+        want = [1.0 if i == n else 0.0 for i in range(4)] + [1.0 if i == p else 0.0 for i in range(5)]
+        assert row == want, (n, p)
+    assert got[codes.index((4, 0))][:4] == [0.0, 0.0, 0.0, 0.0]  # G sets no base slot
+
+
+def test_shards_literal_leave_the_remainder_out(spark):
+    from rnaspark.operators.scoring import shard_of
+
+    for n in (5, 24, 50, 71):
+        df = spark.createDataFrame([(i, n) for i in range(n)], "idx bigint, n bigint")
+        got = {r.idx: r.shard for r in df.select("idx", shard_of(F.col("idx"), F.col("n"), 24, True)
+                                                  .alias("shard")).collect()}
+        part = n // 24
+        # The original slices rows [part * p, part * (p + 1)) for p in 0..23.
+        want = {i: None for i in range(n)}
+        for p in range(24):
+            for i in range(part * p, part * (p + 1)):
+                want[i] = p
+        assert got == want, n
+        default = [r.shard for r in df.select(shard_of(F.col("idx"), F.col("n"), 24).alias("shard")).collect()]
+        assert None not in default and max(default) == min(23, n - 1)
+
+
 def test_sinusoid_features_match_formula(spark):
     df = spark.createDataFrame([(p,) for p in (1, 27, 206)], "position int")
     for row in df.select("position", sinusoid_features("position", 8).alias("f")).collect():
