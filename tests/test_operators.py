@@ -286,3 +286,15 @@ def test_literal_examples_compact_nulls_and_keep_one_null_for_an_empty_row(spark
     residues = ex.parse_residues_literal(profiles, structures).where("sequence_id = 'empty'")
     assert residues.where("position = 1").first().reactivity is None
     assert residues.where("reactivity IS NOT NULL").count() == 0
+
+
+def test_wide_array_quotes_names_and_fills_gaps(spark):
+    from rnaspark.functions.arrays import wide_array
+
+    # Column names with a space and a backtick are made up for the test.
+    df = spark.createDataFrame([(1.5, None, 3.0)], "`a b` double, `c``d` double, e double")
+    row = df.select(wide_array(["a b", None, "c`d", "e"], "float").alias("v"),
+                    wide_array(["a b", "e"], None).alias("w")).first()
+    assert row.v == [1.5, None, None, 3.0]
+    assert row.w == [1.5, 3.0]
+    assert df.select(wide_array([], "float").alias("z")).first().z == []
