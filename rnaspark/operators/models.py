@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rnaspark.functions.arrays import sinusoid_features
-from rnaspark.functions.codes import PAIRING_CLASS_COUNT, nucleotide_code
+from rnaspark.functions.codes import NUCLEOTIDE_CODES, PAIRING_CLASS_COUNT, nucleotide_code
 from rnaspark.operators.examples import split_column
 from rnaspark.operators.profiles import EXPERIMENTS
 
@@ -30,6 +30,14 @@ from rnaspark.operators.profiles import EXPERIMENTS
 POSITION_FEATURES = 8
 
 
+# Distinct context indexes: (4 bases + unknown) x (7 pairing classes + unknown).
+CONTEXT_COUNT = (len(NUCLEOTIDE_CODES) + 1) * (PAIRING_CLASS_COUNT + 1)
+
+# The context column declares its number of values as ML metadata, so the
+# one-hot encoder takes its size from the schema instead of scanning the data.
+CONTEXT_METADATA = {"ml_attr": {"type": "nominal", "num_vals": CONTEXT_COUNT}}
+
+
 def context_index(nucleotide: Column | str = "nucleotide", pairing: Column | str = "pairing") -> Column:
     """One index per (base, pairing class) pair; NULL codes get their own slot."""
     n = F.col(nucleotide) if isinstance(nucleotide, str) else nucleotide
@@ -43,7 +51,7 @@ def model_inputs(residues: DataFrame, seed: int = 1357) -> DataFrame:
     measured = residues.where(F.col("reactivity").isNotNull() & ~F.isnan("reactivity"))
     return measured.select(
         "sequence_id", "experiment_type", "position",
-        context_index().alias("context"),
+        context_index().alias("context", metadata=CONTEXT_METADATA),
         array_to_vector(sinusoid_features("position", POSITION_FEATURES)).alias("position_vec"),
         F.col("reactivity").cast("double").alias("label"),
         split_column("sequence_id", seed).alias("split"),
@@ -161,7 +169,7 @@ def test_positions(test_sequences: DataFrame) -> DataFrame:
     base = F.expr("substring(sequence, position, 1)")
     return exploded.select(
         (F.col("id_min") + F.col("position") - 1).cast("bigint").alias("id"),
-        context_index(nucleotide_code(base), F.lit(None).cast("int")).alias("context"),
+        context_index(nucleotide_code(base), F.lit(None).cast("int")).alias("context", metadata=CONTEXT_METADATA),
         array_to_vector(sinusoid_features("position", POSITION_FEATURES)).alias("position_vec"),
     )
 
