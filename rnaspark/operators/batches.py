@@ -2,8 +2,9 @@
 features and targets, and masks.
 
 The batch of an example is ``idx div batch_size`` where ``idx`` is its global
-rank by (length, sequence_id). Ranks come from ``rank_rows`` with buckets of
-(length, id prefix), so no step puts all examples in one task. Padding is
+rank by (length, sequence_id). Ranks come from ``rank_rows`` over range
+partitions of (length, sequence_id), so no step puts all examples, or all
+examples of one common length, in one task. Padding is
 array arithmetic on each row once the batch's longest length is known.
 """
 
@@ -21,18 +22,13 @@ from rnaspark.functions.arrays import (
     real_mask,
 )
 from rnaspark.functions.codes import NUCLEOTIDE_CODES
-from rnaspark.operators.ranking import prefix_bucket, rank_rows
-
-# Hex digits of sequence_id used, with the length, as rank buckets.
-ID_BUCKET_DIGITS = 2
+from rnaspark.operators.ranking import rank_rows
 
 
 def rank_by_length(examples: DataFrame, name: str = "idx", extra_order: tuple[str, ...] = (),
                    total: str | None = None, only=None) -> DataFrame:
     """0-based rank by (length, sequence_id, *extra_order)."""
-    return rank_rows(examples, ["length", "sequence_id", *extra_order],
-                     [F.col("length"), prefix_bucket("sequence_id", ID_BUCKET_DIGITS)],
-                     name=name, total=total, only=only)
+    return rank_rows(examples, ["length", "sequence_id", *extra_order], name=name, total=total, only=only)
 
 
 def assign_batches(examples: DataFrame, batch_size: int = 16, min_length: int = 15) -> DataFrame:

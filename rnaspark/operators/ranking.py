@@ -1,20 +1,18 @@
 """Distributed 0-based row numbers in a total order.
 
 A global ``row_number()`` with no partition runs in one task. Instead the
-caller gives order-preserving bucket columns (a coarse prefix of the sort
-key). Rows are counted per bucket; a running sum over that small count table
-gives each bucket's offset; ``row_number()`` within each bucket plus its
-offset is the global rank. The count table is bounded by the bucket
-cardinality, not by the data, and the big side is shuffled once, on the
-bucket columns, which the bucket join and the per-bucket window share.
-
-Bucket builders:
-
-- ``prefix_bucket``: a leading substring of a string key (hash-like keys,
-  such as hex ids or md5 digests, spread evenly over prefixes).
-- ``quantile_bucket``: boundaries of a numeric key from approximate
-  quantiles, for keys with gaps or clusters; the bounded list of boundaries
-  is turned into a balanced comparison tree.
+rows are range-partitioned on the whole order key: Spark samples the key to
+pick partition boundaries, so partitions are contiguous slices of the order
+of even size, however the values cluster (one length holding a third of all
+examples is split like any other range). Each partition is sorted on its
+own; ``monotonically_increasing_id`` then counts rows in sorted order inside
+each partition. The ranged rows are written once to the shared work folder,
+so the partition ids seen by the count and by the final join are the same
+rows even if a task is recomputed after a lost executor.
+
+Rows are counted per partition (a table of at most one row per partition and
+group), a running sum over that small table gives each partition's offset,
+and the rank is the offset plus the row's place inside its partition.
 """
 
 from __future__ import annotations
@@ -24,61 +22,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rnaspark.session import materialize
 
-def prefix_bucket(key: Column | str, chars: int = 3) -> Column:
-    k = F.col(key) if isinstance(key, str) else key
-    return F.substring(k, 1, chars)
-
-
-def quantile_bucket(df: DataFrame, key: str, buckets: int = 256, relative_error: float = 0.001) -> Column:
-    """Bucket index of a numeric column from approximate quantile boundaries.
-
-    Collects at most ``buckets - 1`` boundary values to the driver.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(v for v in df.approxQuantile(key, probs, relative_error) if v is not None))
-    c = F.col(key)
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(c < F.lit(bounds[mid - 1]), tree(lo, mid - 1)).otherwise(tree(mid, hi))
+# monotonically_increasing_id puts the partition index above bit 33.
+_PARTITION_SHIFT = 33
 
-    return tree(0, len(bounds)).cast("int")
 
+def _as_column(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
-def _bucketed(df: DataFrame, buckets: Sequence[Column]) -> tuple[DataFrame, list[str]]:
-    names = [f"_rank_b{i}" for i in range(len(buckets))]
-    return df.select("*", *[b.alias(n) for b, n in zip(buckets, names)]), names
 
+def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str = "idx", total: str | None = None,
+              only: Sequence[int] | None = None, partition: Sequence[str] = (),
+              slices: int | None = None) -> DataFrame:
+    """Add ``name``: the 0-based rank of each row by ``order`` (ascending,
+    NULLs first; the order must be unique), restarting at 0 in each group of
+    the ``partition`` columns.
 
-def bucket_offsets(with_buckets: DataFrame, names: list[str], partition: Sequence[str] = ()) -> DataFrame:
-    """Per bucket: row count, rows in earlier buckets of the same partition
-    and the partition's total."""
-    counts = with_buckets.groupBy(*partition, *names).agg(F.count(F.lit(1)).alias("_rank_n"))
-    before = Window.partitionBy(*partition).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy(*partition)
-    return counts.select(
-        *partition, *names, "_rank_n",
+    ``total`` adds the row count of the row's group. ``only`` keeps just the
+    rows at those ranks, and reads only the partitions that hold them.
+    ``slices`` is the number of range partitions (default: the session's
+    shuffle partitions).
+    """
+    spark = df.sparkSession
+    keys = [*[F.col(p) for p in partition], *[_as_column(o) for o in order]]
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .select("*", F.spark_partition_id().alias("_rank_part"),
+                      F.monotonically_increasing_id().alias("_rank_mono")))
+    stored = materialize(spark, ranged, "ranked-rows")
+    within = F.col("_rank_mono") - F.shiftleft(F.col("_rank_part").cast("bigint"), _PARTITION_SHIFT)
+    stored = stored.withColumn("_rank_within", within)
+
+    # Per group and partition: rows, and where the group starts inside the
+    # partition (a partition may hold the end of one group and the start of
+    # the next).
+    counts = stored.groupBy(*partition, "_rank_part").agg(
+        F.count(F.lit(1)).alias("_rank_n"), F.min("_rank_within").alias("_rank_start"))
+    before = Window.partitionBy(*partition).orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *partition, "_rank_part", "_rank_n", "_rank_start",
         F.coalesce(F.sum("_rank_n").over(before), F.lit(0)).cast("bigint").alias("_rank_offset"),
-        F.sum("_rank_n").over(everything).cast("bigint").alias("_rank_total"),
+        F.sum("_rank_n").over(Window.partitionBy(*partition)).cast("bigint").alias("_rank_total"),
     )
-
-
-def rank_rows(df: DataFrame, order: Sequence[Column | str], buckets: Sequence[Column],
-              name: str = "idx", total: str | None = None,
-              only: Sequence[int] | None = None, partition: Sequence[str] = ()) -> DataFrame:
-    """Add ``name``: the 0-based rank of each row by ``order`` (unique keys),
-    restarting at 0 in each group of the ``partition`` columns.
-
-    ``buckets`` must be non-decreasing along ``order``. ``total`` adds the row
-    count of the row's partition. ``only`` restricts the output to rows at
-    those ranks and skips the per-bucket window for every other bucket.
-    """
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    with_b, names = _bucketed(df, buckets)
-    offsets = bucket_offsets(with_b, names, partition)
     if only is not None:
         wanted = sorted(set(int(i) for i in only))
         if not wanted:
@@ -86,14 +72,18 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], buckets: Sequence[Co
         hit = F.exists(F.array(*[F.lit(i).cast("bigint") for i in wanted]),
                        lambda i: (i >= F.col("_rank_offset")) & (i < F.col("_rank_offset") + F.col("_rank_n")))
         offsets = offsets.where(hit)
-    keys = [*partition, *names]
-    cond = [with_b[n].eqNullSafe(offsets[n]) for n in keys]
-    joined = with_b.join(offsets, cond, "inner").drop(*[offsets[n] for n in keys])
-    within = Window.partitionBy(*keys).orderBy(*order_cols)
-    ranked = joined.withColumn(name, (F.col("_rank_offset") + F.row_number().over(within) - 1).cast("bigint"))
+    # Offsets are keyed under new names, so the join of two tables derived
+    # from the same rows has no ambiguous columns.
+    join_keys = [*partition, "_rank_part"]
+    renamed = offsets.select(*[F.col(k).alias(f"_rank_key{i}") for i, k in enumerate(join_keys)],
+                             "_rank_n", "_rank_start", "_rank_offset", "_rank_total")
+    cond = [F.col(k).eqNullSafe(F.col(f"_rank_key{i}")) for i, k in enumerate(join_keys)]
+    joined = stored.join(renamed, cond, "inner")
+    rank = (F.col("_rank_offset") + F.col("_rank_within") - F.col("_rank_start")).cast("bigint")
+    ranked = joined.withColumn(name, rank)
     if only is not None:
         ranked = ranked.where(F.col(name).isin(*wanted))
-    keep = [c for c in df.columns] + [name]
+    keep = [*df.columns, name]
     if total:
         ranked = ranked.withColumn(total, F.col("_rank_total"))
         keep.append(total)

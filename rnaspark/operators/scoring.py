@@ -4,8 +4,8 @@ Scorer output is reduced to the latest attempt per (sequence, experiment)
 with one partial aggregate, then joined to the test sequences once, at one
 row per sequence, before any per-position explode; the explode itself needs
 no shuffle. Global order by first output id (shards, scoring batches) uses
-``rank_rows`` with approximate-quantile buckets, since output ids come in
-contiguous blocks separated by gaps.
+``rank_rows`` over range partitions of (id_min, sequence_id), whose sampled
+boundaries follow the ids wherever they cluster or leave gaps.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rnaspark.functions.arrays import PAD_VALUE, pad_rows, placeholder_pairs, purine_pyrimidine, real_mask
 from rnaspark.functions.codes import RNA_ALPHABET, has_symbols_outside
 from rnaspark.functions.time import ntz_micros
-from rnaspark.operators.ranking import quantile_bucket, rank_rows
+from rnaspark.operators.ranking import rank_rows
 
 DMS = "DMS_MaP"
 A2A3 = "2A3_MaP"
@@ -146,8 +146,7 @@ def merge_scores(kept: DataFrame | None, batch: DataFrame, test_sequences: DataF
 
 def rank_by_first_id(test_sequences: DataFrame, name: str = "idx", total: str | None = None) -> DataFrame:
     """0-based rank of test sequences by (id_min, sequence_id)."""
-    bucket = quantile_bucket(test_sequences, "id_min")
-    return rank_rows(test_sequences, ["id_min", "sequence_id"], [bucket], name=name, total=total)
+    return rank_rows(test_sequences, ["id_min", "sequence_id"], name=name, total=total)
 
 
 def shard_of(idx: Column, n: Column, shards: int = SHARDS, literal: bool = False) -> Column:

@@ -2,8 +2,7 @@
 
 Every split and order depends only on a seed and the keys, so it is the same
 in both experiments, for any row order, partitioning or repeated rows.
-Global ranks use ``rank_rows`` with a hex-prefix bucket of the md5 order key,
-which spreads evenly by construction.
+Global ranks use ``rank_rows`` (range partitions of the order key).
 """
 
 from __future__ import annotations
@@ -12,10 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rnaspark.functions.hashing import hash_bucket, seeded_md5, train_or_val
-from rnaspark.operators.ranking import prefix_bucket, rank_rows
-
-# Hex digits of the order key used as the rank bucket (16^3 buckets).
-ORDER_BUCKET_DIGITS = 3
+from rnaspark.operators.ranking import rank_rows
 
 
 def split_assignment(profiles: DataFrame, seed: int = 1357, train_percent: int = 80) -> DataFrame:
@@ -30,8 +26,7 @@ def split_exact(examples: DataFrame, seed: int = 42, val_fraction: float = 0.2)
     """Exactly ``floor(val_fraction * n)`` examples go to validation, chosen by
     rank in seeded-hash order."""
     keyed = examples.select("sequence_id", seeded_md5(seed, "sequence_id").alias("_order_key"))
-    ranked = rank_rows(keyed, ["_order_key", "sequence_id"],
-                       [prefix_bucket("_order_key", ORDER_BUCKET_DIGITS)], name="idx", total="_n")
+    ranked = rank_rows(keyed, ["_order_key", "sequence_id"], name="idx", total="_n")
     n_val = F.floor(F.col("_n") * F.lit(val_fraction)).cast("bigint")
     return ranked.select(
         "sequence_id", "idx",
@@ -44,6 +39,5 @@ def shuffle_examples(examples: DataFrame, seed: int = 1357, epochs: int = 3) ->
         F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"), "sequence_id").withColumn(
         "epoch", F.col("epoch").cast("int"))
     keyed = per_epoch.withColumn("_order_key", seeded_md5(seed, "epoch", "sequence_id"))
-    ranked = rank_rows(keyed, ["_order_key", "sequence_id"],
-                       [prefix_bucket("_order_key", ORDER_BUCKET_DIGITS)], name="idx", partition=["epoch"])
+    ranked = rank_rows(keyed, ["_order_key", "sequence_id"], name="idx", partition=["epoch"])
     return ranked.select("epoch", "sequence_id", "idx")

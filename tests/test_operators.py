@@ -20,7 +20,7 @@ from rnaspark.operators import profiles as prof
 from rnaspark.operators import scoring as sc
 from rnaspark.operators import stats
 from rnaspark.operators import training_log as tl
-from rnaspark.operators.ranking import prefix_bucket, quantile_bucket, rank_rows
+from rnaspark.operators.ranking import rank_rows
 
 LEADER = 26
 
@@ -153,18 +153,39 @@ def test_rank_rows_matches_a_sort(spark):
     rnd = random.Random(3)
     keys = [("%016x" % rnd.getrandbits(64), rnd.randint(1, 5)) for _ in range(500)]
     df = spark.createDataFrame(keys, "sid string, length int").repartition(7)
-    ranked = rank_rows(df, ["length", "sid"], [F.col("length"), prefix_bucket("sid", 2)], total="n").collect()
+    ranked = rank_rows(df, ["length", "sid"], total="n").collect()
     expect = {k: i for i, k in enumerate(sorted(keys, key=lambda x: (x[1], x[0])))}
+    assert len(ranked) == 500
     assert all(r.idx == expect[(r.sid, r.length)] and r.n == 500 for r in ranked)
-    only = rank_rows(df, ["length", "sid"], [F.col("length"), prefix_bucket("sid", 2)], only=[0, 499, 900])
+    only = rank_rows(df, ["length", "sid"], only=[0, 499, 900, 499])
     assert sorted(r.idx for r in only.collect()) == [0, 499]
 
 
-def test_rank_rows_with_quantile_buckets_over_gaps(spark):
+def test_rank_rows_spreads_a_hot_value_with_shared_id_prefixes(spark):
+    # A third of the rows share one length and every id shares one prefix.
+    keys = [(f"sample_{i:05d}", 120 if i % 3 == 0 else 40 + i % 7) for i in range(900)]
+    df = spark.createDataFrame(keys, "sid string, length int")
+    ranked = rank_rows(df, ["length", "sid"], slices=6)
+    expect = {k: i for i, k in enumerate(sorted(keys, key=lambda x: (x[1], x[0])))}
+    assert all(r.idx == expect[(r.sid, r.length)] for r in ranked.collect())
+    # The hot length is cut across several range partitions.
+    parts = (df.repartitionByRange(6, "length", "sid").where("length = 120")
+             .select(F.spark_partition_id().alias("p")).distinct().count())
+    assert parts >= 2
+
+
+def test_rank_rows_over_gaps_and_groups(spark):
     ids = list(range(0, 50)) + list(range(10 ** 9, 10 ** 9 + 50)) + [10 ** 12]
     df = spark.createDataFrame([(i, f"s{i}") for i in ids], "id_min bigint, sequence_id string")
-    ranked = rank_rows(df, ["id_min", "sequence_id"], [quantile_bucket(df, "id_min", 8)]).collect()
+    ranked = rank_rows(df, ["id_min", "sequence_id"]).collect()
     assert sorted((r.idx, r.id_min) for r in ranked) == list(enumerate(sorted(ids)))
+    rnd = random.Random(11)
+    rows = [(e, "%08x" % rnd.getrandbits(32)) for e in range(3) for _ in range(rnd.randint(1, 60))]
+    grouped = spark.createDataFrame(rows, "epoch int, k string")
+    got = {(r.epoch, r.k): r.idx for r in rank_rows(grouped, ["k"], partition=["epoch"], total="n", slices=5).collect()}
+    for e in range(3):
+        mine = sorted(k for ep, k in rows if ep == e)
+        assert [got[(e, k)] for k in mine] == list(range(len(mine)))
 
 
 def test_exact_quantiles_match_brute_force(spark):
