@@ -21,13 +21,20 @@ from rnaspark.plans.preparation import examples, load_profiles, residues, store_
 from rnaspark.sources.examples_store import read_examples
 
 
+def stored_training_examples(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP",
+                             split: str = "train") -> DataFrame:
+    """Stored examples of one experiment and split longer than 15 tokens.
+    The read touches only that partition folder of the stored table."""
+    path = store_examples(spark, data_dir)
+    stored = read_examples(spark, path, experiment=experiment, split=split)
+    return stored.where(F.col("length") > MIN_TRAINING_LENGTH)
+
+
 def load_training_set(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP",
                       split: str = "train") -> DataFrame:
     """Stored examples of one experiment and split longer than 15 tokens,
     ranked by length then sequence_id. Only that partition is read."""
-    path = store_examples(spark, data_dir)
-    stored = read_examples(spark, path, experiment=experiment, split=split)
-    usable = stored.where(F.col("length") > MIN_TRAINING_LENGTH)
+    usable = stored_training_examples(spark, data_dir, experiment, split)
     ranked = bt.rank_by_length(usable, name="rank")
     return ranked.select("sequence_id", "length", "rank", "tokens", "reactivity")
 

@@ -27,9 +27,18 @@ def test_csv_profiles_read_with_header_schema(spark, small_dir):
 
 
 def test_stored_examples_read_one_partition(spark, small_dir):
-    df = training_data.load_training_set(spark, small_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "2A3_MaP" in plan
+    df = training_data.stored_training_examples(spark, small_dir)
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # show the filters whole
+    try:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    filters = plan[plan.index("PartitionFilters: ["):].split("]")[0]
+    assert "2A3_MaP" in filters and "train" in filters
+    # The read is the one the training set is ranked from.
+    loaded = training_data.load_training_set(spark, small_dir)
+    assert sorted(r.sequence_id for r in loaded.collect()) == sorted(r.sequence_id for r in df.collect())
 
 
 def _plan(df) -> str:
