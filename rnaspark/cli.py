@@ -29,6 +29,16 @@ def _jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return jobs
 
 
+def _flat_for_csv(df: DataFrame) -> DataFrame:
+    """CSV holds no nested values: arrays, structs and maps become JSON text."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    nested = (T.ArrayType, T.StructType, T.MapType)
+    return df.select(*[F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, nested) else F.col(f.name)
+                       for f in df.schema.fields])
+
+
 def main(argv: list[str] | None = None) -> None:
     jobs = _jobs()
     parser = argparse.ArgumentParser(prog="rnaspark", description="Run one rnaspark job.")
@@ -42,6 +52,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(f"rnaspark-{args.job}")
     result = jobs[args.job](spark, args.data_dir)
+    if args.format == "csv":
+        result = _flat_for_csv(result)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", True).csv(args.output)

@@ -59,6 +59,8 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str = "idx", t
     # the next).
     counts = stored.groupBy(*partition, "_rank_part").agg(
         F.count(F.lit(1)).alias("_rank_n"), F.min("_rank_within").alias("_rank_start"))
+    # With no group columns these windows run in one task, over the count
+    # table only: one row per range partition, never the data.
     before = Window.partitionBy(*partition).orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *partition, "_rank_part", "_rank_n", "_rank_start",
