@@ -102,7 +102,7 @@ def measured_in_columns(df: DataFrame) -> Column:
     cols = list(reactivity_columns(df.columns).values())
     if not cols:
         return F.lit(0).cast("bigint")
-    return count_not_null(wide_array(cols, "float")).cast("bigint")
+    return count_not_null(wide_array(cols, None)).cast("bigint")
 
 
 def quality_summary(raw: DataFrame) -> DataFrame:
