@@ -61,6 +61,10 @@ UPDATE_SCHEMA = T.StructType(
 
 EPOCH_LOSS_COLUMNS = ("run_id", "epoch", *LOSS_FIELDS)
 
+# Log files taken per micro-batch: bounds a batch's size when a backlog of
+# many small files is caught up, without one batch per file.
+FILES_PER_TRIGGER = 1000
+
 
 def _micros(c: str) -> Column:
     return ntz_micros(c)
@@ -143,7 +147,7 @@ def epoch_loss_updates(log_stream: DataFrame) -> DataFrame:
 
 
 def run_epoch_losses(spark: SparkSession, source: str, checkpoint: str, table: str,
-                     max_files_per_trigger: int = 1) -> None:
+                     max_files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Process every log file now in ``source`` and stop; rerun with the same
     ``checkpoint`` to continue after a stop or with newly arrived files."""
     ship_package(spark)
@@ -182,7 +186,7 @@ def divergence_alerts(log_stream: DataFrame) -> DataFrame:
 
 
 def run_divergence_alerts(spark: SparkSession, source: str, checkpoint: str, table: str, raised: str,
-                          max_files_per_trigger: int = 1) -> None:
+                          max_files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Keep ``table`` (one current alert per run) and ``raised`` (each run's
     first alert, written once) up to date with every file in ``source``."""
     stream = (spark.readStream.schema(RUN_METRICS_SCHEMA)

@@ -56,9 +56,9 @@ def test_epoch_losses_stream_equals_batch_across_restart(spark):
     half = len(ordered) // 2
     _write_chunks(spark, ordered[:half], inbox + "/a", 2)
     checkpoint, table = os.path.join(root, "cp"), os.path.join(root, "table")
-    tls.run_epoch_losses(spark, f"{inbox}/*/*", checkpoint, table)
+    tls.run_epoch_losses(spark, f"{inbox}/*/*", checkpoint, table, max_files_per_trigger=1)
     _write_chunks(spark, ordered[half:], inbox + "/b", 2)
-    tls.run_epoch_losses(spark, f"{inbox}/*/*", checkpoint, table)
+    tls.run_epoch_losses(spark, f"{inbox}/*/*", checkpoint, table, max_files_per_trigger=1)
     streamed = {(r.run_id, r.epoch): r for r in tls.read_epoch_losses(spark, table).collect()}
     batch = {(r.run_id, r.epoch): r for r in tl.epoch_loss(tl.clean_log(spark.createDataFrame(rows, LOG_SCHEMA)))
              .collect()}
@@ -71,6 +71,15 @@ def test_epoch_losses_stream_equals_batch_across_restart(spark):
             assert abs(s.train_loss - b.mean_loss) < 1e-12
             assert abs(s.train_loss_weighted - b.weighted_loss) < 1e-12
     assert abs(streamed[(1, 2)].val_loss - 0.4) < 1e-12
+    # The default takes every arrived file in one micro-batch: same table.
+    table2 = os.path.join(root, "table2")
+    tls.run_epoch_losses(spark, f"{inbox}/*/*", os.path.join(root, "cp2"), table2)
+    at_once = {(r.run_id, r.epoch): r for r in tls.read_epoch_losses(spark, table2).collect()}
+    assert set(at_once) == set(streamed)
+    for key, r in at_once.items():
+        for name in tls.LOSS_FIELDS:
+            a, b = getattr(r, name), getattr(streamed[key], name)
+            assert (a is None and b is None) or (a != a and b != b) or abs(a - b) < 1e-12, (key, name)
 
 
 def test_divergence_alert_once_per_run(spark):
@@ -79,7 +88,8 @@ def test_divergence_alert_once_per_run(spark):
     inbox = os.path.join(root, "inbox")
     _write_chunks(spark, rows, inbox, 3)
     table, raised = os.path.join(root, "alerts"), os.path.join(root, "raised")
-    tls.run_divergence_alerts(spark, f"{inbox}/*", os.path.join(root, "cp"), table, raised)
+    tls.run_divergence_alerts(spark, f"{inbox}/*", os.path.join(root, "cp"), table, raised,
+                              max_files_per_trigger=1)
     alerts = tls.read_alerts(spark, table).collect()
     assert [(a.run_id, a.first_epoch, a.first_metric) for a in alerts] == [(2, 0, "train_loss_step")]
     assert spark.read.parquet(raised).count() == 1
