@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rnaspark.operators import batches as bt
 from rnaspark.operators import models as md
-from rnaspark.operators.examples import split_column
 from rnaspark.plans.preparation import examples, residues
 from rnaspark.session import materialize, work_path
 
@@ -27,12 +26,17 @@ def fit_reactivity_model(spark: SparkSession, data_dir: str, model_path: str | N
 def batch_mse(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP", batch_size: int = 16,
               count_padding: bool = False) -> DataFrame:
     """Per training batch: error of the per-context mean predictor fitted on
-    the training residues of the experiment."""
-    res = residues(spark, data_dir).where(F.col("experiment_type") == experiment)
-    train_res = res.where(split_column("sequence_id") == "train")
+    the training residues of the experiment.
+
+    The training examples are prepared once and written to the work folder;
+    the residues behind the context means are their tokens and reactivities
+    exploded together, so the preparation is not run a second time.
+    """
+    train = materialize(spark, examples(spark, data_dir).where(
+        (F.col("experiment_type") == experiment) & (F.col("split") == "train")), "batch-mse-examples")
+    train_res = train.select(F.inline(F.arrays_zip("tokens", "reactivity"))).select(
+        F.col("tokens.nucleotide").alias("nucleotide"), F.col("tokens.pairing").alias("pairing"), "reactivity")
     means, overall = md.context_means(train_res)
-    train = examples(spark, data_dir).where(
-        (F.col("experiment_type") == experiment) & (F.col("split") == "train"))
     batched = bt.assign_batches(train, batch_size)
     return md.batch_mse(batched, md.context_predictor(means, float(overall)), count_padding)
 
