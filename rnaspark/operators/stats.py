@@ -70,15 +70,26 @@ def monotone_bucket(value: Column) -> Column:
             .otherwise(F.lit(-1_000_000) - octave)).cast("bigint")
 
 
+def value_counts(values: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Rows per group and distinct non-NULL value (``_c``), with the value's
+    monotone bucket (``_b``): a partial aggregate, small where values repeat."""
+    v = F.col(value)
+    return (values.where(v.isNotNull()).groupBy(*group, value)
+            .agg(F.count(F.lit(1)).alias("_c"))
+            .withColumn("_b", monotone_bucket(v)))
+
+
 def exact_quantiles(values: DataFrame, group: Sequence[str], value: str,
-                    quantiles: Sequence[tuple[str, int, int]] = QUARTILES) -> DataFrame:
+                    quantiles: Sequence[tuple[str, int, int]] = QUARTILES,
+                    counts: DataFrame | None = None) -> DataFrame:
     """Per group: ``n`` and, for each (name, num, den), the smallest value v
-    with at least num/den of the values at or below v (rank ceil(n*num/den))."""
+    with at least num/den of the values at or below v (rank ceil(n*num/den)).
+
+    ``counts`` may pass ``value_counts(values, group, value)`` already built,
+    so a caller that needs the counts again shares one pass over the values.
+    """
     group = list(group)
-    v = F.col(value)
-    counts = (values.where(v.isNotNull()).groupBy(*group, value)
-              .agg(F.count(F.lit(1)).alias("_c"))
-              .withColumn("_b", monotone_bucket(v)))
+    counts = counts if counts is not None else value_counts(values, group, value)
     per_bucket = counts.groupBy(*group, "_b").agg(F.sum("_c").alias("_bn"))
     ordered = Window.partitionBy(*group).orderBy("_b")
     per_bucket = per_bucket.select(
@@ -105,20 +116,25 @@ def exact_quantiles(values: DataFrame, group: Sequence[str], value: str,
     )
 
 
-def reactivity_quartiles(residues: DataFrame) -> DataFrame:
-    q = exact_quantiles(residues, ["experiment_type"], "reactivity")
+def reactivity_quartiles(residues: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    q = exact_quantiles(residues, ["experiment_type"], "reactivity", counts=counts)
     return q.select("experiment_type", "n", *[F.col(name).cast("float").alias(name) for name, _, _ in QUARTILES])
 
 
 def outlier_fence(residues: DataFrame) -> DataFrame:
-    """Upper fence ``q3 + 1.5 (q3 - q1)`` per experiment and values above it."""
-    q = reactivity_quartiles(residues)
+    """Upper fence ``q3 + 1.5 (q3 - q1)`` per experiment and values above it.
+
+    The values above the fence are summed from the same per-value counts the
+    quartiles come from (the planner reuses that exchange), so the residues
+    are read once. The fence table holds one row per experiment.
+    """
+    counts = value_counts(residues, ["experiment_type"], "reactivity")
+    q = reactivity_quartiles(residues, counts=counts)
     fence = (F.col("q3").cast("double") + F.lit(1.5) * (F.col("q3").cast("double") - F.col("q1").cast("double")))
     fences = q.select("experiment_type", "q1", "q3", fence.alias("fence"))
-    above = (residues.where(F.col("reactivity").isNotNull())
-             .join(F.broadcast(fences.select("experiment_type", "fence")), "experiment_type")
+    above = (counts.join(F.broadcast(fences.select("experiment_type", "fence")), "experiment_type")
              .groupBy("experiment_type")
-             .agg(F.sum(F.when(F.col("reactivity").cast("double") > F.col("fence"), 1).otherwise(0))
+             .agg(F.sum(F.when(F.col("reactivity").cast("double") > F.col("fence"), F.col("_c")).otherwise(0))
                   .cast("bigint").alias("above")))
     return fences.join(above, "experiment_type", "left").select(
         "experiment_type", "q1", "q3", "fence", F.coalesce("above", F.lit(0)).cast("bigint").alias("above"))
