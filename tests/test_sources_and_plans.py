@@ -122,3 +122,11 @@ def test_fitted_models_score_every_output_id(spark, small_dir):
     # Equal bases at equal positions get equal predictions.
     again = {r.id: r for r in modeling.score_with_fitted_models(spark, small_dir, folder).collect()}
     assert all(abs(again[r.id].reactivity_DMS_MaP - r.reactivity_DMS_MaP) < 1e-6 for r in rows)
+
+
+def test_salted_join_salt_is_not_evaluated_in_a_filter(spark, small_dir):
+    # A nullable salt would get an inferred IS NOT NULL filter below the
+    # projection, evaluating the hash over the packed values a second time.
+    plan = _plan(preparation.prepare_examples_literal(spark, small_dir))
+    filters = [line for line in plan.split("\n") if line.strip().lstrip("+-: ").startswith("Filter")]
+    assert filters and not any("xxhash64" in line for line in filters)
