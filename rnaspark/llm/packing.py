@@ -50,10 +50,9 @@ def encoder(tokenizer_json: str):
     slow = lambda text: whole.encode(text, add_special_tokens=False).ids
     made = json.loads(tokenizer_json)
     vocab, merges = made["model"].get("vocab"), made["model"].get("merges") or []
-    first = len(vocab) - len(merges) - len(made.get("added_tokens") or [])
     joined = ["".join(m if isinstance(m, list) else m.split(" ")) for m in merges]
     if (made.get("pre_tokenizer") or {}).get("type") != "ByteLevel" or made["pre_tokenizer"].get("add_prefix_space") \
-            or made.get("normalizer") or first != 256 or any(vocab.get(m) != 256 + i for i, m in enumerate(joined)):
+            or made.get("normalizer") or any(vocab.get(m) != 256 + i for i, m in enumerate(joined)):
         return slow
     import tiktoken
 
