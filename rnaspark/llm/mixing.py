@@ -145,7 +145,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), b
                 yield pd.DataFrame({"shard": shard, "source_no": source, "slot": turn, "block": permuted(turn % size, size, key)})
 
     slots = counts.mapInPandas(walk, "shard long, source_no int, slot long, block long")
-    pieces = inside.join(slots, ["source_no", "block"]).select("row_id", "first", "words", "shard", "slot", "block")
+    # Both sides grow with the corpus, though the planner takes the drawn slots for a small table.
+    pieces = inside.join(slots.hint("merge"), ["source_no", "block"]).select("row_id", "first", "words", "shard", "slot", "block")
     rows = marked.join(F.broadcast(plan), "name").select(
         "row_id", "doc_id", "source_no", "size", "source_size", "target", "row")
     return rows, pieces
