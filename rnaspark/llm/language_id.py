@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from rnaspark.session import ship_package
 
 UNDETERMINED = "und"
-SLICE_CHARS = 1_000_000
-SLICE_TEXTS = 512
+SLICE_CHARS = 250_000
+SLICE_TEXTS = 256
 
 
 class LetterProfiles:
