@@ -142,7 +142,6 @@ def residues_from_tables(raw_profiles: DataFrame, structures: DataFrame, leader:
 # ---------------------------------------------------------------- literal path
 
 LITERAL_BASE_CUT = 25
-LITERAL_MAX_BASES = 999
 
 
 def literal_joined(raw_profiles: DataFrame, structures: DataFrame,
@@ -159,7 +158,7 @@ def literal_joined(raw_profiles: DataFrame, structures: DataFrame,
     compacted = F.array_compact(wide_array(cols, "float"))
     no_values = F.array(F.lit(None).cast("float"))
     values = F.when(F.size(compacted) > 0, compacted).otherwise(no_values) if cols else no_values
-    trimmed_seq = F.substring("sequence", LITERAL_BASE_CUT + 1, LITERAL_MAX_BASES)
+    trimmed_seq = F.expr(f"substring(sequence, {LITERAL_BASE_CUT + 1})")
     profiles = df.select(
         "sequence_id", "experiment_type", F.col("sequence").alias("_full_sequence"),
         F.split(trimmed_seq, "").alias("_bases"),

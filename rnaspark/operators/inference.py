@@ -99,12 +99,16 @@ def _scorer(model_factories: dict[str, ModelFactory], outputs: dict[str, tuple[s
 
 def score_features(features_df: DataFrame, model_factories: dict[str, ModelFactory],
                    outputs: dict[str, tuple[str, int]], channels: int, batch_size: int = 32,
-                   keep: Sequence[str] = ("sequence_id",)) -> DataFrame:
+                   keep: Sequence[str] = ("sequence_id",), tasks: int | None = None) -> DataFrame:
     """Apply models to ``features`` (array<array<float>> of ``channels``) and
-    ``length`` columns; one ``array<float>`` per output column."""
+    ``length`` columns; one ``array<float>`` per output column.
+
+    Rows are dealt out to ``tasks`` tasks (as many as the cluster has cores if
+    not given): inference costs far more than moving the sequences."""
     schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in features_df.schema.fields
                         if f.name in keep] + [f"{c} array<float>" for c in outputs])
-    ordered = features_df.select(*keep, "features", "length").sortWithinPartitions("length")
+    tasks = tasks or features_df.sparkSession.sparkContext.defaultParallelism
+    ordered = features_df.select(*keep, "features", "length").repartition(tasks).sortWithinPartitions("length")
     return ordered.mapInArrow(_scorer(model_factories, outputs, channels, batch_size, keep), schema)
 
 

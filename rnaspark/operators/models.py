@@ -25,6 +25,7 @@ from rnaspark.functions.arrays import sinusoid_features
 from rnaspark.functions.codes import NUCLEOTIDE_CODES, PAIRING_CLASS_COUNT, nucleotide_code
 from rnaspark.operators.examples import split_column
 from rnaspark.operators.profiles import EXPERIMENTS
+from rnaspark.operators.scoring import positions
 
 # Width of the sinusoidal position features used by the regressor.
 POSITION_FEATURES = 8
@@ -46,8 +47,11 @@ def context_index(nucleotide: Column | str = "nucleotide", pairing: Column | str
             + F.coalesce(p, F.lit(PAIRING_CLASS_COUNT))).cast("double")
 
 
-def model_inputs(residues: DataFrame, seed: int = 1357) -> DataFrame:
-    """Measured residues with features, label and split."""
+def model_inputs(residues: DataFrame, seed: int = 1357, with_structure: bool = True) -> DataFrame:
+    """Measured residues with features, label and split. Without structure the
+    pairing class is unknown everywhere, as it is for sequences to score."""
+    if not with_structure:
+        residues = residues.withColumn("pairing", F.lit(None).cast("int"))
     measured = residues.where(F.col("reactivity").isNotNull() & ~F.isnan("reactivity"))
     return measured.select(
         "sequence_id", "experiment_type", "position",
@@ -160,30 +164,31 @@ def batch_mse(batched: DataFrame, predict, count_padding: bool = False) -> DataF
     )
 
 
-def test_positions(test_sequences: DataFrame) -> DataFrame:
+def test_positions(test_sequences: DataFrame, last_position: int) -> DataFrame:
     """One row per base of each test sequence with its output id and the
     model features. Test sequences carry no structure, so the pairing class
-    is unknown (its own context slot)."""
+    is unknown, as it must be in training. Positions beyond ``last_position``,
+    the last one in the training data, count as that one."""
     exploded = test_sequences.select(
-        "id_min", "sequence", F.explode(F.sequence(F.lit(1), F.length("sequence"))).alias("position"))
+        "id_min", "sequence", F.explode(positions(F.length("sequence"))).alias("position"))
     base = F.expr("substring(sequence, position, 1)")
     return exploded.select(
         (F.col("id_min") + F.col("position") - 1).cast("bigint").alias("id"),
         context_index(nucleotide_code(base), F.lit(None).cast("int")).alias("context", metadata=CONTEXT_METADATA),
-        array_to_vector(sinusoid_features("position", POSITION_FEATURES)).alias("position_vec"),
-    )
+        F.least("position", F.lit(last_position)).alias("position"),
+    ).select("id", "context", array_to_vector(sinusoid_features("position", POSITION_FEATURES)).alias("position_vec"))
 
 
-def score_with_models(test_sequences: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
+def score_with_models(test_sequences: DataFrame, models: dict[str, PipelineModel], last_position: int) -> DataFrame:
     """Submission rows from one fitted pipeline per experiment, applied one
     after the other to the same position rows, so the two predictions line up
-    by output id without a join."""
-    rows = test_positions(test_sequences)
+    by output id without a join. Reactivity is never below 0."""
+    rows = test_positions(test_sequences, last_position)
     for experiment, model in models.items():
         rows = (model.transform(rows).withColumnRenamed("prediction", f"_pred_{experiment}")
                 .drop("context_vec", "features"))
     return rows.select(
         "id",
-        F.col("_pred_DMS_MaP").cast("float").alias("reactivity_DMS_MaP"),
-        F.col("_pred_2A3_MaP").cast("float").alias("reactivity_2A3_MaP"),
+        F.greatest("_pred_DMS_MaP", F.lit(0.0)).cast("float").alias("reactivity_DMS_MaP"),
+        F.greatest("_pred_2A3_MaP", F.lit(0.0)).cast("float").alias("reactivity_2A3_MaP"),
     )

@@ -25,9 +25,6 @@ SCORED_EXPERIMENTS = (DMS, A2A3)
 # Shards of the scoring job; the last takes the remainder.
 SHARDS = 24
 
-# Width of the id bins used to find overlapping id ranges.
-OVERLAP_BIN_WIDTH = 512
-
 SUBMISSION_COLUMNS = ("id", "reactivity_DMS_MaP", "reactivity_2A3_MaP")
 
 
@@ -105,12 +102,17 @@ def submission(test_sequences: DataFrame, model_outputs: DataFrame, with_shard:
     )
 
 
+def positions(length: Column) -> Column:
+    """1 to ``length``; an empty sequence has no positions."""
+    return F.when(length > 0, F.sequence(F.lit(1), length)).otherwise(F.array().cast("array<int>"))
+
+
 def flatten_predictions(test_sequences: DataFrame, model_outputs: DataFrame) -> DataFrame:
     """One row per scored base position and experiment with its output id."""
     joined = latest_attempts(model_outputs).join(
         test_sequences.select("sequence_id", "id_min", F.length("sequence").alias("_len")), "sequence_id")
     exploded = joined.select("experiment_type", "id_min", "prediction",
-                             F.explode(F.sequence(F.lit(1), F.col("_len"))).alias("position"))
+                             F.explode(positions(F.col("_len"))).alias("position"))
     return exploded.select(
         (F.col("id_min") + F.col("position") - 1).cast("bigint").alias("id"),
         "experiment_type",
@@ -121,27 +123,33 @@ def flatten_predictions(test_sequences: DataFrame, model_outputs: DataFrame) ->
 def merge_scores(kept: DataFrame | None, batch: DataFrame, test_sequences: DataFrame) -> DataFrame:
     """Merge a batch of scorer output into a kept per-position prediction table.
 
-    The result per (sequence_id, experiment_type, position) is the entry of
-    the latest attempt seen in ``kept`` or ``batch``. The merge is a
-    commutative, idempotent ``min`` over (newest first, smaller value), so any
-    batch order, or the same batch merged twice, gives the same table.
+    One attempt wins per (sequence_id, experiment_type): the latest, and of
+    equally late ones the smaller prediction array. The winner is chosen as a
+    whole, before its positions are listed, so attempts never mix. The choice
+    is a commutative, idempotent ``min``: any batch order, or the same batch
+    merged twice, gives the same table. Keys that the batch does not touch keep
+    their rows as they are.
     """
+    keys = ["sequence_id", "experiment_type"]
     lengths = test_sequences.select("sequence_id", "id_min", F.length("sequence").alias("_len"))
-    latest = latest_attempts(batch).join(lengths, "sequence_id")
-    exploded = latest.select("sequence_id", "experiment_type", "id_min", "prediction", "scored_at",
-                             F.explode(F.sequence(F.lit(1), F.col("_len"))).alias("position"))
-    fresh = exploded.select(
-        "sequence_id", "experiment_type", F.col("position").cast("int").alias("position"),
+    fresh = latest_attempts(batch).select(*keys, "scored_at", "prediction").join(lengths, "sequence_id").select(
+        *keys, "id_min", "_len", "scored_at", F.slice("prediction", 1, F.col("_len")).alias("prediction"))
+    winners = fresh
+    if kept is not None:
+        values = F.array_sort(F.collect_list(F.struct("position", "id", "prediction")))
+        touched = (kept.join(fresh.select(*keys), keys, "left_semi").groupBy(*keys, "scored_at").agg(values.alias("_v"))
+                   .select(*keys, F.col("_v")[0]["id"].alias("id_min"), F.size("_v").alias("_len"), "scored_at",
+                           F.col("_v.prediction").alias("prediction")))
+        best = F.min(F.struct(attempt_order().alias("_k"), "id_min", "_len", "scored_at"))
+        winners = fresh.unionByName(touched).groupBy(*keys).agg(best.alias("_b")).select(
+            *keys, "_b.id_min", "_b._len", "_b.scored_at", F.col("_b._k._p").alias("prediction"))
+    merged = winners.select("*", F.explode(positions(F.col("_len"))).alias("position")).select(
+        *keys, F.col("position").cast("int").alias("position"),
         (F.col("id_min") + F.col("position") - 1).cast("bigint").alias("id"),
-        F.try_element_at("prediction", F.col("position")).cast("float").alias("prediction"),
-        "scored_at",
-    )
-    combined = fresh if kept is None else kept.select(*fresh.columns).unionByName(fresh)
-    best = F.min(F.struct((-micros("scored_at")).alias("_k"), "prediction", "id", "scored_at"))
-    merged = combined.groupBy("sequence_id", "experiment_type", "position").agg(best.alias("_b"))
-    return merged.select("sequence_id", "experiment_type", "position",
-                         F.col("_b.id").alias("id"), F.col("_b.prediction").alias("prediction"),
-                         F.col("_b.scored_at").alias("scored_at"))
+        F.try_element_at("prediction", F.col("position")).cast("float").alias("prediction"), "scored_at")
+    if kept is None:
+        return merged
+    return merged.unionByName(kept.join(fresh.select(*keys), keys, "left_anti").select(*merged.columns))
 
 
 def rank_by_first_id(test_sequences: DataFrame, name: str = "idx", total: str | None = None) -> DataFrame:
@@ -215,29 +223,35 @@ def test_length_histogram(test_sequences: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_ranges(test_sequences: DataFrame, bin_width: int = OVERLAP_BIN_WIDTH) -> DataFrame:
+def overlapping_ranges(test_sequences: DataFrame) -> DataFrame:
     """Pairs (sequence_id, other_id) whose id ranges share an id, both ways.
 
-    A binned interval join: each range is listed under the fixed-width id bins
-    it touches and ranges meet only within a bin, so no pair of distant
-    ranges is ever formed. A pair is kept only in the bin of its later
-    start, so each is found once.
+    Of two overlapping ranges, the later start lies in the other range. Each
+    range is listed under bins as wide as its own length, rounded up to a power
+    of two, so it touches two at most however long it is; each start is looked
+    up once for every width in use (there are at most 63).
     """
-    valid = test_sequences.where(F.col("id_max") >= F.col("id_min")).select("sequence_id", "id_min", "id_max")
-    binned = valid.select("*", F.explode(F.sequence(
-        F.floor(F.col("id_min") / bin_width), F.floor(F.col("id_max") / bin_width))).alias("bin"))
-    a = binned.alias("a")
-    b = binned.alias("b")
-    cond = ((F.col("a.bin") == F.col("b.bin"))
-            & (F.col("a.sequence_id") != F.col("b.sequence_id"))
-            & (F.col("a.id_min") <= F.col("b.id_max"))
-            & (F.col("b.id_min") <= F.col("a.id_max"))
-            & (F.col("a.bin") == F.floor(F.greatest(F.col("a.id_min"), F.col("b.id_min")) / bin_width)))
-    return a.join(b, cond).select(F.col("a.sequence_id").alias("sequence_id"),
-                                  F.col("b.sequence_id").alias("other_id"))
-
-
-def validate_test_sequences(test_sequences: DataFrame, bin_width: int = OVERLAP_BIN_WIDTH) -> DataFrame:
+    length = F.col("id_max") - F.col("id_min") + 1
+    valid = test_sequences.where(length > 0).select(
+        "sequence_id", "id_min", "id_max", F.pow(F.lit(2.0), F.ceil(F.log2(length.cast("double")))).cast("bigint").alias("width"))
+    widths = [r["width"] for r in valid.select("width").distinct().collect()]
+    if not widths:
+        return valid.select("sequence_id", F.col("sequence_id").alias("other_id"))
+    bin_of = lambda at, width: F.floor(F.col(at) / width)
+    a = valid.select("*", F.explode(F.array_distinct(F.array(
+        bin_of("id_min", F.col("width")), bin_of("id_max", F.col("width"))))).alias("bin")).alias("a")
+    b = valid.select("sequence_id", "id_min", F.explode(F.array(*[F.lit(w) for w in widths])).alias("width")).select(
+        "*", bin_of("id_min", F.col("width")).alias("bin")).alias("b")
+    later = (F.col("b.id_min") > F.col("a.id_min")) | (
+        (F.col("b.id_min") == F.col("a.id_min")) & (F.col("b.sequence_id") > F.col("a.sequence_id")))
+    pairs = a.join(b, (F.col("a.width") == F.col("b.width")) & (F.col("a.bin") == F.col("b.bin")) & later
+                   & (F.col("a.sequence_id") != F.col("b.sequence_id")) & (F.col("b.id_min") <= F.col("a.id_max")))
+    both = F.array(*[F.struct(F.col(f"{x}.sequence_id").alias("sequence_id"), F.col(f"{y}.sequence_id").alias("other_id"))
+                     for x, y in (("a", "b"), ("b", "a"))])
+    return pairs.select(F.inline(both))
+
+
+def validate_test_sequences(test_sequences: DataFrame) -> DataFrame:
     """Every rule violation, one problem per row."""
     t = test_sequences
     none = F.lit(None).cast("string")
@@ -247,7 +261,7 @@ def validate_test_sequences(test_sequences: DataFrame, bin_width: int = OVERLAP_
         "sequence_id", F.lit("order").alias("problem"), none.alias("other_id"))
     alphabet = t.where(has_symbols_outside("sequence", RNA_ALPHABET)).select(
         "sequence_id", F.lit("alphabet").alias("problem"), none.alias("other_id"))
-    overlap = overlapping_ranges(t, bin_width).select(
+    overlap = overlapping_ranges(t).select(
         "sequence_id", F.lit("overlap").alias("problem"), "other_id")
     return length.unionByName(order).unionByName(alphabet).unionByName(overlap)
 

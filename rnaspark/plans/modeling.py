@@ -13,6 +13,7 @@ from rnaspark.operators import batches as bt
 from rnaspark.operators import models as md
 from rnaspark.plans.preparation import examples, residues
 from rnaspark.session import materialize, work_path
+from rnaspark.sources.tables import TEST_SEQUENCES, read_table
 
 
 def fit_reactivity_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -41,16 +42,34 @@ def batch_mse(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP", b
     return md.batch_mse(batched, md.context_predictor(means, float(overall)), count_padding)
 
 
-def score_with_fitted_models(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fit one regressor per experiment on the training residues, save them,
-    reload them and score every base of the test sequences: one submission
-    row per output id."""
+def fit_scoring_models(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Fits and saves one regressor per experiment on what is known of a
+    sequence to score: its bases and their positions. Returns the errors, as
+    ``fit_reactivity_model`` does."""
+    res = residues(spark, data_dir)
+    inputs = materialize(spark, md.model_inputs(res, with_structure=False), "scoring-model-inputs")
+    report = md.fit_reactivity_model(res, model_path, inputs=inputs)
+    inputs.agg(F.max("position").alias("last_position")).write.mode("overwrite").parquet(f"{model_path.rstrip('/')}/positions")
+    return report
+
+
+def score_with_saved_models(test_sequences: DataFrame, model_path: str) -> DataFrame:
+    """Submission rows for test sequences from models that
+    ``fit_scoring_models`` saved; nothing is fitted."""
     from pyspark.ml import PipelineModel
 
     from rnaspark.operators.profiles import EXPERIMENTS
-    from rnaspark.sources.tables import TEST_SEQUENCES, read_table
 
+    root = model_path.rstrip("/")
+    models = {exp: PipelineModel.load(f"{root}/{exp}") for exp in EXPERIMENTS}
+    last = test_sequences.sparkSession.read.parquet(f"{root}/positions").first()["last_position"]
+    return md.score_with_models(test_sequences, models, last)
+
+
+def score_with_fitted_models(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit one regressor per experiment on the training residues, save them,
+    reload them and score every base of the test sequences: one submission
+    row per output id."""
     path = model_path or work_path(spark, "reactivity-model")
-    fit_reactivity_model(spark, data_dir, path).collect()
-    models = {exp: PipelineModel.load(f"{path.rstrip('/')}/{exp}") for exp in EXPERIMENTS}
-    return md.score_with_models(read_table(spark, data_dir, TEST_SEQUENCES), models)
+    fit_scoring_models(spark, data_dir, path)
+    return score_with_saved_models(read_table(spark, data_dir, TEST_SEQUENCES), path)

@@ -9,6 +9,9 @@ read back.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,8 @@ from rnaspark.operators import profiles as prof
 from rnaspark.operators import structures as st
 from rnaspark.session import work_path
 from rnaspark.sources.examples_store import read_examples, write_examples
-from rnaspark.sources.profiles import read_profiles
+from rnaspark.sources.profiles import read_profiles, split_profiles_csv
+from rnaspark.sources.structures import read_structure_csvs
 from rnaspark.sources.tables import PROFILES, STRUCTURES, read_table, table_path
 
 
@@ -56,6 +60,25 @@ def prepare_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_examples(spark, path).select(*ex.EXAMPLE_COLUMNS)
 
 
+def prepare_from_csv(spark: SparkSession, profiles_path: str, structure_paths: Mapping[str, str],
+                     out_path: str | None = None) -> DataFrame:
+    """Examples straight from CSV exports: one path (file or folder) of
+    measurements, and one of structures for each folding source.
+
+    Writes ``examples`` under ``out_path``, partitioned by experiment and split.
+    Measurement rows with a field that can't be read go to ``unreadable`` there,
+    with all columns as written, and their number is logged as a warning.
+    """
+    out = out_path or work_path(spark, "examples-from-csv")
+    profiles, unreadable = split_profiles_csv(spark, profiles_path)
+    unreadable.write.mode("overwrite").parquet(f"{out}/unreadable")
+    lost = spark.read.schema(unreadable.schema).parquet(f"{out}/unreadable").count()
+    if lost:
+        logging.getLogger(__name__).warning("%d measurement rows can't be read; see %s/unreadable", lost, out)
+    write_examples(ex.prepare_examples(profiles, read_structure_csvs(spark, structure_paths)), f"{out}/examples")
+    return read_examples(spark, f"{out}/examples").select(*ex.EXAMPLE_COLUMNS)
+
+
 def parse_residues(spark: SparkSession, data_dir: str) -> DataFrame:
     """One encoded row per measured base position."""
     return residues(spark, data_dir)
@@ -81,10 +104,11 @@ def profile_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_unknown_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of unknown experiments, written apart and summarised per key."""
+    """Rows of unknown experiments, written apart with all their columns and
+    summarised per key."""
     out = work_path(spark, "quarantine")
     raw = load_profiles(spark, data_dir)
-    prof.drop_error_columns(prof.unknown_experiments(raw)).write.mode("overwrite").parquet(out)
+    prof.unknown_experiments(raw).write.mode("overwrite").parquet(out)
     return prof.quarantine_report(spark.read.parquet(out))
 
 

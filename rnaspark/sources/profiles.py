@@ -2,18 +2,16 @@
 
 A measurement row carries one ``reactivity_NNNN`` column per 1-based base
 position and matching ``reactivity_error_NNNN`` columns. The width varies
-between exports, so the read schema is built from the header: CSV files get
-their types from the column names (no inference pass over the data), Parquet
-files carry their own schema.
+between exports, so CSV files get their types from the column names in the
+header (no inference pass over the data); Parquet files carry their own schema.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REACTIVITY_COLUMN = re.compile(r"^reactivity_(\d+)$")
@@ -45,37 +43,43 @@ def error_columns(columns: list[str]) -> list[str]:
     return [c for c in columns if ERROR_MARKER in c]
 
 
-def schema_from_header(header: list[str]) -> T.StructType:
-    """Read schema for a measurement CSV, typed by column name."""
-    fields = []
-    for name in header:
-        if name in KNOWN_TYPES:
-            dtype = KNOWN_TYPES[name]
-        elif name.startswith("reactivity"):
-            dtype = T.FloatType()
-        else:
-            dtype = T.StringType()
-        fields.append(T.StructField(name, dtype, True))
-    return T.StructType(fields)
+def _typed(name: str) -> str | None:
+    """SQL that reads a text column as its type; None for columns kept as text.
 
+    Whole numbers may be written with a decimal point (``1.0``), as exports of
+    columns with gaps do.
+    """
+    column, dtype = f"`{name}`", KNOWN_TYPES.get(name)
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        number = f"try_cast({column} AS DOUBLE)"
+        return (f"try_cast(coalesce(try_cast({column} AS BIGINT), if({number} = floor({number}), "
+                f"try_cast({number} AS BIGINT), NULL)) AS {dtype.simpleString()})")
+    if isinstance(dtype, T.DoubleType):
+        return f"try_cast({column} AS DOUBLE)"
+    return f"try_cast({column} AS FLOAT)" if dtype is None and name.startswith("reactivity") else None
 
-def _csv_header(spark: SparkSession, path: str) -> list[str]:
-    # Reads only the first line of the first file: a bounded, one-row job.
-    first = spark.read.text(path).first()
-    if first is None:
-        raise ValueError(f"no header in {path}")
-    return next(csv.reader(io.StringIO(first[0])))
+
+def split_profiles_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Measurement rows of CSV files, and the rows with a field that can't be
+    read as its type, as written and with all their columns.
+
+    Types come from the column names of the header; blank fields are NULL.
+    """
+    text = spark.read.option("header", True).option("escape", '"').csv(path)
+    typed = {name: sql for name in text.columns if (sql := _typed(name))}
+    unread = ", ".join(f"(`{name}` IS NOT NULL AND {sql} IS NULL)" for name, sql in typed.items()) or "false"
+    is_unread = F.expr(f"array_contains(array({unread}), true)")
+    rows = text.where(~is_unread).selectExpr(*[f"{typed[c]} AS `{c}`" if c in typed else f"`{c}`" for c in text.columns])
+    return rows, text.where(is_unread)
 
 
 def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read measurement CSV files with a schema built from their header."""
-    schema = schema_from_header(_csv_header(spark, path))
-    return (spark.read
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("mode", "PERMISSIVE")
-            .schema(schema)
-            .csv(path))
+    """Measurement rows of CSV files; a field that can't be read is an error."""
+    rows, unreadable = split_profiles_csv(spark, path)
+    first = unreadable.limit(1).collect()
+    if first:
+        raise ValueError(f"{path}: unreadable field in the row of sequence_id {first[0].asDict().get('sequence_id')}")
+    return rows
 
 
 def read_profiles(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

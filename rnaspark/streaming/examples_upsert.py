@@ -1,60 +1,58 @@
-"""Incremental preparation: merge examples prepared from arriving batches of
-measurement rows (one sequencing library at a time) into one kept table.
-
-Each merged batch is written to its own folder ``<table>/batch=<name>``
-together with the selection rank of the profile behind every example; a
-batch merged again replaces its folder. Only after the data is written is
-the batch recorded in ``<table>/_merged``, so a stop before that point
-leaves the batch pending and a resume merges it again without doubling it.
-Reading the table keeps, per (sequence_id, experiment_type), the example
-whose profile ranks first (most measured positions, then the greater
-vector), which is the choice a full rebuild makes.
+"""Incremental preparation: merge measurement rows that arrive in batches (one
+sequencing library at a time) into one kept table of examples.
+
+A merge reduces its batch to one profile per (sequence_id, experiment_type) and
+writes them to a new folder of the table; only then is that folder recorded in
+``<table>/_merged`` as the batch's data. A stop before that point leaves the
+earlier record, and the data it names, as they were. Reading the table takes
+the best profile of each key over all batches and then attaches structures, in
+the order of a full rebuild.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rnaspark.operators.examples import EXAMPLE_COLUMNS, attach_structure, build_examples
-from rnaspark.operators.profiles import kept_profiles
+from rnaspark.operators.profiles import kept_profiles, select_best_profile
 
 MERGE_LOG = "_merged"
 
 
-def merge_batch(spark: SparkSession, table: str, batch_name: str, profiles_batch: DataFrame,
-                structures: DataFrame) -> None:
-    """Prepare one batch of raw measurement rows and merge it into ``table``."""
-    kept = kept_profiles(profiles_batch)
-    joined = attach_structure(kept, structures).withColumn(
-        "_rank", F.struct(F.col("measured"), F.col("reactivity").alias("vector"), F.col("sequence")))
-    prepared = build_examples(joined, extra=("_rank",))
-    root = table.rstrip("/")
-    prepared.write.mode("overwrite").parquet(f"{root}/batch={batch_name}")
-    record = spark.createDataFrame([(batch_name,)], "batch string").select(
-        "batch", F.current_timestamp().alias("merged_at"))
+def merge_batch(spark: SparkSession, table: str, batch_name: str, profiles_batch: DataFrame) -> None:
+    """Merge one batch of raw measurement rows into ``table``; a batch merged
+    again replaces its earlier data."""
+    root, folder = table.rstrip("/"), f"profiles-{uuid.uuid4().hex}"
+    kept_profiles(profiles_batch).write.parquet(f"{root}/{folder}")
+    record = spark.createDataFrame([(batch_name, folder)], "batch string, folder string").select(
+        "batch", "folder", F.current_timestamp().alias("merged_at"))
     record.write.mode("append").parquet(f"{root}/{MERGE_LOG}")
 
 
-def merged_batches(spark: SparkSession, table: str) -> set[str]:
-    """Names of batches whose merge completed."""
+def merged_folders(spark: SparkSession, table: str) -> dict[str, str]:
+    """The folder that holds each merged batch."""
     try:
-        rows = spark.read.parquet(f"{table.rstrip('/')}/{MERGE_LOG}").select("batch").distinct().collect()
+        log = spark.read.parquet(f"{table.rstrip('/')}/{MERGE_LOG}")
     except AnalysisException:
-        return set()
-    return {r["batch"] for r in rows}
+        return {}
+    return {r["batch"]: r["folder"] for r in log.groupBy("batch").agg(F.max_by("folder", "merged_at").alias("folder")).collect()}
+
+
+def merged_batches(spark: SparkSession, table: str) -> set[str]:
+    """Names of batches whose merge completed."""
+    return set(merged_folders(spark, table))
 
 
-def read_merged(spark: SparkSession, table: str) -> DataFrame:
+def read_merged(spark: SparkSession, table: str, structures: DataFrame) -> DataFrame:
     """One example per key from every completed batch."""
-    done = sorted(merged_batches(spark, table))
-    if not done:
+    folders = sorted(merged_folders(spark, table).values())
+    if not folders:
         return spark.createDataFrame([], "sequence_id string, experiment_type string, "
                                          "tokens array<struct<nucleotide:int,pairing:int>>, "
                                          "reactivity array<float>, length int, split string")
-    data = (spark.read.option("basePath", table).parquet(*[f"{table.rstrip('/')}/batch={b}" for b in done]))
-    payload = [c for c in EXAMPLE_COLUMNS if c not in ("sequence_id", "experiment_type")]
-    best = data.groupBy("sequence_id", "experiment_type").agg(
-        F.max(F.struct("_rank", *payload)).alias("_b"))
-    return best.select("sequence_id", "experiment_type", *[F.col(f"_b.{c}").alias(c) for c in payload])
+    profiles = spark.read.parquet(*[f"{table.rstrip('/')}/{folder}" for folder in folders])
+    return build_examples(attach_structure(select_best_profile(profiles), structures)).select(*EXAMPLE_COLUMNS)

@@ -204,7 +204,7 @@ def test_exact_quantiles_match_brute_force(spark):
 def test_overlaps_found_both_ways_and_once(spark):
     rows = [("a", "A" * 10, 0, 9), ("b", "A" * 10, 5, 14), ("c", "A" * 10, 2000, 2009), ("d", "A" * 3, 2009, 2011)]
     df = spark.createDataFrame(rows, "sequence_id string, sequence string, id_min bigint, id_max bigint")
-    pairs = sorted((r.sequence_id, r.other_id) for r in sc.overlapping_ranges(df, bin_width=4).collect())
+    pairs = sorted((r.sequence_id, r.other_id) for r in sc.overlapping_ranges(df).collect())
     assert pairs == [("a", "b"), ("b", "a"), ("c", "d"), ("d", "c")]
     with pytest.raises(sc.InvalidTestSequences):
         sc.require_valid_test_sequences(df)
@@ -229,6 +229,26 @@ def test_merge_scores_is_order_free_and_idempotent(spark):
         assert got == [(1, 100, pytest.approx(0.4)), (2, 101, pytest.approx(0.5)), (3, 102, pytest.approx(0.6))]
 
 
+def test_equally_late_attempts_never_mix_and_empty_sequences_have_no_rows(spark):
+    import datetime as dt
+    t = dt.datetime(2023, 10, 1, 12)
+    test = spark.createDataFrame([("s", "AC", 5, 6), ("e", "", 7, 6)], "sequence_id string, sequence string, id_min bigint, id_max bigint")
+    one = _outputs(spark, [("s", "DMS_MaP", "m", 0, 0, t, [0.1, 0.9]), ("e", "DMS_MaP", "m", 0, 0, t, [0.3])])
+    two = _outputs(spark, [("s", "DMS_MaP", "m", 0, 0, t, [0.4, 0.2])])
+    for first, second in ((one, two), (two, one)):
+        merged = sc.merge_scores(sc.merge_scores(None, first, test), second, test)
+        assert sorted((r.id, r.prediction) for r in merged.collect()) == [(5, pytest.approx(0.1)), (6, pytest.approx(0.9))]
+    assert sc.flatten_predictions(test, one).count() == 2
+
+
+def test_a_huge_id_range_is_reported(spark):
+    df = spark.createDataFrame([("a", "ACG", 0, 10 ** 13), ("b", "ACG", 100, 102), ("c", "ACG", 100, 102), ("d", "AC", 2 * 10 ** 13, 2 * 10 ** 13 + 1)],
+                               "sequence_id string, sequence string, id_min bigint, id_max bigint")
+    found = sorted((r.sequence_id, r.problem, r.other_id) for r in sc.validate_test_sequences(df).collect())
+    assert found == [("a", "length", None), ("a", "overlap", "b"), ("a", "overlap", "c"), ("b", "overlap", "a"), ("b", "overlap", "c"),
+                     ("c", "overlap", "a"), ("c", "overlap", "b")]
+
+
 def test_early_stopping_on_hand_made_losses(spark):
     import datetime as dt
     t = dt.datetime(2023, 10, 1)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from rnaspark.operators import profiles as prof
@@ -130,3 +131,28 @@ def test_salted_join_salt_is_not_evaluated_in_a_filter(spark, small_dir):
     plan = _plan(preparation.prepare_examples_literal(spark, small_dir))
     filters = [line for line in plan.split("\n") if line.strip().lstrip("+-: ").startswith("Filter")]
     assert filters and not any("xxhash64" in line for line in filters)
+
+
+def test_csv_flags_and_unreadable_fields(spark, tmp_path):
+    (tmp_path / "p.csv").write_text(
+        "reactivity_0002,note,sequence_id,SN_filter,reactivity_0001\n0.5,x,a,1,0.1\n,x,b,1.0,\n1e-3,x,c,,0.2\n0.5,x,d,yes,0.1\n0.5,x,e,1,?\n")
+    from rnaspark.sources.profiles import split_profiles_csv
+
+    rows, unreadable = split_profiles_csv(spark, str(tmp_path / "p.csv"))
+    assert [(r.sequence_id, r.SN_filter) for r in rows.collect()] == [("a", 1), ("b", 1), ("c", None)]
+    assert [(r.sequence_id, r.SN_filter, r.reactivity_0001) for r in unreadable.collect()] == [("d", "yes", "0.1"), ("e", "1", "?")]
+    with pytest.raises(ValueError, match="unreadable"):
+        read_profiles_csv(spark, str(tmp_path / "p.csv"))
+
+
+def test_scoring_models_use_the_base(spark, small_dir, tmp_path):
+    """Different bases at one position differ; values stay plausible; errors stay below the baseline."""
+    from rnaspark.plans import modeling
+
+    report = modeling.fit_scoring_models(spark, small_dir, str(tmp_path)).collect()
+    assert all(r.val_mse <= r.baseline_mse for r in report)
+    test = spark.createDataFrame([(b, b * 400, i * 1000, i * 1000 + 399) for i, b in enumerate("ACGU")] + [("e", "", 9000, 8999)],
+                                 "sequence_id string, sequence string, id_min bigint, id_max bigint")
+    rows = {r.id: (r.reactivity_DMS_MaP, r.reactivity_2A3_MaP) for r in modeling.score_with_saved_models(test, str(tmp_path)).collect()}
+    assert len(rows) == 1600 and all(0 <= v <= 3 for pair in rows.values() for v in pair)
+    assert len({rows[i * 1000 + 50] for i in range(4)}) == 4

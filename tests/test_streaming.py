@@ -11,6 +11,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from rnaspark.operators import training_log as tl
@@ -103,9 +104,26 @@ def test_examples_merge_matches_full_rebuild(spark, small_dir):
     table = tempfile.mkdtemp(prefix="rnaspark-merge-") + "/examples"
     names = sorted(r[0] for r in profiles.select("dataset_name").distinct().collect())
     for name in reversed(names):
-        eu.merge_batch(spark, table, name, profiles.where(F.col("dataset_name") == name), structures)
-    eu.merge_batch(spark, table, names[0], profiles.where(F.col("dataset_name") == names[0]), structures)
-    merged = eu.read_merged(spark, table)
+        eu.merge_batch(spark, table, name, profiles.where(F.col("dataset_name") == name))
+    eu.merge_batch(spark, table, names[0], profiles.where(F.col("dataset_name") == names[0]))
+    merged = eu.read_merged(spark, table, structures)
     full = examples(spark, small_dir).select(*merged.columns)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
     assert eu.merged_batches(spark, table) == set(names)
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_merged_profiles_are_chosen_before_structures(spark, order, tmp_path):
+    """The fuller profile of a key has no structure: a full rebuild drops the key."""
+    shape = "sequence_id string, sequence string, experiment_type string, SN_filter int, " + ", ".join(
+        f"reactivity_{i:04d} float" for i in range(1, 31))
+    batches = [spark.createDataFrame([("x", base * 30, "DMS_MaP", 1, *[0.5] * n, *[None] * (30 - n))], shape) for base, n in (("A", 30), ("C", 28))]
+    structures = spark.createDataFrame([("C" * 30, "." * 30, "fold_a")], "sequence string, hotknots string, source string")
+    table = str(tmp_path / "t")
+    for i in order:
+        eu.merge_batch(spark, table, str(i), batches[i])
+    assert eu.read_merged(spark, table, structures).count() == 0
+
+    # A stop in a repeated merge leaves written data without a record: nothing is lost.
+    eu.kept_profiles(batches[0]).write.parquet(f"{table}/profiles-unrecorded")
+    assert eu.merged_batches(spark, table) == {"0", "1"} and eu.read_merged(spark, table, structures).count() == 0
