@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rnaspark.llm.components import connected_components, join_labels
-from rnaspark.session import materialize, ship_package
+from rnaspark.llm.workers import prepare_workers
+from rnaspark.session import materialize
 
 
 def _units(vectors: pd.Series) -> np.ndarray:
@@ -202,7 +203,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int = 8, leaf_r
     pair above it is missed only if every tree separates it.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = materialize(spark, vectors.select(
         "vec_id", F.when(usable(F.col("embedding")), F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0)))
         .alias("vector"), F.monotonically_increasing_id().alias("row_id")), "vectors")

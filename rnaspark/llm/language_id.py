@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rnaspark.session import ship_package
+from rnaspark.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 SLICE_CHARS = 250_000
@@ -102,7 +102,7 @@ def learn_languages(docs: DataFrame, profiles: LetterProfiles | None = None) ->
     text weighs the same, however long. Tasks return one partial sum per
     language; what reaches the driver is one vector per language.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     dims, n, seed = (profiles or LetterProfiles()).dims, (profiles or LetterProfiles()).n, (profiles or LetterProfiles()).seed
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -19,7 +19,7 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from rnaspark.session import ship_package
+from rnaspark.llm.workers import prepare_workers
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "sequence_length long")
@@ -137,7 +137,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
     are ignored; an empty table gives no rows. A task keeps at most its open
     windows in memory, and a task run again makes the same sequences.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer_json)
@@ -150,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
                 ids = np.array([*encode(text or ""), end_id], dtype="<u4")
                 for start in range(0, len(ids), capacity):
                     rows.extend(packer.add((doc_id, start, ids[start:start + capacity], len(ids))))
-                if len(rows) >= 4096:
+                if len(rows) >= 512:
                     yield frame()
                     rows = []
         rows.extend(packer.finish())

@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rnaspark.session import ship_package
+from rnaspark.llm.workers import prepare_workers
+from rnaspark.session import materialize
 
 FEATURES = ("length", "words", "word_length", "long_words", "upper", "digits", "marks", "symbols", "pipes", "distinct",
             "repeats", "top_word", "lines", "repeated_lines", "capitals", "marked_words", "sentence")
@@ -152,10 +153,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataF
     empty ones. Repeated documents are scored each; a document with several
     labels takes the highest. An empty table gives no rows.
     """
-    from rnaspark.session import materialize
-
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     known = materialize(spark, docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                                            features_column(F.col("text")).alias("features")), "features")
     marks = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rnaspark.llm import (embedding_dedup, exact_dedup, html_extraction, language_id, license_scan, mixing, packing,
                           quality, secret_scan, simhash_dedup)
-from rnaspark.session import ship_package
+from rnaspark.llm.workers import prepare_workers
 from rnaspark.sources.tables import read_table
 
 DOCUMENTS = "documents"
@@ -54,7 +54,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices of every document."""
-    ship_package(spark)
+    prepare_workers(spark)
     found = read_table(spark, data_dir, DOCUMENTS).select("doc_id", license_scan.scan_column(F.col("text")).alias("s"))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return found.select(
@@ -66,7 +66,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
-    ship_package(spark)
+    prepare_workers(spark)
     pages = read_table(spark, data_dir, "pages")
     return pages.select("page_id", "url", html_extraction.main_text_column(F.col("html")).alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
@@ -74,7 +74,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, counted by kind, with their spans."""
-    ship_package(spark)
+    prepare_workers(spark)
     found = read_table(spark, data_dir, DOCUMENTS).select("doc_id", secret_scan.secrets_column(F.col("text")).alias("found"))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

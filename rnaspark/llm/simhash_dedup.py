@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rnaspark.llm.components import connected_components, join_labels
-from rnaspark.session import materialize, ship_package
+from rnaspark.llm.workers import prepare_workers
+from rnaspark.session import materialize
 
 SEED = 42
 BLOCKS = 4
@@ -166,7 +167,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, ca
     with null ids only has a null component_id. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     marked = materialize(spark, docs.select(
         "doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint"),
         F.monotonically_increasing_id().alias("row_id"), F.struct(*carry or [F.lit(1).alias("none")]).alias("row")),
