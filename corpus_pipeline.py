@@ -25,21 +25,41 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return marked.select(*[lang if c == "lang" else c for c in docs.columns])
 
 
+def with_place(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a column that names each row by its file and number.
+
+    Stages decide on narrow rows and fetch the texts again by this name, so no
+    text is copied while duplicates are sought. It holds for documents read
+    from a table, as stages get them, and tells repeated rows apart.
+    """
+    name = "place"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")), name
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each text, the one with the smallest id."""
-    return exact_dedup.exact_duplicates(docs, carry=tuple(docs.columns)).where("kept").select("row.*")
+    placed, place = with_place(docs)
+    kept = exact_dedup.exact_duplicates(placed, carry=(place,)).where("kept").select(f"row.{place}")
+    return placed.join(kept, place, "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of close SimHashes, the one with the smallest id."""
-    return simhash_dedup.near_duplicates(docs, carry=tuple(docs.columns)).where("kept").select("row.*")
+    placed, place = with_place(docs)
+    kept = simhash_dedup.near_duplicates(placed, shingle_words=3, radius=3, carry=(place,)).where("kept").select(f"row.{place}")
+    return placed.join(kept, place, "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mix of sources as documents: repeated, cut or left out as it takes them."""
-    mixed = mixing.mixed_texts(*mixing.mix_sources(docs, carry=tuple(docs.columns)))
-    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
-    return mixed.select(*[new.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
+    placed, place = with_place(docs)
+    taken = mixing.taken_spans(*mixing.mix_sources(placed, carry=(place,))).select(f"row.{place}", F.struct("whole", "spans").alias("cut"))
+    text = mixing.cut_text(F.col("d.text"), F.col("t.cut"))
+    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return (placed.alias("d").join(taken.alias("t"), F.col(f"d.{place}") == F.col(f"t.{place}"))
+            .select(*[new.get(c, F.col(f"d.`{c}`")).alias(c) for c in docs.columns]))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rnaspark.session import materialize, ship_package
+from rnaspark.llm.workers import prepare_workers
+from rnaspark.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_SOURCES = 100_000
@@ -77,7 +78,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), b
     beyond ``MOST_SOURCES``. The same table gives the same mix again.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     name = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))  # null differs from any name
     marked = materialize(spark, docs.select(
         "doc_id", F.monotonically_increasing_id().alias("row_id"), name.alias("name"),
@@ -164,29 +165,32 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
     return "\n".join(text[bounds[a][0]:bounds[b - 1][1]] for a, b in spans)
 
 
-def mixed_texts(rows: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The mix as documents: ``row`` and ``text``, up to one row for each time
-    the mix takes some of a document. Blocks taken at least once make up the
-    first row, those taken at least twice the second, and so on; a document
-    taken whole keeps its text as it is. ``rows`` must carry ``text``."""
+def taken_spans(rows: DataFrame, pieces: DataFrame) -> DataFrame:
+    """What the mix takes of each document: ``row``, ``whole`` and ``spans``
+    (first and last word, end exclusive), up to one row for each time the mix
+    takes some of it. Blocks taken at least once make up the first row, those
+    taken at least twice the second, and so on."""
     times = pieces.groupBy("row_id", "first", "words").agg(F.count("*").alias("times"))
     copies = (times.select("row_id", "first", "words", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("copy"))
               .groupBy("row_id", "copy").agg(F.array_sort(F.collect_list(F.struct(
                   "first", (F.col("first") + F.col("words")).alias("last")))).alias("spans"), F.sum("words").alias("words")))
+    return rows.join(copies, "row_id").select("row", (F.col("words") == F.col("size")).alias("whole"), "spans")
 
+
+def cut_text(text: Column, taken: Column) -> Column:
+    """The part of a text that ``taken`` (a struct of ``whole`` and ``spans``)
+    names. A text taken whole stays as it is."""
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        def one(text: str, parts: list) -> str:
+        def one(text: str | None, parts: list) -> str | None:
             joined: list[tuple[int, int]] = []
-            for part in parts:
+            for part in parts if text is not None else ():
                 a, b = part["first"], part["last"]
                 if joined and joined[-1][1] == a:
                     a = joined.pop()[0]
                 joined.append((a, b))
-            return cut_words(text, joined)
+            return cut_words(text, joined) if joined else None
 
         return pd.Series([one(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    mixed = rows.join(copies, "row_id")
-    whole = mixed.where("words = size").select("row", F.col("row.text").alias("text"))
-    return whole.unionByName(mixed.where("words < size").select("row", cut(F.col("row.text"), F.col("spans")).alias("text")))
+    return F.when(taken["whole"], text).otherwise(cut(F.when(~taken["whole"], text), taken["spans"]))
