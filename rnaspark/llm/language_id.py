@@ -153,4 +153,5 @@ def language_column(text: Column, names: list[str], vectors: np.ndarray,
                 "lang": np.where(lettered, np.array(names, dtype=object)[best], UNDETERMINED),
                 "score": np.where(lettered, np.clip(cosines[np.arange(len(best)), best], 0, 1), 0).astype(float)})
 
-    return predict(text)
+    # Marked so that a filter on the result does not make the planner score every text twice.
+    return predict.asNondeterministic()(text)
