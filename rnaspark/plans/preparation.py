@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rnaspark.operators import examples as ex
 from rnaspark.operators import profiles as prof
 from rnaspark.operators import structures as st
-from rnaspark.session import work_path
+from rnaspark.session import materialize, work_path
 from rnaspark.sources.examples_store import read_examples, write_examples
 from rnaspark.sources.profiles import read_profiles, split_profiles_csv
 from rnaspark.sources.structures import read_structure_csvs
@@ -75,6 +75,8 @@ def prepare_from_csv(spark: SparkSession, profiles_path: str, structure_paths: M
     lost = spark.read.schema(unreadable.schema).parquet(f"{out}/unreadable").count()
     if lost:
         logging.getLogger(__name__).warning("%d measurement rows can't be read; see %s/unreadable", lost, out)
+    # Typed once and stored: later steps would repeat the casts of hundreds of columns.
+    profiles = materialize(spark, profiles, "csv-profiles")
     write_examples(ex.prepare_examples(profiles, read_structure_csvs(spark, structure_paths)), f"{out}/examples")
     return read_examples(spark, f"{out}/examples").select(*ex.EXAMPLE_COLUMNS)
 
