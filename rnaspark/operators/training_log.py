@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rnaspark.functions.time import seconds_between
+from rnaspark.functions.time import ntz_micros, seconds_between
 
 LOG_KEY = ("run_id", "epoch", "metric", "step")
 LOG_COLUMNS = ("run_id", "epoch", "step", "metric", "value", "batch_size", "logged_at", "received_at")
@@ -28,6 +28,9 @@ PATIENCE = 3
 # Rows received more than this many seconds after logging count as late.
 LATE_SECONDS = 3600
 
+# Slices of a run's time in which the order of its rows is looked at in one task.
+SLICE_MICROS = 600 * 1_000_000
+
 
 def distinct_rows(log: DataFrame) -> DataFrame:
     """Exact repeats collapsed, hash-partitioned on the log key."""
@@ -36,16 +39,19 @@ def distinct_rows(log: DataFrame) -> DataFrame:
 
 def clean_log(log: DataFrame) -> DataFrame:
     """One surviving row per log key: latest ``logged_at``, then latest
-    ``received_at``. ``replaced`` counts the other distinct rows of the key."""
+    ``received_at``. ``replaced`` counts the other distinct rows of the key;
+    ``ends_nan`` is true if a NaN was logged that no later row replaced."""
     survivor = F.max(F.struct("logged_at", "received_at", "value", "batch_size"))
+    ends_nan = F.max(F.when(F.isnan("value"), F.col("logged_at"))) == F.max("logged_at")
     agg = distinct_rows(log).groupBy(*LOG_KEY).agg(
-        survivor.alias("_s"), (F.count(F.lit(1)) - 1).cast("int").alias("replaced"))
+        survivor.alias("_s"), (F.count(F.lit(1)) - 1).cast("int").alias("replaced"),
+        F.coalesce(ends_nan, F.lit(False)).alias("ends_nan"))
     return agg.select(*LOG_KEY,
                       F.col("_s.value").alias("value"),
                       F.col("_s.batch_size").alias("batch_size"),
                       F.col("_s.logged_at").alias("logged_at"),
                       F.col("_s.received_at").alias("received_at"),
-                      "replaced")
+                      "replaced", "ends_nan")
 
 
 def clean_run_metrics(log: DataFrame) -> DataFrame:
@@ -57,25 +63,92 @@ def is_number(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def epoch_loss(clean: DataFrame) -> DataFrame:
+def _other_epoch_before(marks: DataFrame) -> DataFrame:
+    """For each point in time of a run, what was logged before it.
+
+    ``marks`` has one row per (run_id, at), with ``state``: the epoch logged
+    then, or NULL if several were. Adds ``before`` and ``carried``, each a
+    struct of the latest earlier point (``at``, ``state``) and ``other``, the
+    latest one before that with another state: ``before`` looks at the same
+    slice of time, ``carried`` at all earlier slices. No task sees more than a
+    slice of a run, or one row for each of its slices.
+    """
+    def with_other(points: DataFrame, window, known: Column) -> DataFrame:
+        last = points.withColumn("last", F.lag(F.struct("at", "state")).over(window))
+        turned = F.when(F.col("last").isNotNull() & ~F.col("last.state").eqNullSafe(F.col("state")), F.col("last.at"))
+        return last.withColumn("other", F.last(F.coalesce(known, turned), ignorenulls=True).over(
+            window.rowsBetween(Window.unboundedPreceding, 0)))
+
+    in_slice = Window.partitionBy("run_id", "slice").orderBy("at")
+    by_slice = Window.partitionBy("run_id").orderBy("slice")
+    point = F.struct("at", "state", "other")
+    sliced = marks.withColumn("slice", F.floor(F.col("at") / F.lit(SLICE_MICROS)))
+    placed = with_other(sliced, in_slice, F.lit(None).cast("bigint")).withColumn("before", F.lag(point).over(in_slice))
+    ends = placed.groupBy("run_id", "slice").agg(F.max_by(point, "at").alias("end")).select("run_id", "slice", "end.*")
+    carried = with_other(ends, by_slice, F.col("other")).select("run_id", "slice", F.lag(point).over(by_slice).alias("carried"))
+    return placed.select("run_id", "slice", "at", "before").join(carried, ["run_id", "slice"])
+
+
+def last_attempts(clean: DataFrame, log: DataFrame) -> DataFrame:
+    """The rows of ``clean`` without those of attempts that were redone.
+
+    A resumed run repeats epochs, at new steps. A row is redone if its run
+    later logged another epoch and after that this epoch and metric again,
+    judged on all rows of ``log``. So the rows that stay are those logged no
+    earlier than the latest row of another epoch before the metric's last row.
+    """
+    epoch = F.col("epoch")
+    times = log.select("run_id", "epoch", "metric", ntz_micros("logged_at").alias("at"))
+    marks = times.groupBy("run_id", "at").agg(F.min("epoch").alias("low"), F.max("epoch").alias("high")).select(
+        "run_id", "at", F.when(F.col("low") == F.col("high"), F.col("low")).alias("state"))
+    ends = times.groupBy("run_id", "epoch", "metric").agg(F.max("at").alias("at"))
+
+    def other(point: str) -> Column:
+        return F.when(F.col(f"{point}.state") == epoch, F.col(f"{point}.other")).otherwise(F.col(f"{point}.at"))
+
+    starts = ends.join(_other_epoch_before(marks), ["run_id", "at"]).select(
+        "run_id", "epoch", "metric", F.coalesce(other("before"), other("carried")).alias("start"))
+    joined = clean.join(starts, ["run_id", "epoch", "metric"])
+    return joined.where(F.col("start").isNull() | (ntz_micros("logged_at") >= F.col("start"))).select(*clean.columns)
+
+
+def step_losses(value: Column) -> dict[str, Column]:
+    """Plain and batch-size weighted mean of step losses; NaN if any is NaN."""
+    size = F.when(value.isNotNull(), F.col("batch_size"))
+    weighted = F.try_divide(F.sum(value * size), F.sum(size.cast("double")))
+    nan = F.coalesce(F.max(F.isnan(value)), F.lit(False))
+    return {"plain": F.avg(value), "weighted": F.when(nan, F.lit(float("nan"))).otherwise(weighted)}
+
+
+def epoch_loss(attempts: DataFrame) -> DataFrame:
     """Per (run, epoch): logged batches, plain and batch-size weighted mean
-    of surviving step losses (NaN if any is NaN)."""
-    steps = clean.where((F.col("metric") == TRAIN_STEP) & F.col("value").isNotNull())
+    of the step losses that count (see ``last_attempts``)."""
+    steps = attempts.where((F.col("metric") == TRAIN_STEP) & F.col("value").isNotNull())
+    losses = step_losses(F.col("value"))
     return steps.groupBy("run_id", "epoch").agg(
         F.count(F.lit(1)).cast("bigint").alias("batches"),
-        F.avg("value").alias("mean_loss"),
-        F.try_divide(F.sum(F.col("value") * F.col("batch_size")), F.sum(F.col("batch_size").cast("double")))
-        .alias("weighted_loss"),
+        losses["plain"].alias("mean_loss"),
+        losses["weighted"].alias("weighted_loss"),
     )
 
 
+def last_logged(metric: str) -> Column:
+    """Aggregate: the value of ``metric`` logged last, then received last, then of the later step."""
+    return F.max(F.when(F.col("metric") == metric, F.struct("logged_at", "received_at", "step", "value")))["value"]
+
+
+def epoch_losses(log: DataFrame) -> DataFrame:
+    """All losses of every (run, epoch) in the log, in one row."""
+    attempts = last_attempts(clean_log(log), log)
+    losses = step_losses(F.when(F.col("metric") == TRAIN_STEP, F.col("value")))
+    return attempts.groupBy("run_id", "epoch").agg(
+        losses["plain"].alias("train_loss"), losses["weighted"].alias("train_loss_weighted"),
+        last_logged(TRAIN_EPOCH).alias("train_loss_epoch"), last_logged(VAL_LOSS).alias("val_loss"))
+
+
 def epoch_values(clean: DataFrame, metric: str) -> DataFrame:
-    """One value per (run, epoch) of an epoch-level metric: the surviving row
-    logged last (then the later step)."""
-    rows = clean.where(F.col("metric") == metric)
-    pick = F.max(F.struct("logged_at", "step", "value"))
-    return rows.groupBy("run_id", "epoch").agg(pick.alias("_p")).select(
-        "run_id", "epoch", F.col("_p.value").alias("value"))
+    """One value per (run, epoch) of an epoch-level metric: the one logged last."""
+    return clean.where(F.col("metric") == metric).groupBy("run_id", "epoch").agg(last_logged(metric).alias("value"))
 
 
 def best_epoch(clean: DataFrame) -> DataFrame:
@@ -183,12 +256,14 @@ def late_arrivals(log: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame
 
 
 def training_run_summary(clean: DataFrame, runs: DataFrame, patience: int = PATIENCE) -> DataFrame:
-    """One row per run: epochs run, best epoch and loss, early-stop epoch, divergence."""
-    vals = clean.where(F.col("metric") == VAL_LOSS)
-    epochs_run = vals.groupBy("run_id").agg(F.countDistinct("epoch").cast("int").alias("epochs_run"))
-    diverged = (clean.where(F.col("metric").isin(TRAIN_STEP, VAL_LOSS) & F.isnan("value"))
+    """One row per run: epochs run, best epoch and loss, early-stop epoch,
+    divergence. An epoch's loss is the one logged last, so a redone epoch has
+    only its later value."""
+    vals = epoch_values(clean, VAL_LOSS)
+    epochs_run = vals.groupBy("run_id").agg(F.count(F.lit(1)).cast("int").alias("epochs_run"))
+    diverged = (clean.where(F.col("metric").isin(TRAIN_STEP, VAL_LOSS) & F.col("ends_nan"))
                 .groupBy("run_id").agg(F.lit(True).alias("diverged")))
-    best = best_epoch(clean)
+    best = best_epoch(vals.withColumn("metric", F.lit(VAL_LOSS)))
     stop = early_stopping(clean, patience).select("run_id", F.col("stop_epoch").alias("early_stop_epoch"))
     out = (runs.select("run_id", "trainer", "experiment_type")
            .join(epochs_run, "run_id", "left")

@@ -25,7 +25,8 @@ def clean_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def epoch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tl.epoch_loss(tl.clean_log(load_log(spark, data_dir)))
+    log = load_log(spark, data_dir)
+    return tl.epoch_loss(tl.last_attempts(tl.clean_log(log), log))
 
 
 def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:

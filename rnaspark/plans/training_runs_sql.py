@@ -19,10 +19,19 @@ CLEAN_CTES = "WITH " + _CLEAN.strip()
 CLEAN_RUN_METRICS_SQL = CLEAN_CTES + """
 SELECT run_id, epoch, metric, step, value, batch_size, logged_at, (versions - 1)::INTEGER AS replaced FROM clean"""
 
-EPOCH_LOSS_SQL = CLEAN_CTES + """
+# A row is redone if its run later logged another epoch, and after that this epoch and metric again.
+ATTEMPT_CTES = CLEAN_CTES + """,
+ends AS (SELECT run_id, epoch, metric, max(logged_at) AS last_at FROM run_metrics GROUP BY run_id, epoch, metric),
+attempts AS (
+  SELECT c.* FROM clean c JOIN ends e USING (run_id, epoch, metric)
+  WHERE NOT EXISTS (SELECT 1 FROM run_metrics x WHERE x.run_id = c.run_id AND x.epoch <> c.epoch
+                    AND x.logged_at > c.logged_at AND x.logged_at < e.last_at)
+)"""
+
+EPOCH_LOSS_SQL = ATTEMPT_CTES + """
 SELECT run_id, epoch, count(*)::BIGINT AS batches, avg(value) AS mean_loss,
        sum(value * batch_size) / sum(batch_size::DOUBLE) AS weighted_loss
-FROM clean WHERE metric = 'train_loss_step' AND value IS NOT NULL GROUP BY run_id, epoch"""
+FROM attempts WHERE metric = 'train_loss_step' AND value IS NOT NULL GROUP BY run_id, epoch"""
 
 BEST_EPOCH_SQL = CLEAN_CTES + """
 SELECT run_id, arg_min(epoch, {'v': value, 'e': epoch})::INTEGER AS best_epoch, min(value) AS val_loss
@@ -60,7 +69,7 @@ SELECT run_id, count(*)::BIGINT AS rows,
 FROM run_metrics GROUP BY run_id"""
 
 _EARLY_STOP = """,
-vals AS (SELECT run_id, epoch, arg_max(value, {'t': logged_at, 's': step}) AS value
+vals AS (SELECT run_id, epoch, max({'t': logged_at, 'r': received_at, 's': step, 'v': value}).v AS value
          FROM clean WHERE metric = 'val_loss' GROUP BY run_id, epoch),
 flagged AS (
   SELECT *,
@@ -91,25 +100,27 @@ EARLY_STOP_SQL = CLEAN_CTES + _EARLY_STOP + """
 SELECT run_id, stop_epoch, last_improved FROM early"""
 
 TRAINING_RUN_SUMMARY_SQL = CLEAN_CTES + _EARLY_STOP + """,
-epochs AS (SELECT run_id, count(DISTINCT epoch)::INTEGER AS epochs_run FROM clean WHERE metric = 'val_loss'
-           GROUP BY run_id),
+epochs AS (SELECT run_id, count(*)::INTEGER AS epochs_run FROM vals GROUP BY run_id),
 best AS (SELECT run_id, arg_min(epoch, {'v': value, 'e': epoch})::INTEGER AS best_epoch, min(value) AS best_val_loss
-         FROM clean WHERE metric = 'val_loss' AND value IS NOT NULL AND NOT isnan(value) GROUP BY run_id),
-div AS (SELECT DISTINCT run_id FROM clean WHERE metric IN ('train_loss_step', 'val_loss') AND isnan(value))
+         FROM vals WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY run_id),
+div AS (SELECT DISTINCT run_id FROM run_metrics n
+        WHERE metric IN ('train_loss_step', 'val_loss') AND isnan(value) AND NOT EXISTS (
+          SELECT 1 FROM run_metrics x WHERE x.run_id = n.run_id AND x.epoch = n.epoch AND x.metric = n.metric
+          AND x.step = n.step AND x.logged_at > n.logged_at))
 SELECT r.run_id, r.trainer, r.experiment_type, coalesce(e.epochs_run, 0)::INTEGER AS epochs_run,
        b.best_epoch, b.best_val_loss, s.stop_epoch AS early_stop_epoch, (d.run_id IS NOT NULL) AS diverged
 FROM training_runs r LEFT JOIN epochs e USING (run_id) LEFT JOIN best b USING (run_id)
 LEFT JOIN early s USING (run_id) LEFT JOIN div d USING (run_id)"""
 
-STREAM_EPOCH_LOSSES_SQL = CLEAN_CTES + """,
-keys AS (SELECT DISTINCT run_id, epoch FROM clean),
+STREAM_EPOCH_LOSSES_SQL = ATTEMPT_CTES + """,
+keys AS (SELECT DISTINCT run_id, epoch FROM run_metrics),
 steps AS (SELECT run_id, epoch, avg(value) AS train_loss,
                  sum(value * batch_size) / sum(batch_size::DOUBLE) AS train_loss_weighted
-          FROM clean WHERE metric = 'train_loss_step' AND value IS NOT NULL GROUP BY run_id, epoch),
-te AS (SELECT run_id, epoch, arg_max(value, {'t': logged_at, 's': step}) AS train_loss_epoch
-       FROM clean WHERE metric = 'train_loss_epoch' GROUP BY run_id, epoch),
-vl AS (SELECT run_id, epoch, arg_max(value, {'t': logged_at, 's': step}) AS val_loss
-       FROM clean WHERE metric = 'val_loss' GROUP BY run_id, epoch)
+          FROM attempts WHERE metric = 'train_loss_step' AND value IS NOT NULL GROUP BY run_id, epoch),
+te AS (SELECT run_id, epoch, max({'t': logged_at, 'r': received_at, 's': step, 'v': value}).v AS train_loss_epoch
+       FROM attempts WHERE metric = 'train_loss_epoch' GROUP BY run_id, epoch),
+vl AS (SELECT run_id, epoch, max({'t': logged_at, 'r': received_at, 's': step, 'v': value}).v AS val_loss
+       FROM attempts WHERE metric = 'val_loss' GROUP BY run_id, epoch)
 SELECT k.run_id, k.epoch, s.train_loss, s.train_loss_weighted, te.train_loss_epoch, vl.val_loss
 FROM keys k LEFT JOIN steps s USING (run_id, epoch) LEFT JOIN te USING (run_id, epoch)
 LEFT JOIN vl USING (run_id, epoch)"""

@@ -1,33 +1,25 @@
 """Structured Streaming jobs over the training log.
 
 ``epoch_losses``: per (run, epoch) training and validation losses, kept
-current as log rows arrive, late or resumed rows included. The stateful step
-is ``applyInPandasWithState`` keyed by (run_id, epoch): the state holds the
-surviving row per (metric, step) of that epoch, so a late or re-logged row
-replaces exactly the row it supersedes and the epoch's losses are
-recomputed from the state alone. No watermark drops late rows. Each
-micro-batch writes the updated epochs as one version of a merge-on-read
-table, keyed by batch id, so a replay after restart rewrites rather than
-duplicates.
+current as log rows arrive. A late or resumed row can change any epoch of its
+run, so each micro-batch is first added to a kept copy of the log, and then
+the runs it touches are recomputed from that copy by the batch definition. No
+watermark drops late rows. Rows and losses are versions of two tables, named by
+batch id, so a replay after a restart rewrites rather than duplicates.
 
 ``divergence_alerts``: one alert per run whose log holds a NaN value, from a
 built-in streaming aggregation (update mode); a run's first appearance is
 also written to a separate log of raised alerts, exactly once per run.
-
-Pandas turns NULL into NaN, so values cross into Python with a kind flag
-(0 number, 1 NaN, 2 NULL) and are rebuilt from it afterwards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rnaspark.functions.time import ntz_micros
-from rnaspark.session import ship_package
-from rnaspark.streaming.keyed_table import read_latest, write_version
+from rnaspark.operators.training_log import epoch_losses
+from rnaspark.streaming.keyed_table import VERSION, read_latest, write_version
 
 RUN_METRICS_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -40,25 +32,8 @@ RUN_METRICS_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
-NUMBER, NAN, NULL = 0, 1, 2
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("metric", T.ArrayType(T.StringType())),
-    T.StructField("step", T.ArrayType(T.LongType())),
-    T.StructField("value", T.ArrayType(T.DoubleType())),
-    T.StructField("kind", T.ArrayType(T.IntegerType())),
-    T.StructField("size", T.ArrayType(T.IntegerType())),
-    T.StructField("logged", T.ArrayType(T.LongType())),
-    T.StructField("received", T.ArrayType(T.LongType())),
-])
-
 LOSS_FIELDS = ("train_loss", "train_loss_weighted", "train_loss_epoch", "val_loss")
 
-UPDATE_SCHEMA = T.StructType(
-    [T.StructField("run_id", T.LongType()), T.StructField("epoch", T.IntegerType())]
-    + [f for name in LOSS_FIELDS for f in (T.StructField(name, T.DoubleType()),
-                                            T.StructField(f"{name}_kind", T.IntegerType()))])
-
 EPOCH_LOSS_COLUMNS = ("run_id", "epoch", *LOSS_FIELDS)
 
 # Log files taken per micro-batch: bounds a batch's size when a backlog of
@@ -66,98 +41,22 @@ EPOCH_LOSS_COLUMNS = ("run_id", "epoch", *LOSS_FIELDS)
 FILES_PER_TRIGGER = 1000
 
 
-def _micros(c: str) -> Column:
-    return ntz_micros(c)
-
-
-def _encoded(log: DataFrame) -> DataFrame:
-    kind = (F.when(F.col("value").isNull(), F.lit(NULL))
-            .when(F.isnan("value"), F.lit(NAN)).otherwise(F.lit(NUMBER)))
-    return log.select(
-        "run_id", "epoch", "metric", "step",
-        F.when(kind == NUMBER, F.col("value")).otherwise(F.lit(0.0)).alias("value"),
-        kind.cast("int").alias("kind"),
-        F.coalesce(F.col("batch_size"), F.lit(0)).cast("int").alias("size"),
-        _micros("logged_at").alias("logged"),
-        _micros("received_at").alias("received"),
-    )
-
-
-def _update_epoch(key, frames, state):
-    """Fold new rows of one (run, epoch) into its state; emit its losses."""
-    import numpy as np
-    import pandas as pd
-
-    cols = ["metric", "step", "value", "kind", "size", "logged", "received"]
-    parts = [f[cols] for f in frames]
-    if state.exists:
-        saved = state.get
-        parts.insert(0, pd.DataFrame({c: list(v) for c, v in zip(cols, saved)}))
-    rows = pd.concat(parts, ignore_index=True)
-    # Survivor per (metric, step): latest logged, then received, then value
-    # (NULL lowest, NaN highest), then batch size.
-    order = np.where(rows["kind"] == NULL, -np.inf, np.where(rows["kind"] == NAN, np.inf, rows["value"]))
-    rows = rows.assign(_order=order).sort_values(
-        ["metric", "step", "logged", "received", "_order", "size"], kind="mergesort")
-    rows = rows.drop_duplicates(["metric", "step"], keep="last").drop(columns="_order")
-    state.update(tuple(rows[c].tolist() for c in cols))
-
-    def mean_of(sub: pd.DataFrame, weighted: bool):
-        sub = sub[sub["kind"] != NULL]
-        if sub.empty:
-            return None, NULL
-        if (sub["kind"] == NAN).any():
-            return None, NAN
-        if weighted:
-            total = float(sub["size"].sum())
-            return (float((sub["value"] * sub["size"]).sum()) / total, NUMBER) if total else (None, NULL)
-        return float(sub["value"].mean()), NUMBER
-
-    def latest_of(metric: str):
-        sub = rows[rows["metric"] == metric]
-        if sub.empty:
-            return None, NULL
-        last = sub.sort_values(["logged", "step"], kind="mergesort").iloc[-1]
-        return (float(last["value"]) if last["kind"] == NUMBER else None), int(last["kind"])
-
-    steps = rows[rows["metric"] == "train_loss_step"]
-    values = [mean_of(steps, False), mean_of(steps, True), latest_of("train_loss_epoch"), latest_of("val_loss")]
-    out = {"run_id": [int(key[0])], "epoch": [int(key[1])]}
-    for name, (v, k) in zip(LOSS_FIELDS, values):
-        out[name] = [v]
-        out[f"{name}_kind"] = [k]
-    yield pd.DataFrame(out)
-
-
-def _decode(updates: DataFrame) -> DataFrame:
-    def value(name: str) -> Column:
-        k = F.col(f"{name}_kind")
-        return (F.when(k == NAN, F.lit(float("nan"))).when(k == NULL, F.lit(None).cast("double"))
-                .otherwise(F.col(name))).alias(name)
-
-    return updates.select("run_id", "epoch", *[value(n) for n in LOSS_FIELDS])
-
-
-def epoch_loss_updates(log_stream: DataFrame) -> DataFrame:
-    """Streaming per-(run, epoch) loss updates (encoded kinds)."""
-    return (_encoded(log_stream)
-            .groupBy("run_id", "epoch")
-            .applyInPandasWithState(_update_epoch, UPDATE_SCHEMA, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.NoTimeout))
-
-
 def run_epoch_losses(spark: SparkSession, source: str, checkpoint: str, table: str,
                      max_files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Process every log file now in ``source`` and stop; rerun with the same
     ``checkpoint`` to continue after a stop or with newly arrived files."""
-    ship_package(spark)
     stream = (spark.readStream.schema(RUN_METRICS_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_version(_decode(batch), table, batch_id)
-
-    query = (epoch_loss_updates(stream).writeStream.outputMode("update")
+        session = batch.sparkSession
+        write_version(batch, f"{table}/log", batch_id)
+        log = session.read.schema(T.StructType([*RUN_METRICS_SCHEMA, T.StructField(VERSION, T.LongType())])).parquet(f"{table}/log")
+        touched = log.where(F.col(VERSION) == batch_id).select("run_id").distinct()
+        seen = log.where(F.col(VERSION) <= batch_id).join(touched, "run_id", "left_semi")
+        write_version(epoch_losses(seen), f"{table}/losses", batch_id)
+
+    query = (stream.writeStream
              .option("checkpointLocation", checkpoint)
              .foreachBatch(sink).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -165,7 +64,7 @@ def run_epoch_losses(spark: SparkSession, source: str, checkpoint: str, table: s
 
 def read_epoch_losses(spark: SparkSession, table: str) -> DataFrame:
     schema = ", ".join(["run_id bigint", "epoch int"] + [f"{n} double" for n in LOSS_FIELDS])
-    current = read_latest(spark, table, ["run_id", "epoch"], EPOCH_LOSS_COLUMNS, schema=schema)
+    current = read_latest(spark, f"{table}/losses", ["run_id", "epoch"], EPOCH_LOSS_COLUMNS, schema=schema)
     if current is None:
         return spark.createDataFrame([], schema)
     return current

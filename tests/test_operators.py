@@ -274,6 +274,31 @@ def test_clean_log_keeps_latest_logged_and_counts_replaced(spark):
     assert len(out) == 1 and out[0].value == 0.2 and out[0].replaced == 1
 
 
+def test_redone_attempts_match_their_definition(spark):
+    """Rows are made up: runs jump between epochs, with equal times and long gaps."""
+    import datetime as dt
+    import random
+
+    chosen, start, rows = random.Random(5), dt.datetime(2023, 10, 1), []
+    for run in range(6):
+        at, epoch = 0, 0
+        for step in range(120):
+            epoch = chosen.choice([epoch] * 8 + [0, 1, 2, 3])
+            at += chosen.choice([0, 1, 5, 60, 700, 4000])
+            t = start + dt.timedelta(seconds=at)
+            rows.append((run, epoch, step, chosen.choice(["train_loss_step", "val_loss"]), float(step), 2, t, t))
+    log = spark.createDataFrame(rows, "run_id bigint, epoch int, step bigint, metric string, value double, "
+                                      "batch_size int, logged_at timestamp_ntz, received_at timestamp_ntz")
+    found = {(r.run_id, r.step) for r in tl.last_attempts(tl.clean_log(log), log).collect()}
+
+    def redone(row):
+        again = max(x[6] for x in rows if x[0] == row[0] and x[1] == row[1] and x[3] == row[3])
+        return any(x[0] == row[0] and x[1] != row[1] and row[6] < x[6] < again for x in rows)
+
+    assert found == {(r[0], r[2]) for r in rows if not redone(r)}
+    assert 0 < len(found) < len(rows)
+
+
 def test_model_inference_matches_numpy(spark):
     from rnaspark.operators import inference as inf
 

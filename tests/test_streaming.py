@@ -61,8 +61,8 @@ def test_epoch_losses_stream_equals_batch_across_restart(spark):
     _write_chunks(spark, ordered[half:], inbox + "/b", 2)
     tls.run_epoch_losses(spark, f"{inbox}/*/*", checkpoint, table, max_files_per_trigger=1)
     streamed = {(r.run_id, r.epoch): r for r in tls.read_epoch_losses(spark, table).collect()}
-    batch = {(r.run_id, r.epoch): r for r in tl.epoch_loss(tl.clean_log(spark.createDataFrame(rows, LOG_SCHEMA)))
-             .collect()}
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    batch = {(r.run_id, r.epoch): r for r in tl.epoch_loss(tl.last_attempts(tl.clean_log(log), log)).collect()}
     assert set(streamed) == {(1, 0), (1, 1), (1, 2), (2, 0)}
     for key, b in batch.items():
         s = streamed[key]
