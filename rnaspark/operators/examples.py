@@ -27,12 +27,9 @@ from rnaspark.operators.profiles import (
     kept_profiles,
 )
 from rnaspark.operators.joins import salted_join
-from rnaspark.operators.structures import choose_structure, source_rank
+from rnaspark.operators.structures import LEADER, choose_structure, source_rank
 from rnaspark.sources.profiles import reactivity_columns
 
-# Bases of the shared 5' primer cut from every track.
-LEADER = 26
-
 # Seed of the train/validation split and the share that goes to training.
 SPLIT_SEED = 1357
 TRAIN_PERCENT = 80

@@ -105,10 +105,10 @@ def score_features(features_df: DataFrame, model_factories: dict[str, ModelFacto
 
     Rows are dealt out to ``tasks`` tasks (as many as the cluster has cores if
     not given): inference costs far more than moving the sequences."""
-    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in features_df.schema.fields
-                        if f.name in keep] + [f"{c} array<float>" for c in outputs])
+    schema = ", ".join([f"{c} {features_df.schema[c].dataType.simpleString()}" for c in keep]
+                       + [f"{c} array<float>" for c in outputs])
     tasks = tasks or features_df.sparkSession.sparkContext.defaultParallelism
-    ordered = features_df.select(*keep, "features", "length").repartition(tasks).sortWithinPartitions("length")
+    ordered = features_df.select(*dict.fromkeys([*keep, "features", "length"])).repartition(tasks).sortWithinPartitions("length")
     return ordered.mapInArrow(_scorer(model_factories, outputs, channels, batch_size, keep), schema)
 
 

@@ -81,6 +81,12 @@ def _value_at(pred: str, i: Column, length: Column) -> Column:
     return F.when(i <= length, F.try_element_at(F.col(pred), i.cast("int"))).cast("float")
 
 
+def in_id_order(sharded: DataFrame) -> DataFrame:
+    """Rows of whole sequences dealt to tasks by shard and first output id, so
+    that each task writes to one or two shards however large these are."""
+    return sharded.repartitionByRange("shard", "id_min")
+
+
 def submission(test_sequences: DataFrame, model_outputs: DataFrame, with_shard: DataFrame | None = None) -> DataFrame:
     """One row per output id with the DMS and 2A3 predictions side by side.
 
@@ -91,6 +97,8 @@ def submission(test_sequences: DataFrame, model_outputs: DataFrame, with_shard:
     extra = ["shard"] if with_shard is not None else []
     joined = base.select("sequence_id", "sequence", "id_min", "id_max", *extra).join(
         predictions_per_sequence(model_outputs), "sequence_id", "left")
+    if with_shard is not None:
+        joined = in_id_order(joined)
     exploded = joined.select(*extra, "id_min", F.length("sequence").alias("_len"), "pred_dms", "pred_2a3",
                              F.explode(_id_positions()).alias("id"))
     i = F.col("id") - F.col("id_min") + 1
@@ -102,6 +110,27 @@ def submission(test_sequences: DataFrame, model_outputs: DataFrame, with_shard:
     )
 
 
+def base_rows(predicted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One submission row for each base of ``predicted``, which has ``id_min``,
+    ``length`` and the arrays ``pred_dms`` and ``pred_2a3``."""
+    rows = predicted.select("*", F.explode(positions(F.col("length"))).alias("position"))
+    return rows.select(
+        *keep, (F.col("id_min") + F.col("position") - 1).cast("bigint").alias("id"),
+        F.try_element_at("pred_dms", F.col("position")).cast("float").alias("reactivity_DMS_MaP"),
+        F.try_element_at("pred_2a3", F.col("position")).cast("float").alias("reactivity_2A3_MaP"))
+
+
+def complete_attempts(test_sequences: DataFrame, model_outputs: DataFrame) -> DataFrame:
+    """The latest attempt per (sequence, experiment) that predicts every base;
+    of equally late ones the greater prediction array."""
+    lengths = test_sequences.select("sequence_id", F.length("sequence").alias("_len"))
+    whole = (model_outputs.where(F.col("experiment_type").isin(*SCORED_EXPERIMENTS)).join(lengths, "sequence_id")
+             .where(F.size("prediction") >= F.col("_len")))
+    best = F.max(F.struct("scored_at", "prediction"))
+    return whole.groupBy("sequence_id", "experiment_type").agg(best.alias("_b")).select(
+        "sequence_id", "experiment_type", "_b.*")
+
+
 def positions(length: Column) -> Column:
     """1 to ``length``; an empty sequence has no positions."""
     return F.when(length > 0, F.sequence(F.lit(1), length)).otherwise(F.array().cast("array<int>"))

@@ -9,11 +9,15 @@ before any shuffle, and joins only ever see one row per sequence or per
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rnaspark.functions.arrays import chars
+from rnaspark.functions.arrays import chars, clip_negative_array
 from rnaspark.functions.codes import DOT_BRACKET_ALPHABET, PAIRING_CLASS_COUNT, has_symbols_outside, pairing_code
+from rnaspark.operators.stats import monotone_bucket
+
+# Bases of the shared 5' primer, which carry no signal.
+LEADER = 26
 
 # Folding sources in order of preference; unknown sources rank after them.
 SOURCE_PREFERENCE = ("fold_a", "fold_b", "fold_c", "fold_d")
@@ -126,3 +130,36 @@ def pairing_class_counts(structures: DataFrame) -> DataFrame:
         F.sum("_k.n").cast("bigint").alias("symbols"),
         F.count(F.lit(1)).cast("bigint").alias("structures"),
     )
+
+
+def rank_sources(kept_profiles: DataFrame, structures: DataFrame, leader: int = LEADER) -> DataFrame:
+    """How well each folding source agrees with measured reactivity.
+
+    Unpaired bases react more, so the measure is the chance that a random
+    unpaired position reacts more than a random paired one (``auc``, equal
+    values counting half). Positions are first counted per distinct value; the
+    paired ones below a value are then summed within narrow buckets of values
+    and over the buckets before, so no task holds all values of a source.
+    """
+    group = ["experiment_type", "source"]
+    folded = structures.groupBy("source", "sequence").agg(F.min("hotknots").alias("hotknots"))
+    n = F.greatest(F.length("sequence") - leader, F.lit(0))
+    cells = F.arrays_zip(F.slice(chars("hotknots"), leader + 1, n).alias("symbol"),
+                         F.slice(clip_negative_array("reactivity"), leader + 1, n).alias("value"))
+    values = (kept_profiles.join(folded, "sequence").select(*group, F.inline(cells))
+              .select(*group, F.col("value").cast("double").alias("value"), pairing_code("symbol").alias("code"))
+              .where(F.col("value").isNotNull() & F.col("code").isNotNull()))
+    counts = values.groupBy(*group, "value").agg(
+        F.count_if(F.col("code") == 0).alias("u"), F.count_if(F.col("code") > 0).alias("p")).withColumn("bucket", monotone_bucket(F.col("value")))
+    in_bucket = Window.partitionBy(*group, "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = counts.withColumn("below", F.sum("p").over(in_bucket) - F.col("p") / 2).groupBy(*group, "bucket").agg(
+        F.sum("u").alias("u"), F.sum("p").alias("p"), F.sum(F.col("u") * F.col("below")).alias("wins"),
+        F.sum(F.col("u") * F.col("value")).alias("u_sum"), F.sum(F.col("p") * F.col("value")).alias("p_sum"))
+    before = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = (F.sum("p").over(before) - F.col("p")).cast("double")
+    judged = buckets.withColumn("wins", F.col("wins") + F.col("u") * earlier).groupBy(*group).agg(
+        F.sum("u").alias("unpaired"), F.sum("p").alias("paired"),
+        F.try_divide(F.sum("u_sum"), F.sum("u")).alias("mean_unpaired"), F.try_divide(F.sum("p_sum"), F.sum("p")).alias("mean_paired"),
+        F.try_divide(F.sum("wins"), F.sum("u").cast("double") * F.sum("p")).alias("auc"))
+    best_first = Window.partitionBy("experiment_type").orderBy(F.col("auc").desc_nulls_last(), "source")
+    return judged.withColumn("place", F.row_number().over(best_first))

@@ -6,13 +6,20 @@ Each job takes a session and a data folder and returns a DataFrame.
 
 from __future__ import annotations
 
+import math
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rnaspark.operators import batches as bt
+from rnaspark.operators import epoch_training as et
 from rnaspark.operators import models as md
-from rnaspark.plans.preparation import examples, residues
+from rnaspark.operators.examples import MIN_TRAINING_LENGTH
+from rnaspark.operators.profiles import EXPERIMENTS
+from rnaspark.plans.preparation import examples, residues, store_examples
 from rnaspark.session import materialize, work_path
+from rnaspark.sources.examples_store import read_examples
 from rnaspark.sources.tables import TEST_SEQUENCES, read_table
 
 
@@ -49,7 +56,7 @@ def fit_scoring_models(spark: SparkSession, data_dir: str, model_path: str) -> D
     res = residues(spark, data_dir)
     inputs = materialize(spark, md.model_inputs(res, with_structure=False), "scoring-model-inputs")
     report = md.fit_reactivity_model(res, model_path, inputs=inputs)
-    inputs.agg(F.max("position").alias("last_position")).write.mode("overwrite").parquet(f"{model_path.rstrip('/')}/positions")
+    inputs.agg(F.max("position").alias("last_position")).write.parquet(f"{model_path.rstrip('/')}/positions")
     return report
 
 
@@ -58,8 +65,6 @@ def score_with_saved_models(test_sequences: DataFrame, model_path: str) -> DataF
     ``fit_scoring_models`` saved; nothing is fitted."""
     from pyspark.ml import PipelineModel
 
-    from rnaspark.operators.profiles import EXPERIMENTS
-
     root = model_path.rstrip("/")
     models = {exp: PipelineModel.load(f"{root}/{exp}") for exp in EXPERIMENTS}
     last = test_sequences.sparkSession.read.parquet(f"{root}/positions").first()["last_position"]
@@ -73,3 +78,24 @@ def score_with_fitted_models(spark: SparkSession, data_dir: str, model_path: str
     path = model_path or work_path(spark, "reactivity-model")
     fit_scoring_models(spark, data_dir, path)
     return score_with_saved_models(read_table(spark, data_dir, TEST_SEQUENCES), path)
+
+
+def train_on_stored_examples(spark: SparkSession, store: str, model_path: str) -> DataFrame:
+    """Trains a model per experiment on examples that are already stored, saving
+    every epoch under ``model_path``; called again, it goes on from the last one.
+    The best epoch is read back and must give its validation loss again."""
+    usable = read_examples(spark, store).where(F.col("length") > MIN_TRAINING_LENGTH)
+    rows = materialize(spark, et.training_residues(usable), "epoch-training-residues")
+    with ThreadPoolExecutor(max_workers=len(EXPERIMENTS)) as pool:
+        list(pool.map(lambda experiment: et.train(spark, rows, experiment, model_path), EXPERIMENTS))
+    epochs = et.read_epochs(spark, model_path)
+    for best in epochs.where("is_best").collect():
+        again = et.validation_loss(rows.where(F.col("experiment_type") == best["experiment_type"]), best["start"], best["tables"])
+        if not math.isclose(again, best["val_loss"], rel_tol=1e-6):
+            raise RuntimeError(f"the saved {best['experiment_type']} model gives a loss of {again}, not {best['val_loss']}")
+    return epochs.select("experiment_type", "epoch", "train_loss", "val_loss", "baseline_mse", "is_best")
+
+
+def train_with_early_stopping(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Stores the examples of a data folder, then trains on the store: losses per epoch."""
+    return train_on_stored_examples(spark, store_examples(spark, data_dir), model_path or work_path(spark, "epoch-training"))

@@ -71,7 +71,7 @@ def prepare_from_csv(spark: SparkSession, profiles_path: str, structure_paths: M
     """
     out = out_path or work_path(spark, "examples-from-csv")
     profiles, unreadable = split_profiles_csv(spark, profiles_path)
-    unreadable.write.mode("overwrite").parquet(f"{out}/unreadable")
+    unreadable.write.parquet(f"{out}/unreadable")
     lost = spark.read.schema(unreadable.schema).parquet(f"{out}/unreadable").count()
     if lost:
         logging.getLogger(__name__).warning("%d measurement rows can't be read; see %s/unreadable", lost, out)
@@ -110,7 +110,7 @@ def quarantine_unknown_experiments(spark: SparkSession, data_dir: str) -> DataFr
     summarised per key."""
     out = work_path(spark, "quarantine")
     raw = load_profiles(spark, data_dir)
-    prof.unknown_experiments(raw).write.mode("overwrite").parquet(out)
+    prof.unknown_experiments(raw).write.parquet(out)
     return prof.quarantine_report(spark.read.parquet(out))
 
 
@@ -137,7 +137,7 @@ def structure_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def structure_length_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed structures, written apart from the chosen ones and returned."""
     out = work_path(spark, "structure-quarantine")
-    st.malformed_structures(load_structures(spark, data_dir)).write.mode("overwrite").parquet(out)
+    st.malformed_structures(load_structures(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -145,6 +145,11 @@ def pairing_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.pairing_class_counts(load_structures(spark, data_dir))
 
 
+def rank_structure_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folding sources by how well their structures agree with kept measurements."""
+    return st.rank_sources(prof.kept_profiles(load_profiles(spark, data_dir)), load_structures(spark, data_dir))
+
+
 def unmatched_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passing measurements that find no structure, and structures no profile uses."""
     raw = load_profiles(spark, data_dir)

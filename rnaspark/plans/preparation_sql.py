@@ -216,3 +216,28 @@ unused AS (SELECT sequence FROM s WHERE NOT EXISTS (SELECT 1 FROM profiles p WHE
 SELECT 'profile' AS side, sequence_id, experiment_type, sequence FROM lost
 UNION ALL
 SELECT 'structure' AS side, NULL::VARCHAR, NULL::VARCHAR, sequence FROM unused"""
+
+# Every pair of an unpaired and a paired position is judged by ranks: equal values share their mean rank.
+STRUCTURE_SOURCE_RANKS_SQL = PREPARED_CTES + """,
+folded AS (SELECT source, sequence, min(hotknots) AS hotknots FROM structures GROUP BY source, sequence),
+compared AS (
+  SELECT k.experiment_type, f.source, greatest(c.val, 0)::DOUBLE AS value, substr(f.hotknots, c.p, 1) = '.' AS free
+  FROM kept k JOIN acc a ON a.rid = k.rid JOIN folded f ON f.sequence = a.sequence JOIN cells c ON c.rid = k.rid
+  WHERE c.p >= 27 AND c.val IS NOT NULL AND length(f.hotknots) >= c.p AND contains('.()[]{}<>AaBb', substr(f.hotknots, c.p, 1))
+),
+ranks AS (
+  SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY experiment_type, source, value) - 1) / 2.0 AS mean_rank
+  FROM compared WINDOW w AS (PARTITION BY experiment_type, source ORDER BY value)
+),
+judged AS (
+  SELECT experiment_type, source, count(*) FILTER (free) AS unpaired, count(*) FILTER (NOT free) AS paired,
+         avg(value) FILTER (free) AS mean_unpaired, avg(value) FILTER (NOT free) AS mean_paired,
+         sum(mean_rank::DOUBLE) FILTER (free) AS rank_sum
+  FROM ranks GROUP BY experiment_type, source
+),
+scored AS (
+  SELECT *, CASE WHEN unpaired > 0 AND paired > 0
+                 THEN (rank_sum - unpaired * (unpaired + 1) / 2.0) / (unpaired::DOUBLE * paired) END AS auc FROM judged
+)
+SELECT experiment_type, source, unpaired, paired, mean_unpaired, mean_paired, auc,
+       row_number() OVER (PARTITION BY experiment_type ORDER BY auc DESC NULLS LAST, source)::INTEGER AS place FROM scored"""

@@ -6,13 +6,17 @@ Each job takes a session and a data folder and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rnaspark.operators import inference as inf
 from rnaspark.operators import scoring as sc
-from rnaspark.session import ship_package, work_path
+from rnaspark.operators.base_weights import BaseWeights, load_base_weights, predict_bases
+from rnaspark.session import materialize, ship_package, work_path
+from rnaspark.sources.test_sequences import read_test_sequences
 from rnaspark.sources.tables import MODEL_OUTPUTS, TEST_SEQUENCES, read_table
 
 SUBMISSION_SCHEMA = T.StructType([
@@ -32,15 +36,10 @@ def load_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_submission(rows_with_shard: DataFrame, path: str) -> None:
     """CSV with header, one folder per shard (``shard=K``), ids ascending in
-    each file.
-
-    Rows are range-partitioned on ``id`` first: shards are contiguous id
-    ranges, so each task holds a contiguous slice that falls in one or two
-    shard folders, and no task holds a whole shard. Without it every task
-    would write a small file into every shard folder.
-    """
-    (rows_with_shard.repartitionByRange("id").sortWithinPartitions("id")
-     .write.mode("overwrite").partitionBy("shard").option("header", True).csv(path))
+    each file. Rows come in the order of ``scoring.in_id_order``; each task
+    sorts its own."""
+    (rows_with_shard.sortWithinPartitions("shard", "id")
+     .write.partitionBy("shard").option("header", True).csv(path))
 
 
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
@@ -152,3 +151,62 @@ def score_per_experiment(spark: SparkSession, data_dir: str, dms_factory: inf.Mo
     test = load_test_sequences(spark, data_dir)
     sc.require_valid_test_sequences(test)
     return inf.score_per_experiment(test, dms_factory, a2a3_factory, batch_size)
+
+
+def predict_submission(spark: SparkSession, sequences_path: str, model_path: str, out_path: str | None = None,
+                       load_model: Callable[[SparkSession, str], inf.ModelFactory] = load_base_weights,
+                       batch_size: int = 32) -> DataFrame:
+    """Scores a CSV of test sequences with a saved model and writes the
+    submission files, one folder per shard, to ``out_path``, which must be new.
+    ``load_model`` reads the model: any that takes one-hot bases and gives a DMS
+    and a 2A3 value for each. Stops if id ranges overlap or don't fit."""
+    ship_package(spark)
+    test = read_test_sequences(spark, sequences_path, "csv")
+    sc.require_valid_test_sequences(test)
+    predicted = predict_bases(sc.assign_shards(test), load_model(spark, model_path), ("shard", "id_min", "length"), batch_size)
+    # Stored, since dealing rows out by range reads them twice.
+    stored = materialize(spark, predicted, "predictions")
+    path = out_path or work_path(spark, "predicted-submission")
+    write_submission(sc.base_rows(sc.in_id_order(stored), ("shard",)), path)
+    return read_submission(spark, path).select(*sc.SUBMISSION_COLUMNS)
+
+
+def complete_scores(spark: SparkSession, test: DataFrame, model_outputs: DataFrame, model: inf.ModelFactory) -> DataFrame:
+    """One whole prediction per test sequence and experiment: the kept one, or
+    one that ``model`` makes now (``new``). Stored, and readable as scorer output."""
+    ship_package(spark)
+    keys = ["sequence_id", "experiment_type"]
+    kept = materialize(spark, sc.complete_attempts(test, model_outputs), "kept-predictions")
+    missing = (test.select("sequence_id", "sequence", sc.experiments_column()).join(kept.select(*keys), keys, "left_anti")
+               .groupBy("sequence_id", "sequence").agg(F.collect_set("experiment_type").alias("experiments")))
+    made = predict_bases(missing, model, ("sequence_id", "experiments"))
+    both = F.array(*[F.struct(F.lit(e).alias("experiment_type"), F.col(c).alias("prediction"))
+                     for e, c in ((sc.DMS, "pred_dms"), (sc.A2A3, "pred_2a3"))])
+    fresh = made.select("sequence_id", "experiments", F.inline(both)).where(F.array_contains("experiments", F.col("experiment_type")))
+    merged = kept.withColumn("new", F.lit(False)).unionByName(fresh.select(
+        *keys, F.localtimestamp().alias("scored_at"), "prediction", F.lit(True).alias("new")))
+    return materialize(spark, merged, "complete-predictions")
+
+
+def complete_submission(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                        out_path: str | None = None) -> DataFrame:
+    """Finishes an interrupted scoring: keeps whole predictions, scores the
+    rest with the saved model (the default weights without one) and writes the
+    submission. Returns its rows with a mark on values predicted now."""
+    test = load_test_sequences(spark, data_dir)
+    model = load_base_weights(spark, model_path) if model_path else BaseWeights
+    scores = complete_scores(spark, test, load_model_outputs(spark, data_dir), model)
+    return submit_scores(test, scores, out_path or work_path(spark, "complete-submission"))
+
+
+def submit_scores(test: DataFrame, scores: DataFrame, path: str) -> DataFrame:
+    """Writes the submission of ``complete_scores`` and returns its rows."""
+    def of(experiment: str, column: str) -> Column:
+        return F.max(F.when(F.col("experiment_type") == experiment, F.col(column)))
+
+    per_sequence = scores.groupBy("sequence_id").agg(
+        of(sc.DMS, "prediction").alias("pred_dms"), of(sc.A2A3, "prediction").alias("pred_2a3"),
+        of(sc.DMS, "new").alias("new_DMS_MaP"), of(sc.A2A3, "new").alias("new_2A3_MaP"))
+    predicted = sc.assign_shards(test).withColumn("length", F.length("sequence")).join(per_sequence, "sequence_id")
+    write_submission(sc.base_rows(sc.in_id_order(predicted), ("shard",)), path)
+    return sc.base_rows(predicted, ("new_DMS_MaP", "new_2A3_MaP")).select(*sc.SUBMISSION_COLUMNS, "new_DMS_MaP", "new_2A3_MaP")

@@ -132,3 +132,29 @@ SELECT i.id::BIGINT AS id, i.shard,
 FROM ids i
 LEFT JOIN latest d ON d.sequence_id = i.sequence_id AND d.experiment_type = 'DMS_MaP'
 LEFT JOIN latest a ON a.sequence_id = i.sequence_id AND a.experiment_type = '2A3_MaP'"""
+
+# What the default weights predict for a character and the one after it.
+_WEIGHTS = """
+weights AS (SELECT * FROM (VALUES ('A', 0.6, 0.5), ('C', 0.5, 0.3), ('G', 0.1, 0.4), ('U', 0.2, 0.35)) w(base, dms, a2a3)),
+bases AS (SELECT t.sequence_id, (t.id_min + r.p - 1)::BIGINT AS id, r.p, substr(t.sequence, r.p, 1) AS base,
+                 substr(t.sequence, r.p + 1, 1) AS next_base
+          FROM test_sequences t, range(1, length(t.sequence) + 1) r(p)),
+predicted AS (SELECT b.sequence_id, b.id, b.p,
+                     (coalesce(o.dms, 0)::DOUBLE + coalesce(n.dms, 0)::DOUBLE / 10)::FLOAT AS dms,
+                     (coalesce(o.a2a3, 0)::DOUBLE + coalesce(n.a2a3, 0)::DOUBLE / 10)::FLOAT AS a2a3
+              FROM bases b LEFT JOIN weights o ON o.base = b.base LEFT JOIN weights n ON n.base = b.next_base)"""
+
+PREDICTED_SUBMISSION_SQL = "WITH " + _WEIGHTS.strip() + """
+SELECT id, dms AS "reactivity_DMS_MaP", a2a3 AS "reactivity_2A3_MaP" FROM predicted"""
+
+COMPLETE_SUBMISSION_SQL = "WITH " + _WEIGHTS.strip() + """,
+whole AS (SELECT m.sequence_id, m.experiment_type, m.prediction,
+                 row_number() OVER (PARTITION BY m.sequence_id, m.experiment_type ORDER BY m.scored_at DESC,
+                   list_transform(m.prediction, lambda x: {'k': x IS NOT NULL, 'v': coalesce(x, 0)}) DESC) AS rn
+          FROM model_outputs m JOIN test_sequences t USING (sequence_id) WHERE len(m.prediction) >= length(t.sequence)),
+kept AS (SELECT * FROM whole WHERE rn = 1)
+SELECT p.id, CASE WHEN d.sequence_id IS NULL THEN p.dms ELSE d.prediction[p.p] END::FLOAT AS "reactivity_DMS_MaP",
+       CASE WHEN a.sequence_id IS NULL THEN p.a2a3 ELSE a.prediction[p.p] END::FLOAT AS "reactivity_2A3_MaP",
+       d.sequence_id IS NULL AS "new_DMS_MaP", a.sequence_id IS NULL AS "new_2A3_MaP"
+FROM predicted p LEFT JOIN kept d ON d.sequence_id = p.sequence_id AND d.experiment_type = 'DMS_MaP'
+LEFT JOIN kept a ON a.sequence_id = p.sequence_id AND a.experiment_type = '2A3_MaP'"""

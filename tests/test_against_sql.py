@@ -29,6 +29,8 @@ PAIRS = {
     "structure_length_mismatch": (P.structure_length_mismatch, PS.MALFORMED_STRUCTURES_SQL),
     "pairing_class_counts": (P.pairing_class_counts, PS.PAIRING_CLASS_COUNTS_SQL),
     "unmatched_profiles": (P.unmatched_profiles, PS.UNMATCHED_PROFILES_SQL),
+    "rank_structure_sources": (P.rank_structure_sources, PS.STRUCTURE_SOURCE_RANKS_SQL),
+    "complete_submission": (S.complete_submission, SS.COMPLETE_SUBMISSION_SQL),
     "split_assignment": (T.split_assignment, TS.SPLIT_ASSIGNMENT_SQL),
     "length_histogram": (T.length_histogram, TS.LENGTH_HISTOGRAM_SQL),
     "max_length": (T.max_length, TS.MAX_LENGTH_SQL),

@@ -156,3 +156,63 @@ def test_scoring_models_use_the_base(spark, small_dir, tmp_path):
     rows = {r.id: (r.reactivity_DMS_MaP, r.reactivity_2A3_MaP) for r in modeling.score_with_saved_models(test, str(tmp_path)).collect()}
     assert len(rows) == 1600 and all(0 <= v <= 3 for pair in rows.values() for v in pair)
     assert len({rows[i * 1000 + 50] for i in range(4)}) == 4
+
+
+def test_submission_files_from_csv_and_a_saved_model(spark, small_dir, tmp_path):
+    """Files of every shard hold ascending ids and what the weights say."""
+    import glob
+
+    from compare import diff, duck, rows_of_duck, rows_of_spark, same
+    from rnaspark.operators.base_weights import save_base_weights
+    from rnaspark.plans import scoring_jobs, scoring_sql
+
+    test = scoring_jobs.load_test_sequences(spark, small_dir)
+    test.write.option("header", True).csv(str(tmp_path / "csv"))
+    save_base_weights(spark, str(tmp_path / "model"))
+    out = scoring_jobs.predict_submission(spark, str(tmp_path / "csv"), str(tmp_path / "model"), str(tmp_path / "out"))
+    got, expected = rows_of_spark(out), rows_of_duck(duck(small_dir), scoring_sql.PREDICTED_SUBMISSION_SQL, out.columns)
+    assert same(got, expected), diff(got, expected)
+    files = glob.glob(str(tmp_path / "out" / "shard=*" / "*.csv"))
+    assert len({os.path.dirname(f) for f in files}) == min(24, test.count())
+    for name in files:
+        with open(name) as f:
+            ids = [int(line.split(",")[0]) for line in f.read().splitlines()[1:]]
+        assert ids and ids == sorted(ids)
+
+
+def test_completed_scores_need_no_second_scoring(spark, small_dir, tmp_path):
+    from rnaspark.operators.base_weights import BaseWeights
+    from rnaspark.plans import scoring_jobs
+
+    test, outputs = scoring_jobs.load_test_sequences(spark, small_dir), scoring_jobs.load_model_outputs(spark, small_dir)
+    first = scoring_jobs.complete_scores(spark, test, outputs.where("experiment_type = 'DMS_MaP'"), BaseWeights)
+    again = scoring_jobs.complete_scores(spark, test, first, BaseWeights)
+    assert first.where("new").count() >= test.count() and again.where("new").count() == 0
+    rows = [scoring_jobs.submit_scores(test, s, str(tmp_path / str(i))).drop("new_DMS_MaP", "new_2A3_MaP") for i, s in enumerate((first, again))]
+    assert rows[0].exceptAll(rows[1]).count() == 0 and rows[0].count() == rows[1].count()
+
+
+def test_training_stops_resumes_and_learns(spark, small_dir, tmp_path):
+    import glob
+
+    from rnaspark.operators import epoch_training as et
+    from rnaspark.operators.profiles import EXPERIMENTS
+    from rnaspark.plans import modeling, preparation
+
+    store = preparation.store_examples(spark, small_dir)
+    rows = et.training_residues(preparation.read_examples(spark, store).where("length > 15")).cache()
+    for experiment in EXPERIMENTS:
+        et.train(spark, rows, experiment, str(tmp_path / "model"), max_epochs=2)
+    half = {(r.experiment_type, r.epoch): r.val_loss for r in et.read_epochs(spark, str(tmp_path / "model")).collect()}
+    assert len(half) == 4
+    found = modeling.train_on_stored_examples(spark, store, str(tmp_path / "model")).collect()
+    assert all(r.val_loss == half.get((r.experiment_type, r.epoch), r.val_loss) for r in found)
+    for experiment in EXPERIMENTS:
+        epochs = sorted((r for r in found if r.experiment_type == experiment), key=lambda r: r.epoch)
+        losses = [r.val_loss for r in epochs]
+        assert [r.epoch for r in epochs] == list(range(len(epochs)))
+        assert len(losses) == 25 or et.should_stop(losses)
+        assert not any(et.should_stop(losses[:i]) for i in range(len(losses)))
+        best = [r for r in epochs if r.is_best]
+        assert [r.val_loss for r in best] == [min(losses)] and best[0].val_loss < best[0].baseline_mse
+    assert glob.glob(str(tmp_path / "model" / "experiment_type=*" / "epoch=0"))
