@@ -33,8 +33,11 @@ def load_structures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STRUCTURES)
 
 
-def examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Examples of both experiments, computed from the raw tables (lazy)."""
+def examples(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Examples of both experiments: those in ``store``, or else computed from
+    the raw tables (lazy)."""
+    if store:
+        return read_examples(spark, store).select(*ex.EXAMPLE_COLUMNS)
     return ex.prepare_examples(load_profiles(spark, data_dir), load_structures(spark, data_dir))
 
 

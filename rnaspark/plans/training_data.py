@@ -1,7 +1,9 @@
 """Jobs over prepared examples: loading, splits, orders, batches, features
 and the length and reactivity statistics.
 
-Each job takes a session and a data folder and returns a DataFrame.
+Each job takes a session and a data folder and returns a DataFrame. Jobs over
+examples prepare them from the folder's tables unless ``store`` names a folder
+of stored examples; then they read that alone.
 """
 
 from __future__ import annotations
@@ -22,19 +24,19 @@ from rnaspark.sources.examples_store import read_examples
 
 
 def stored_training_examples(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP",
-                             split: str = "train") -> DataFrame:
+                             split: str = "train", store: str | None = None) -> DataFrame:
     """Stored examples of one experiment and split longer than 15 tokens.
     The read touches only that partition folder of the stored table."""
-    path = store_examples(spark, data_dir)
+    path = store or store_examples(spark, data_dir)
     stored = read_examples(spark, path, experiment=experiment, split=split)
     return stored.where(F.col("length") > MIN_TRAINING_LENGTH)
 
 
 def load_training_set(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP",
-                      split: str = "train") -> DataFrame:
+                      split: str = "train", store: str | None = None) -> DataFrame:
     """Stored examples of one experiment and split longer than 15 tokens,
     ranked by length then sequence_id. Only that partition is read."""
-    usable = stored_training_examples(spark, data_dir, experiment, split)
+    usable = stored_training_examples(spark, data_dir, experiment, split, store)
     ranked = bt.rank_by_length(usable, name="rank")
     return ranked.select("sequence_id", "length", "rank", "tokens", "reactivity")
 
@@ -43,59 +45,61 @@ def split_assignment(spark: SparkSession, data_dir: str, seed: int = 1357) -> Da
     return sp.split_assignment(load_profiles(spark, data_dir), seed)
 
 
-def split_exact(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP", seed: int = 42) -> DataFrame:
-    ex = examples(spark, data_dir).where(F.col("experiment_type") == experiment)
+def split_exact(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP", seed: int = 42, store: str | None = None) -> DataFrame:
+    ex = examples(spark, data_dir, store).where(F.col("experiment_type") == experiment)
     return sp.split_exact(ex, seed)
 
 
 def shuffle_examples(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP",
-                     seed: int = 1357, epochs: int = 3) -> DataFrame:
-    ex = examples(spark, data_dir).where(
+                     seed: int = 1357, epochs: int = 3, store: str | None = None) -> DataFrame:
+    ex = examples(spark, data_dir, store).where(
         (F.col("experiment_type") == experiment) & (F.col("split") == "val"))
     return sp.shuffle_examples(ex, seed, epochs)
 
 
-def rows_at(spark: SparkSession, data_dir: str, indices: Sequence[int] = (0, 1, 2, 100)) -> DataFrame:
+def rows_at(spark: SparkSession, data_dir: str, indices: Sequence[int] = (0, 1, 2, 100), store: str | None = None) -> DataFrame:
     """Examples of both experiments at the requested 0-based ranks by
     (length, sequence_id, experiment_type); missing ranks give nothing."""
-    ranked = bt.rank_by_length(examples(spark, data_dir), extra_order=("experiment_type",), only=indices)
+    ranked = bt.rank_by_length(examples(spark, data_dir, store), extra_order=("experiment_type",), only=indices)
     return ranked.select("idx", "sequence_id", "experiment_type", "length", "tokens")
 
 
-def preview_examples(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def preview_examples(spark: SparkSession, data_dir: str, n: int = 20, store: str | None = None) -> DataFrame:
     """First ``n`` examples by (length, sequence_id, experiment_type): a
     per-task top-n, then a merge of those few rows."""
-    return (examples(spark, data_dir)
+    return (examples(spark, data_dir, store)
             .orderBy("length", "sequence_id", "experiment_type").limit(n)
             .select("sequence_id", "experiment_type", "length", "split", "reactivity"))
 
 
-def _training_examples(spark: SparkSession, data_dir: str, experiment: str, split: str) -> DataFrame:
-    return examples(spark, data_dir).where(
+def _training_examples(spark: SparkSession, data_dir: str, experiment: str, split: str, store: str | None = None) -> DataFrame:
+    return examples(spark, data_dir, store).where(
         (F.col("experiment_type") == experiment) & (F.col("split") == split))
 
 
 def assign_batches(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP", split: str = "train",
-                   batch_size: int = 16) -> DataFrame:
-    batched = bt.assign_batches(_training_examples(spark, data_dir, experiment, split), batch_size)
+                   batch_size: int = 16, store: str | None = None) -> DataFrame:
+    # Ranking writes its rows once, so it gets no more than the result needs.
+    narrow = _training_examples(spark, data_dir, experiment, split, store).select("sequence_id", "length")
+    batched = bt.assign_batches(narrow, batch_size)
     return batched.select("sequence_id", "idx", "batch_id", "batch_rows", "batch_max_length")
 
 
 def pad_batch(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP", split: str = "train",
-              batch_size: int = 16) -> DataFrame:
-    batched = bt.assign_batches(_training_examples(spark, data_dir, experiment, split), batch_size)
+              batch_size: int = 16, store: str | None = None) -> DataFrame:
+    batched = bt.assign_batches(_training_examples(spark, data_dir, experiment, split, store), batch_size)
     return bt.pad_batch(batched)
 
 
 def one_hot_tokens(spark: SparkSession, data_dir: str, pairing_slots: int = 5,
-                   literal: bool = False) -> DataFrame:
+                   literal: bool = False, store: str | None = None) -> DataFrame:
     """Nine floats per token (four base slots, five pairing slots);
     ``literal=True`` gives the original, shifted base slots."""
-    return bt.one_hot_features(examples(spark, data_dir), pairing_slots, literal)
+    return bt.one_hot_features(examples(spark, data_dir, store), pairing_slots, literal)
 
 
-def attention_mask(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bt.attention_mask(examples(spark, data_dir))
+def attention_mask(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return bt.attention_mask(examples(spark, data_dir, store))
 
 
 def position_features(spark: SparkSession, data_dir: str, d: int = 8) -> DataFrame:
@@ -103,20 +107,20 @@ def position_features(spark: SparkSession, data_dir: str, d: int = 8) -> DataFra
         "sequence_id", "experiment_type", "position", sinusoid_features("position", d).alias("features"))
 
 
-def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.length_histogram(examples(spark, data_dir))
+def length_histogram(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return stats.length_histogram(examples(spark, data_dir, store))
 
 
-def max_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.max_length(examples(spark, data_dir))
+def max_length(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return stats.max_length(examples(spark, data_dir, store))
 
 
-def compare_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.compare_lengths(examples(spark, data_dir))
+def compare_lengths(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return stats.compare_lengths(examples(spark, data_dir, store))
 
 
-def count_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.count_examples(examples(spark, data_dir))
+def count_examples(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return stats.count_examples(examples(spark, data_dir, store))
 
 
 def reactivity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

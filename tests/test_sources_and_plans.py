@@ -216,3 +216,14 @@ def test_training_stops_resumes_and_learns(spark, small_dir, tmp_path):
         best = [r for r in epochs if r.is_best]
         assert [r.val_loss for r in best] == [min(losses)] and best[0].val_loss < best[0].baseline_mse
     assert glob.glob(str(tmp_path / "model" / "experiment_type=*" / "epoch=0"))
+
+
+def test_jobs_read_stored_examples_alone(spark, small_dir, tmp_path):
+    from rnaspark.plans import preparation
+
+    store = preparation.store_examples(spark, small_dir, str(tmp_path / "out"))
+    files = sorted(p for p in tmp_path.rglob("*"))
+    for job in (training_data.load_training_set, training_data.count_examples, training_data.assign_batches):
+        stored = job(spark, "/no/tables/here", store=store)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, job(spark, small_dir).collect()))
+    assert files == sorted(p for p in tmp_path.rglob("*"))
