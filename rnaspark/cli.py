@@ -3,7 +3,7 @@
     spark-submit --py-files rnaspark.zip -m rnaspark JOB DATA_DIR OUTPUT [--format parquet|csv]
 
 The session comes from the launcher (master, memory, ``spark.checkpoint.dir``);
-the result is written to OUTPUT, replacing what is there.
+the result is written to OUTPUT, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     result = jobs[args.job](spark, args.data_dir)
     if args.format == "csv":
         result = _flat_for_csv(result)
-    writer = result.write.mode("overwrite")
+    writer = result.write
     if args.format == "csv":
         writer.option("header", True).csv(args.output)
     else:

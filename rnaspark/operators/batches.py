@@ -50,6 +50,17 @@ def assign_batches(examples: DataFrame, batch_size: int = 16, min_length: int =
     )
 
 
+def batched_examples(stored: DataFrame, batch_size: int = 16, min_length: int = 15) -> DataFrame:
+    """Examples of one experiment and split with their batches.
+
+    Only keys and lengths are ranked; tokens and reactivities join them
+    afterwards. ``stored`` is read twice, so it should be a written table.
+    """
+    keys = assign_batches(stored.select("sequence_id", "length"), batch_size, min_length)
+    same = F.col("e.sequence_id").eqNullSafe(F.col("k.sequence_id"))
+    return stored.alias("e").join(keys.alias("k"), same).select("e.*", "k.batch_id", "k.batch_rows", "k.batch_max_length")
+
+
 def pad_batch(batched: DataFrame, pairing_slots: int = 5) -> DataFrame:
     """Right-pad features and targets of batched examples to the batch's
     longest example; ``mask`` marks real positions."""

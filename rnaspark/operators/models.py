@@ -81,6 +81,7 @@ def fit_reactivity_model(residues: DataFrame, model_path: str, seed: int = 1357,
     the validation MSE of predicting the training mean, and the validation
     MSE of the reloaded model. ``inputs`` may pass ``model_inputs(residues)``
     already written to a table, so the fitting passes scan that table.
+    ``model_path`` must not hold models yet.
     """
     inputs = inputs if inputs is not None else model_inputs(residues, seed)
 
@@ -88,9 +89,9 @@ def fit_reactivity_model(residues: DataFrame, model_path: str, seed: int = 1357,
         rows = inputs.where(F.col("experiment_type") == experiment)
         train = rows.where(F.col("split") == "train")
         path = f"{model_path.rstrip('/')}/{experiment}"
-        reactivity_pipeline().fit(train).write().overwrite().save(path)
+        reactivity_pipeline().fit(train).write().save(path)
         reloaded = PipelineModel.load(path)
-        return reloaded.transform(rows).select("experiment_type", "split", "label", "prediction")
+        return reloaded.transform(rows.where(F.col("split") == "val")).select("experiment_type", "label", "prediction")
 
     # The per-experiment fits are independent Spark jobs; submitting them from
     # separate driver threads lets them share the cluster at once.
@@ -99,16 +100,14 @@ def fit_reactivity_model(residues: DataFrame, model_path: str, seed: int = 1357,
     scored = scored_parts[0]
     for part in scored_parts[1:]:
         scored = scored.unionByName(part)
-    train_mean = (inputs.where(F.col("split") == "train").groupBy("experiment_type")
-                  .agg(F.avg("label").alias("_mean")))
-    is_val = F.col("split") == "val"
-    joined = scored.join(F.broadcast(train_mean), "experiment_type", "left")
-    return joined.groupBy("experiment_type").agg(
-        F.sum(F.when(~is_val, 1).otherwise(0)).cast("bigint").alias("n_train"),
-        F.sum(F.when(is_val, 1).otherwise(0)).cast("bigint").alias("n_val"),
-        F.avg(F.when(is_val, F.pow(F.col("label") - F.col("_mean"), 2))).alias("baseline_mse"),
-        F.avg(F.when(is_val, F.pow(F.col("prediction") - F.col("label"), 2))).alias("val_mse"),
-    )
+    trained = (inputs.where((F.col("split") == "train") & F.col("experiment_type").isin(*experiments))
+               .groupBy("experiment_type").agg(F.count(F.lit(1)).alias("n_train"), F.avg("label").alias("_mean")))
+    errors = scored.join(F.broadcast(trained), "experiment_type").groupBy("experiment_type").agg(
+        F.count(F.lit(1)).alias("n_val"),
+        F.avg(F.pow(F.col("label") - F.col("_mean"), 2)).alias("baseline_mse"),
+        F.avg(F.pow(F.col("prediction") - F.col("label"), 2)).alias("val_mse"))
+    return trained.join(errors, "experiment_type", "left").select(
+        "experiment_type", "n_train", F.coalesce("n_val", F.lit(0)).cast("bigint").alias("n_val"), "baseline_mse", "val_mse")
 
 
 def context_means(residues: DataFrame) -> tuple[dict[tuple[int | None, int | None], float], float]:

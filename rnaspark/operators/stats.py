@@ -181,11 +181,13 @@ def experiment_agreement(kept: DataFrame) -> DataFrame:
     """Per sequence kept in both experiments: positions measured in both and
     the Pearson correlation of their clipped DMS and 2A3 values.
 
-    Both sides hold one row per sequence_id, so the join neither fans out nor
-    skews; the correlation is an ``aggregate`` over the zipped arrays.
+    There is one row per sequence_id and experiment, so a group holds two rows
+    at most; the correlation is an ``aggregate`` over the zipped arrays.
     """
-    dms = kept.where(F.col("experiment_type") == "DMS_MaP").select("sequence_id", F.col("reactivity").alias("_d"))
-    a2a3 = kept.where(F.col("experiment_type") == "2A3_MaP").select("sequence_id", F.col("reactivity").alias("_a"))
+    profile_of = lambda experiment: F.max(F.when(F.col("experiment_type") == experiment, F.col("reactivity")))
+    both = (kept.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id")
+            .agg(profile_of("DMS_MaP").alias("_d"), profile_of("2A3_MaP").alias("_a"))
+            .where(F.col("_d").isNotNull() & F.col("_a").isNotNull()))
     pairs = F.filter(
         F.zip_with("_d", "_a", lambda d, a: F.struct(_clipped_double(d).alias("x"), _clipped_double(a).alias("y"))),
         lambda p: p["x"].isNotNull() & p["y"].isNotNull() & ~F.isnan(p["x"]) & ~F.isnan(p["y"]))
@@ -194,7 +196,7 @@ def experiment_agreement(kept: DataFrame) -> DataFrame:
         (acc["n"] + 1).alias("n"), (acc["sx"] + p["x"]).alias("sx"), (acc["sy"] + p["y"]).alias("sy"),
         (acc["sxx"] + p["x"] * p["x"]).alias("sxx"), (acc["syy"] + p["y"] * p["y"]).alias("syy"),
         (acc["sxy"] + p["x"] * p["y"]).alias("sxy")))
-    s = dms.join(a2a3, "sequence_id").select("sequence_id", sums.alias("_s"))
+    s = both.select("sequence_id", sums.alias("_s"))
     n, sx, sy = F.col("_s.n"), F.col("_s.sx"), F.col("_s.sy")
     cov = n * F.col("_s.sxy") - sx * sy
     var = (n * F.col("_s.sxx") - sx * sx) * (n * F.col("_s.syy") - sy * sy)

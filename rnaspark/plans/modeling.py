@@ -45,7 +45,7 @@ def batch_mse(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP", b
     train_res = train.select(F.inline(F.arrays_zip("tokens", "reactivity"))).select(
         F.col("tokens.nucleotide").alias("nucleotide"), F.col("tokens.pairing").alias("pairing"), "reactivity")
     means, overall = md.context_means(train_res)
-    batched = bt.assign_batches(train, batch_size)
+    batched = bt.batched_examples(train, batch_size)
     return md.batch_mse(batched, md.context_predictor(means, float(overall)), count_padding)
 
 

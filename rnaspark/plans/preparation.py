@@ -47,9 +47,9 @@ def residues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_examples(spark: SparkSession, data_dir: str, out_path: str | None = None) -> str:
-    """Prepare examples and write them partitioned by experiment and split,
-    replacing any earlier table there. Returns the examples path. Rows of
-    unknown experiments are set aside by ``quarantine_unknown_experiments``."""
+    """Prepare examples and write them partitioned by experiment and split, to
+    a folder that holds none yet. Returns the examples path. Rows of unknown
+    experiments are set aside by ``quarantine_unknown_experiments``."""
     out = out_path or work_path(spark, "examples")
     raw = load_profiles(spark, data_dir)
     write_examples(ex.prepare_examples(raw, load_structures(spark, data_dir)), f"{out}/examples")

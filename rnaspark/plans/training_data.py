@@ -20,6 +20,7 @@ from rnaspark.operators import stats
 from rnaspark.operators.examples import MIN_TRAINING_LENGTH
 from rnaspark.operators.profiles import kept_profiles
 from rnaspark.plans.preparation import examples, load_profiles, residues, store_examples
+from rnaspark.session import materialize
 from rnaspark.sources.examples_store import read_examples
 
 
@@ -60,8 +61,12 @@ def shuffle_examples(spark: SparkSession, data_dir: str, experiment: str = "2A3_
 def rows_at(spark: SparkSession, data_dir: str, indices: Sequence[int] = (0, 1, 2, 100), store: str | None = None) -> DataFrame:
     """Examples of both experiments at the requested 0-based ranks by
     (length, sequence_id, experiment_type); missing ranks give nothing."""
-    ranked = bt.rank_by_length(examples(spark, data_dir, store), extra_order=("experiment_type",), only=indices)
-    return ranked.select("idx", "sequence_id", "experiment_type", "length", "tokens")
+    stored = read_examples(spark, store or store_examples(spark, data_dir))
+    keys = stored.select("length", "sequence_id", "experiment_type")
+    found = bt.rank_by_length(keys, extra_order=("experiment_type",), only=indices)
+    same = [F.col(f"e.{key}").eqNullSafe(F.col(f"k.{key}")) for key in ("sequence_id", "experiment_type")]
+    return stored.alias("e").join(found.alias("k"), same).select(
+        "k.idx", "e.sequence_id", "e.experiment_type", "e.length", "e.tokens")
 
 
 def preview_examples(spark: SparkSession, data_dir: str, n: int = 20, store: str | None = None) -> DataFrame:
@@ -87,8 +92,10 @@ def assign_batches(spark: SparkSession, data_dir: str, experiment: str = "2A3_Ma
 
 def pad_batch(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP", split: str = "train",
               batch_size: int = 16, store: str | None = None) -> DataFrame:
-    batched = bt.assign_batches(_training_examples(spark, data_dir, experiment, split, store), batch_size)
-    return bt.pad_batch(batched)
+    stored = _training_examples(spark, data_dir, experiment, split, store)
+    if not store:
+        stored = materialize(spark, stored, "examples-to-pad")
+    return bt.pad_batch(bt.batched_examples(stored, batch_size))
 
 
 def one_hot_tokens(spark: SparkSession, data_dir: str, pairing_slots: int = 5,

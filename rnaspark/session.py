@@ -96,5 +96,5 @@ def materialize(spark: SparkSession, df, name: str):
     table instead of recomputing the plan, and lost executors recompute
     nothing upstream of it."""
     path = work_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)

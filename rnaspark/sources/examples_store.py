@@ -27,10 +27,10 @@ EXAMPLES_SCHEMA = T.StructType([
 PARTITION_COLUMNS = ("experiment_type", "split")
 
 
-def write_examples(examples: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write examples partitioned by experiment and split (replacing the table)."""
+def write_examples(examples: DataFrame, path: str) -> None:
+    """Write examples partitioned by experiment and split; ``path`` must not exist yet."""
     (examples.select(*[f.name for f in EXAMPLES_SCHEMA.fields])
-     .write.mode(mode)
+     .write
      .partitionBy(*PARTITION_COLUMNS)
      .parquet(path))
 

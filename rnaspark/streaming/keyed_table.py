@@ -1,10 +1,11 @@
 """An upserted table on plain Parquet: merge on read.
 
-Each write is a version folder ``<table>/version=<n>`` holding the rows that
-changed in that write. Writing a version replaces that folder, so replaying
-the same micro-batch after a restart rewrites the same version instead of
-adding a second copy. Readers keep, per key, the row of the highest version,
-optionally only versions up to a bound (what was known before a batch).
+Each write adds the rows that changed to a version folder
+``<table>/version=<n>``. Nothing written is ever removed: a micro-batch that is
+replayed after a restart adds its rows to the same version once more, and
+readers count equal rows of a version once. They keep, per key, the row of the
+highest version, optionally only versions up to a bound (what was known before
+a batch).
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ def version_path(table: str, version: int) -> str:
 
 
 def write_version(rows: DataFrame, table: str, version: int) -> None:
-    """Write (or rewrite) one version of changed rows."""
-    rows.write.mode("overwrite").parquet(version_path(table, version))
+    """Add changed rows to one version."""
+    rows.write.mode("append").parquet(version_path(table, version))
 
 
 def read_all_versions(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:

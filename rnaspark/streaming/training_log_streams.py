@@ -5,7 +5,7 @@ current as log rows arrive. A late or resumed row can change any epoch of its
 run, so each micro-batch is first added to a kept copy of the log, and then
 the runs it touches are recomputed from that copy by the batch definition. No
 watermark drops late rows. Rows and losses are versions of two tables, named by
-batch id, so a replay after a restart rewrites rather than duplicates.
+batch id; readers count rows that a replay after a restart adds again once.
 
 ``divergence_alerts``: one alert per run whose log holds a NaN value, from a
 built-in streaming aggregation (update mode); a run's first appearance is
@@ -106,3 +106,9 @@ def run_divergence_alerts(spark: SparkSession, source: str, checkpoint: str, tab
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
     current = read_latest(spark, table, ["run_id"], ALERT_COLUMNS, schema=ALERT_SCHEMA)
     return current if current is not None else spark.createDataFrame([], ALERT_SCHEMA)
+
+
+def read_raised(spark: SparkSession, raised: str) -> DataFrame:
+    """Every run's first alert, once per run."""
+    first = read_latest(spark, raised, ["run_id"], ALERT_COLUMNS, schema=ALERT_SCHEMA)
+    return first if first is not None else spark.createDataFrame([], ALERT_SCHEMA)

@@ -114,14 +114,14 @@ def test_fitted_models_score_every_output_id(spark, small_dir):
     from rnaspark.plans import modeling
 
     folder = tempfile.mkdtemp(prefix="rnaspark-models-")
-    scored = modeling.score_with_fitted_models(spark, small_dir, folder)
+    scored = modeling.score_with_fitted_models(spark, small_dir, f"{folder}/first")
     test = spark.read.parquet(os.path.join(small_dir, "test_sequences.parquet"))
     expected = test.agg(F.sum(F.length("sequence"))).first()[0]
     rows = scored.collect()
     assert len(rows) == expected == len({r.id for r in rows})
     assert all(r.reactivity_DMS_MaP is not None and r.reactivity_2A3_MaP is not None for r in rows)
     # Equal bases at equal positions get equal predictions.
-    again = {r.id: r for r in modeling.score_with_fitted_models(spark, small_dir, folder).collect()}
+    again = {r.id: r for r in modeling.score_with_fitted_models(spark, small_dir, f"{folder}/second").collect()}
     assert all(abs(again[r.id].reactivity_DMS_MaP - r.reactivity_DMS_MaP) < 1e-6 for r in rows)
 
 

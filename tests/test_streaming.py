@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rnaspark.operators import training_log as tl
 from rnaspark.streaming import examples_upsert as eu
 from rnaspark.streaming import training_log_streams as tls
+from rnaspark.streaming.keyed_table import write_version
 
 LOG_SCHEMA = ("run_id bigint, epoch int, step bigint, metric string, value double, batch_size int, "
               "logged_at timestamp_ntz, received_at timestamp_ntz")
@@ -93,7 +94,12 @@ def test_divergence_alert_once_per_run(spark):
                               max_files_per_trigger=1)
     alerts = tls.read_alerts(spark, table).collect()
     assert [(a.run_id, a.first_epoch, a.first_metric) for a in alerts] == [(2, 0, "train_loss_step")]
-    assert spark.read.parquet(raised).count() == 1
+    assert tls.read_raised(spark, raised).count() == 1
+    # A replayed batch adds its rows again; each run still has one alert.
+    again = spark.read.parquet(raised).drop("version")
+    for version in range(3):
+        write_version(again, raised, version)
+    assert tls.read_raised(spark, raised).count() == 1
 
 
 def test_examples_merge_matches_full_rebuild(spark, small_dir):
