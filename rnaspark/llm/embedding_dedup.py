@@ -5,15 +5,17 @@ median; vectors near a split go to both sides. Vectors are compared inside the
 leaves of every tree. A pair counts in the first leaf it shares, so links are
 counted without listing pairs, and a leaf reports one link per vector.
 
-A very large group of close vectors does not fit a leaf. Its centre is found in
-a sample; vectors within half the linking angle of it all link to each other,
-which is counted without comparing them.
+A large group of close vectors does not fit a leaf, and splits would cut its
+links. Such a leaf stays whole: its rows are dealt into blocks, and each pair of
+blocks is compared in a task of its own. Centres of the largest groups are found
+in a sample; vectors within half the linking angle of one all link to each
+other, which is counted without comparing them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,10 +38,35 @@ def directions(dims: int, tree: int, depth: int, seed: int) -> np.ndarray:
     return np.random.default_rng([seed, tree, dims]).normal(size=(64, dims))[:depth].T
 
 
-def fit_splits(shadow: np.ndarray, overlap: float) -> np.ndarray:
-    """Lower bound, median and upper bound of every split of a complete binary
-    tree, from projections of a sample (one column for each level). ``overlap``
-    is the share of vectors on each side of the median that go both ways."""
+def near_centre(x: np.ndarray, centres: np.ndarray, cosine: float) -> np.ndarray:
+    """Number of the centre within half the linking angle of each vector, or -1."""
+    if not len(x) or not len(centres):
+        return np.full(len(x), -1)
+    near = x @ centres.T
+    best = near.argmax(axis=1)
+    return np.where(near[np.arange(len(x)), best] >= math.cos(math.acos(cosine) / 2) + 1e-9, best, -1)
+
+
+def crowds(x: np.ndarray, centres: np.ndarray, cosine: float) -> Callable[[np.ndarray], bool]:
+    """Tells of rows of a sample whether they are mostly close groups: half of
+    their pairs link, or a tenth of the pairs that no centre counts."""
+    core = near_centre(x, centres, cosine)
+
+    def crowded(rows: np.ndarray) -> bool:
+        rows = rows[::max(1, -(-len(rows) // 500))]
+        other = ~np.eye(len(rows), dtype=bool)
+        close = (x[rows] @ x[rows].T >= cosine) & other
+        unknown = ((core[rows, None] != core[rows]) | (core[rows] < 0)) & other
+        return bool(close.any() and (close.sum() >= other.sum() / 2 or (close & unknown).sum() >= max(1, unknown.sum() / 10)))
+
+    return crowded
+
+
+def fit_splits(shadow: np.ndarray, overlap: float, crowded: Callable[[np.ndarray], bool] = lambda rows: False) -> np.ndarray:
+    """Lower and upper bound of every split of a complete binary tree, from
+    projections of a sample (one column for each level). ``overlap`` is the
+    share of vectors on each side of the median that go both ways. Where the
+    sampled rows are ``crowded``, the bounds are infinite and all go left."""
     depth = shadow.shape[1]
     splits = np.zeros((2 ** depth - 1, 2))
     nodes = {0: np.arange(len(shadow))}
@@ -47,7 +74,7 @@ def fit_splits(shadow: np.ndarray, overlap: float) -> np.ndarray:
         level = (at + 1).bit_length() - 1
         rows = nodes.pop(at, np.arange(0))
         values = shadow[rows, level] if len(rows) else np.zeros(1)
-        low, high = np.quantile(values, [0.5 - overlap, 0.5 + overlap])
+        low, high = (np.inf, np.inf) if crowded(rows) else np.quantile(values, [0.5 - overlap, 0.5 + overlap])
         splits[at] = low, high
         nodes[2 * at + 1], nodes[2 * at + 2] = rows[shadow[rows, level] <= high], rows[shadow[rows, level] >= low]
     return splits
@@ -87,54 +114,88 @@ def dense_centres(sample: np.ndarray, cosine: float, least: int) -> np.ndarray:
 
 
 def _leaf_links(cosine: float):
-    """Links inside one leaf: per vector the weight of its new links and the
-    smallest vector of its group."""
+    """Links inside one leaf, or between two blocks of one (``side`` 0 and 1):
+    per vector the weight of its new links and the smallest vector of its group."""
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("node").sort_values("node")
         x, n = _units(group["vector"]), len(group)
         weight, node = group["copies"].to_numpy(dtype=float), group["node"].to_numpy()
-        core, here = group["core"].to_numpy(), group["leaf"].iloc[0]
-        sizes = group["leaves"].map(len).to_numpy()
-        leaf = np.concatenate(group["leaves"].tolist())
-        owner = np.repeat(np.arange(n), sizes)[leaf < here]
-        earlier, place = np.unique(leaf[leaf < here], return_inverse=True)
+        core, here, side = group["core"].to_numpy(), group["leaf"].iloc[0], group["side"].to_numpy()
+        left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        apart = len(right) > 0
+        right = right if apart else left
+        # Earlier leaves of each row, and the columns of the vectors in each of them.
+        leaf, owner = np.concatenate(group["leaves"].tolist()), np.repeat(np.arange(n), group["leaves"].map(len).to_numpy())
+        owner, leaf = owner[leaf < here], leaf[leaf < here]
+        earlier, place = np.unique(leaf, return_inverse=True)
+        first = np.searchsorted(owner, np.arange(n + 1))
+        column = np.full(n, -1)
+        column[right] = np.arange(len(right))
+        inside = np.flatnonzero(column[owner] >= 0)
+        inside = inside[np.argsort(place[inside], kind="stable")]
+        members, ends = column[owner[inside]], np.searchsorted(place[inside], np.arange(len(earlier) + 1))
         labels, links = np.arange(n), np.zeros(n)
-        for a in range(0, n, 512):
-            b = min(n, a + 512)
-            close = x[a:b] @ x.T >= cosine
-            close[np.arange(b - a), np.arange(a, b)] = False
-            for row in np.flatnonzero(close.any(axis=1)):
-                others = np.flatnonzero(close[row])
-                if (labels[others] != labels[a + row]).any():
-                    join_labels(labels, a + row, others)
-            counted = close & ((core[a:b, None] != core[None, :]) | (core[a:b, None] < 0))
-            for row in np.flatnonzero(counted.any(axis=1)):
-                mine = place[owner == a + row]
-                others = counted[row].copy()
-                if len(mine):
-                    known = np.zeros(len(earlier), dtype=bool)
-                    known[mine] = True
-                    others[owner[known[place]]] = False
-                links[a + row] = weight[others].sum()
+        for a in range(0, len(left), 512):
+            rows = left[a:a + 512]
+            close = x[rows] @ x[right].T >= cosine
+            if not apart:
+                close[np.arange(len(rows)), np.arange(a, a + len(rows))] = False
+            for i in np.flatnonzero(close.any(axis=1)):
+                others = right[close[i]]
+                if (labels[others] != labels[rows[i]]).any():
+                    join_labels(labels, rows[i], others)
+            counted = close & ((core[rows, None] != core[None, right]) | (core[rows, None] < 0))
+            for i in np.flatnonzero(counted.any(axis=1)):
+                for k in place[first[rows[i]]:first[rows[i] + 1]]:
+                    counted[i, members[ends[k]:ends[k + 1]]] = False
+            links[rows] += counted @ weight[right]
+            if apart:
+                links[right] += weight[rows] @ counted
         told = np.flatnonzero((links > 0) | (labels != np.arange(n)))
         return pd.DataFrame({"node": node[told], "links": links[told].astype(np.int64), "head": node[labels[told]]})
 
     return link
 
 
+def _block_pairs(leaves: DataFrame, large: DataFrame, points: DataFrame, block_rows: int) -> DataFrame:
+    """Deals the vectors of ``large`` leaves into blocks: ``node``, ``leaf``,
+    ``task`` (a pair of blocks to compare) and ``side`` (its first or second).
+
+    Vectors of one centre, and those that share an earlier large leaf, have
+    blocks of their own, as the links among them are counted elsewhere.
+    """
+    inside = leaves.join(F.broadcast(large), "leaf").select("node", "leaf")
+    before = inside.groupBy("node").agg(F.min("leaf").alias("before"))
+    kind = ["leaf", "core", "before"]
+    inside = inside.join(before, "node").join(points.select("node", "core"), "node").select(
+        "node", "leaf", "core", F.when(F.col("before") < F.col("leaf"), F.col("before")).otherwise(F.col("leaf")).alias("before"))
+    counts = inside.groupBy(kind).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    blocks = counts.select(*kind, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    a, b = (blocks.select("leaf", F.struct("core", "before", "block").alias(x)) for x in "ab")
+    pairs = a.join(b, "leaf").where("a <= b and (a.core <> b.core or a.core < 0) and (a.before <> b.before or a.before = leaf)")
+    pairs = pairs.withColumn("task", F.xxhash64("leaf", "a", "b"))
+    sides = pairs.select("leaf", "a.*", "task", F.lit(0).alias("side")).union(
+        pairs.where("a <> b").select("leaf", "b.*", "task", F.lit(1).alias("side")))
+    return (inside.join(F.broadcast(counts), kind).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+            .join(sides, [*kind, "block"]).select("node", "leaf", "task", "side"))
+
+
 def _assign(points: DataFrame, trees: int, depth: int, overlap: float, leaf_rows: int, most_sample: int,
-            seed: int) -> DataFrame:
-    """Adds ``leaves``, the leaves of each vector in all trees. The first levels
-    are fitted on a sample of all vectors; leaves that stay too large are split
-    again, each on a sample of its own, until none is."""
+            seed: int, cosine: float = 2.0, centres: dict[int, np.ndarray] | None = None) -> DataFrame:
+    """The leaves of each vector in all trees. The first levels are fitted on a
+    sample of all vectors; leaves that stay too large are split again, each on a
+    sample of its own, until none is. Only leaves that are mostly vectors at
+    ``cosine`` of each other stay whole; no vectors are at more than 1."""
+    centres = centres or {}
     spark, n = points.sparkSession, points.count()
     drawn = points.select("vector", "dims").sample(min(1.0, 1.2 * most_sample / max(1, n)), seed).limit(most_sample).toPandas()
     models = {}
     levels = min(depth, max(0, math.ceil(math.log2(max(1.0, n / leaf_rows) ** (1 / (1 - math.log2(1 + 2 * overlap)))))))
     for dims, group in drawn.groupby("dims"):
         x = _units(group["vector"])
+        crowded = crowds(x, centres.get(dims, x[:0]), cosine)
         for tree in range(trees):
-            models[dims, tree] = fit_splits(x @ directions(dims, tree, levels, seed), overlap)
+            models[dims, tree] = fit_splits(x @ directions(dims, tree, levels, seed), overlap, crowded)
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -160,7 +221,9 @@ def _assign(points: DataFrame, trees: int, depth: int, overlap: float, leaf_rows
 
         def fit(group: pd.DataFrame) -> pd.DataFrame:
             tree, level, dims = int(group["tree"].iloc[0]), int(group["level"].iloc[0]), int(group["dims"].iloc[0])
-            made = fit_splits(_units(group["vector"]) @ directions(dims, tree, level + step, seed)[:, level:], overlap)
+            x = _units(group["vector"])
+            made = fit_splits(x @ directions(dims, tree, level + step, seed)[:, level:], overlap,
+                              crowds(x, centres.get(dims, x[:0]), cosine))
             return pd.DataFrame({"leaf": [group["leaf"].iloc[0]], "splits": [made.ravel().tolist()]})
 
         def deeper(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,7 +236,10 @@ def _assign(points: DataFrame, trees: int, depth: int, overlap: float, leaf_rows
                                         "leaf": [f"{leaf}.{i}" for i in to]})
 
         sampled = rest.where(F.rand(seed) < F.lit(2000) / F.col("rows"))
-        splits = sampled.groupBy("leaf").applyInPandas(fit, "leaf string, splits array<double>")
+        splits = materialize(spark, sampled.groupBy("leaf").applyInPandas(fit, "leaf string, splits array<double>"), "splits")
+        whole = F.col("splits")[0] == float("inf")
+        done = done.union(now.join(splits.where(whole), "leaf", "left_semi").select(*now.columns))
+        splits = splits.where(~whole)
         now = materialize(spark, rest.join(splits, "leaf").mapInPandas(deeper, shape), "leaves")
 
 
@@ -212,13 +278,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int = 8, leaf_r
               .withColumn("node", F.monotonically_increasing_id()).withColumn("dims", F.size("vector")))
     points = materialize(spark, points, "points")
     n = points.count()
-    leaves = _assign(points, trees, 10, overlap, leaf_rows, most_sample, seed)
 
-    # Centres of groups too large for a leaf.
+    # Centres of the largest groups.
     drawn = points.select("vector", "dims").sample(min(1.0, 1.2 * most_sample / max(1, n)), seed).limit(most_sample).toPandas()
     least = max(20, int(len(drawn) * leaf_rows / 4 / max(1, n)))
     centres = {d: dense_centres(_units(g["vector"]), cosine, least) for d, g in drawn.groupby("dims")}
-    half = math.cos(math.acos(cosine) / 2) + 1e-9
 
     @F.pandas_udf("int")
     def core_of(values: pd.Series) -> pd.Series:
@@ -227,17 +291,22 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int = 8, leaf_r
         for at, (dims, centre) in enumerate(centres.items()):
             mine = np.flatnonzero(sizes == dims)
             if len(mine) and len(centre):
-                near = _units(values.iloc[mine]) @ centre.T
-                best = near.argmax(axis=1)
-                found[mine] = np.where(near[np.arange(len(mine)), best] >= half, best + at * 1_000_000, -1)
+                core = near_centre(_units(values.iloc[mine]), centre, cosine)
+                found[mine] = np.where(core >= 0, core + at * 1_000_000, -1)
         return pd.Series(found)
 
     points = materialize(spark, points.withColumn("core", core_of("vector")), "cores")
     cores = points.where("core >= 0").groupBy("core").agg(F.sum("copies").alias("size"), F.min("node").alias("head"))
 
-    of_node = leaves.groupBy("node").agg(F.array_sort(F.collect_set(F.xxhash64("leaf"))).alias("leaves"))
-    spread = points.join(of_node, "node").select("node", "vector", "copies", "core", "leaves", F.explode("leaves").alias("leaf"))
-    told = materialize(spark, spread.groupBy("leaf").applyInPandas(_leaf_links(cosine), "node long, links long, head long"), "links")
+    leaves = _assign(points, trees, 10, overlap, leaf_rows, most_sample, seed, cosine, centres)
+    leaves = materialize(spark, leaves.select("node", F.xxhash64("leaf").alias("leaf")), "assigned")
+    large = materialize(spark, leaves.groupBy("leaf").agg(F.count("*").alias("rows")).where(F.col("rows") > 4 * leaf_rows), "crowded")
+    tasks = leaves.join(F.broadcast(large), "leaf", "left_anti").select("node", "leaf", F.col("leaf").alias("task"), F.lit(0).alias("side"))
+    if not large.isEmpty():
+        tasks = tasks.union(_block_pairs(leaves, large, points, 4 * leaf_rows))
+    of_node = leaves.groupBy("node").agg(F.array_sort(F.collect_set("leaf")).alias("leaves"))
+    spread = points.join(of_node, "node").select("node", "vector", "copies", "core", "leaves").join(tasks, "node")
+    told = materialize(spark, spread.groupBy("task").applyInPandas(_leaf_links(cosine), "node long, links long, head long"), "links")
 
     edges = told.select(F.col("node").alias("a"), F.col("head").alias("b")).union(
         points.join(F.broadcast(cores), "core").select("node", "head"))

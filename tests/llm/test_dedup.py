@@ -156,6 +156,29 @@ def test_near_vectors(spark, leaf_rows):
         assert 0.97 * there <= found <= there and sum(a[2] != b[2] for a, b in zip(got, want)) <= 5
 
 
+def near_centres(rng, centres, size, spread):
+    """``size`` vectors around each centre; two of one centre are at a cosine of about 1 / (1 + spread ** 2)."""
+    units = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+    return np.repeat(units, size, axis=0) + spread * rng.normal(size=(len(centres) * size, 64)) / 8
+
+
+def found_and_there(spark, x, **options):
+    """Links found and links there of each vector, and the rows of ``near_vectors``."""
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = sorted(embedding_dedup.near_vectors(table, **options).collect(), key=lambda r: r.vec_id)
+    x = x / np.linalg.norm(x, axis=1, keepdims=True)
+    return np.array([r.n_links for r in got]), (x @ x.T >= 0.9).sum(axis=1) - 1, got
+
+
+def test_large_loose_groups_keep_their_links(spark):
+    """Most pairs lie between the cosines 0.90 and 0.95, in a group of many leaves."""
+    rng = np.random.default_rng(6)
+    x = np.concatenate([near_centres(rng, rng.normal(size=(1, 64)), 900, 0.28), rng.normal(size=(900, 64))])
+    found, there, got = found_and_there(spark, x, leaf_rows=40)
+    assert (found <= there).all() and found.sum() >= 0.99 * there.sum()
+    assert {r.component_id for r in got[:900]} == {0} and sum(r.kept for r in got) == 901
+
+
 def test_leaves_are_split_until_small(spark):
     rows = [(i, v) for i, v in made_vectors(3) if v and len(v) == 16 and None not in v and np.isfinite(v).all() and any(v)]
     points = spark.createDataFrame([(i, v, 16) for i, v in rows], "node long, vector array<double>, dims int")
