@@ -179,6 +179,14 @@ def test_large_loose_groups_keep_their_links(spark):
     assert {r.component_id for r in got[:900]} == {0} and sum(r.kept for r in got) == 901
 
 
+def test_groups_without_a_sampled_centre_keep_their_links(spark):
+    """Near copies in groups larger than a leaf, yet too small to show in the sample of all vectors."""
+    rng = np.random.default_rng(7)
+    x = np.concatenate([near_centres(rng, rng.normal(size=(4, 64)), 300, 0.15), rng.normal(size=(1500, 64))])
+    found, there, _ = found_and_there(spark, x, leaf_rows=20, most_sample=130)
+    assert (found <= there).all() and found.sum() >= 0.99 * there.sum()
+
+
 def test_leaves_are_split_until_small(spark):
     rows = [(i, v) for i, v in made_vectors(3) if v and len(v) == 16 and None not in v and np.isfinite(v).all() and any(v)]
     points = spark.createDataFrame([(i, v, 16) for i, v in rows], "node long, vector array<double>, dims int")
