@@ -118,16 +118,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), b
 
     slots_wanted = max(1.0, wanted.sum())
     shards = int(np.ceil(slots_wanted / shard_blocks))
-    per_shard = wanted / shards
+    offset = np.random.default_rng(seed).random(len(wanted))
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Whole expected blocks are certain; a multinomial draw deals out the fractions.
-        sure = np.floor(per_shard)
-        rest = per_shard - sure
+        # Differences of rounded running totals, so that the shards add up to what each source is to give.
         for batch in batches:
             for shard in batch["id"]:
-                extra = int(round(rest.sum()))
-                counts = sure + (np.random.default_rng([seed, shard]).multinomial(extra, rest / rest.sum()) if extra else 0)
+                counts = np.floor(wanted * (shard + 1) / shards + offset) - np.floor(wanted * shard / shards + offset)
                 took = np.flatnonzero(counts)
                 yield pd.DataFrame({"shard": shard, "source_no": took.astype(np.int32), "n": counts[took].astype(np.int64)})
 
