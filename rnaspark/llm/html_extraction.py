@@ -23,13 +23,15 @@ RAW = frozenset("script style textarea title xmp iframe noembed noframes".split(
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small
     span strike strong sub sup time tt u var wbr""".split())
 #: Elements that never hold article text.
-OUTSIDE = frozenset("""head script style noscript template nav header footer aside form button select textarea iframe
+OUTSIDE = frozenset("""head script style noscript template nav header footer aside button select textarea iframe
     object svg canvas audio video dialog menu""".split()) | RAW
 #: Words in a class, id or role that mark page furniture.
 FURNITURE = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disqus footer gdpr header menu modal nav navbar navigation newsletter
     notice overlay pagination paywall popup promo related reply replies respond search share sharing sidebar signup social
     sponsor sponsored subscribe toolbar widget""".split())
+#: Those that mark readers' words, which can be longer than the article.
+DISCUSSION = frozenset("comment comments disqus reply replies respond".split())
 ARTICLE = frozenset("article body content entry main post story text".split())
 #: A start tag on the left ends an open element on the right, up to the nearest container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -38,23 +40,46 @@ CONTAINERS = frozenset("html body article section main div table ul ol dl td th
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "outside", "chars", "tags", "link_chars", "link_tags", "parts")
+    __slots__ = ("tag", "parent", "children", "outside", "marks", "chars", "tags", "link_chars", "link_tags", "parts")
 
     def __init__(self, tag: str, parent: Element | None, outside: bool):
         self.tag, self.parent, self.outside = tag, parent, outside
         self.children, self.parts = [], []
+        self.marks: set[str] = set()
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         if parent:
             parent.children.append(self)
 
 
-def _furniture(tag: str, attributes: str) -> bool:
-    if tag in OUTSIDE:
-        return True
+def _marks(tag: str, attributes: str) -> set[str]:
+    """What hints that an element is page furniture: being a form, or words in its attributes."""
+    if tag == "form":
+        return {tag}
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
+        return set()
     words = {w for m in MARK.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return bool(words & FURNITURE) and not words & ARTICLE
+    return set() if words & ARTICLE else words & FURNITURE
+
+
+def _drop_furniture(elements: list[Element]) -> None:
+    """Puts marked elements outside, but for those around the article: they hold
+    a main element, an article with a top heading, or most of the unlinked text
+    and the top heading if the page has one."""
+    plain, titled, around = ({id(e): 0 for e in elements} for _ in range(3))
+    for node in reversed(elements):
+        at = id(node)
+        plain[at] = 0 if node.tag == "a" else plain[at] + sum(len(" ".join(p.split())) for p in node.parts if isinstance(p, str))
+        titled[at] |= node.tag == "h1" and not node.outside
+        around[at] |= not node.outside and (node.tag == "main" or node.tag == "article" and titled[at])
+        if node.parent:
+            up = id(node.parent)
+            plain[up], titled[up], around[up] = plain[up] + plain[at], titled[up] | titled[at], around[up] | around[at]
+    for node in elements:
+        at = id(node)
+        most = 2 * plain[at] > plain[id(elements[0])] and (titled[at] or not titled[id(elements[0])] and not node.marks & DISCUSSION)
+        node.outside |= bool(node.parent and node.parent.outside or node.marks and not around[at] and not most)
+        if node.outside:
+            node.parts = []
 
 
 def parse(page: str) -> list[Element]:
@@ -88,7 +113,8 @@ def parse(page: str) -> list[Element]:
             close("p", CONTAINERS)
         for ended in ENDS.get(tag, ()):
             close(ended, CONTAINERS - {ended})
-        node = Element(tag, open_, open_.outside or _furniture(tag, m[3]))
+        node = Element(tag, open_, open_.outside or tag in OUTSIDE)
+        node.marks = _marks(tag, m[3])
         elements.append(node)
         open_.parts.append(node)
         if tag in RAW:
@@ -97,6 +123,7 @@ def parse(page: str) -> list[Element]:
         elif tag not in VOID:
             open_ = node
     text(at, len(page))
+    _drop_furniture(elements)
     return elements
 
 
