@@ -38,7 +38,8 @@ def text_features(text: str | None) -> list[float]:
     raw = (text or "").encode("utf-8", "surrogatepass")
     size = max(1, len(raw))
     share = np.bincount(_CLASS[np.frombuffer(raw, dtype=np.uint8)], minlength=6) / size
-    words = max(1, len(raw.split()))
+    every = raw.split()
+    words = max(1, len(every))
     distinct = repeats = top = 0.0
     for at in range(0, len(raw), PART):
         part = raw[at:at + PART].split()
@@ -48,7 +49,7 @@ def text_features(text: str | None) -> list[float]:
         top += max(counts.values(), default=0) / max(1, len(part))
     parts = max(1, -(-len(raw) // PART))
     lines = raw.split(b"\n")
-    return [np.log1p(len(raw)), np.log1p(words), size / words / 10, sum(len(w) > 20 for w in raw[:PART].split()) / words,
+    return [np.log1p(len(raw)), np.log1p(words), size / words / 10, sum(len(w) > 20 for w in every) / words,
             share[1], share[2], share[4], share[5], raw.count(b"|") / words, distinct / parts, repeats / parts, top / parts,
             np.log1p(len(lines)), 1 - len(set(lines)) / len(lines), float(share[1] > share[0]),
             len(_MARKED.findall(raw)) / words, np.log1p(words / (1 + raw.count(b". ") + raw.count(b".\n")))]
