@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rnaspark.llm.workers import prepare_workers
@@ -22,6 +22,7 @@ from rnaspark.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_SOURCES = 100_000
+SHARDS_PER_TASK = 32
 
 
 def target_sizes(sizes: np.ndarray, weights: np.ndarray, most: float = 3.0) -> np.ndarray:
@@ -59,6 +60,30 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return value.astype(np.int64)
 
 
+def draw_slots(spark: SparkSession, wanted: np.ndarray, blocks: np.ndarray, shard_blocks: int, rounds: int, seed: int) -> DataFrame:
+    """The slots of every shard and the block each takes: ``wanted`` slots of
+    each source, which holds ``blocks``. Each task lists those of its own shards."""
+    shards = int(np.ceil(max(1.0, wanted.sum()) / shard_blocks))
+    offset = np.random.default_rng(seed).random(len(wanted))
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Differences of rounded running totals, so that the shards add up to what each source is to give.
+        for batch in batches:
+            for shard in batch["id"]:
+                begin, end = (np.floor(wanted * at / shards + offset).astype(np.int64) for at in (shard, shard + 1))
+                source = np.repeat(np.arange(len(wanted)), end - begin)
+                turn = np.arange(len(source)) + (end - np.cumsum(end - begin))[source]
+                inside = turn < rounds * blocks[source]
+                source, turn = source[inside], turn[inside]
+                size = blocks[source]
+                key = (seed * 1_000_003 + source) * 64 + turn // size
+                yield pd.DataFrame({"shard": shard, "source_no": source.astype(np.int32), "slot": turn,
+                                    "block": permuted(turn % size, size, key)})
+
+    return spark.range(0, shards, 1, -(-shards // SHARDS_PER_TASK)).mapInPandas(
+        draw, "shard long, source_no int, slot long, block long")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), block_words: int = 64,
                 shard_blocks: int = 8192, most: float = 3.0, seed: int = 11,
                 carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
@@ -116,33 +141,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), b
     inside = inside.select("row_id", "source_no", "block", (start - F.col("begin")).alias("first"), (
         F.least((F.col("block") + 1) * block_words, F.col("begin") + F.col("size")) - start).alias("words"))
 
-    slots_wanted = max(1.0, wanted.sum())
-    shards = int(np.ceil(slots_wanted / shard_blocks))
-    offset = np.random.default_rng(seed).random(len(wanted))
-
-    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Differences of rounded running totals, so that the shards add up to what each source is to give.
-        for batch in batches:
-            for shard in batch["id"]:
-                counts = np.floor(wanted * (shard + 1) / shards + offset) - np.floor(wanted * shard / shards + offset)
-                took = np.flatnonzero(counts)
-                yield pd.DataFrame({"shard": shard, "source_no": took.astype(np.int32), "n": counts[took].astype(np.int64)})
-
-    earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    counts = (spark.range(shards).mapInPandas(draw, "shard long, source_no int, n long")
-              .withColumn("from", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
-    rounds = int(most)
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for shard, source, n, begin in batch[["shard", "source_no", "n", "from"]].itertuples(index=False):
-                turn = np.arange(begin, begin + n)
-                turn = turn[turn < rounds * blocks[source]]
-                size = np.full(len(turn), blocks[source])
-                key = (seed * 1_000_003 + source) * 64 + turn // size
-                yield pd.DataFrame({"shard": shard, "source_no": source, "slot": turn, "block": permuted(turn % size, size, key)})
-
-    slots = counts.mapInPandas(walk, "shard long, source_no int, slot long, block long")
+    slots = draw_slots(spark, wanted, blocks, shard_blocks, int(most), seed)
     # Both sides grow with the corpus, though the planner takes the drawn slots for a small table.
     pieces = inside.join(slots.hint("merge"), ["source_no", "block"]).select("row_id", "first", "words", "shard", "slot", "block")
     rows = marked.join(F.broadcast(plan), "name").select(
