@@ -48,7 +48,7 @@ class NoticeSearch:
         self.seeds, self.notices = ahocorasick.Automaton(), []
         for text, label in notices.items():
             errors = len(text) // chars_per_error
-            pattern = regex.compile(f"(?b)(?:{regex.escape(text)}){{e<={errors}}}")
+            pattern = regex.compile(f"(?e)(?:{regex.escape(text)}){{e<={errors}}}")
             self.notices.append((label, len(text), errors, pattern))
             cuts = [len(text) * i // (errors + 1) for i in range(errors + 2)]
             for a, b in zip(cuts, cuts[1:]):
