@@ -2,8 +2,8 @@
 
 Jobs take a session and a data folder and read ``<table>.parquet`` whole:
 ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
-quality), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
-embedding).
+quality), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and
+``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rnaspark.llm import (embedding_dedup, exact_dedup, html_extraction, language_id, license_scan, mixing, packing,
-                          quality, secret_scan, simhash_dedup)
+                          quality, secret_scan, simhash_dedup, target_resampling)
 from rnaspark.llm.workers import prepare_workers
 from rnaspark.sources.tables import read_table
 
@@ -108,3 +108,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHashes differ in 3 bits or fewer."""
     found = simhash_dedup.near_duplicates(read_table(spark, data_dir, DOCUMENTS))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts."""
+    return target_resampling.resample(read_table(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, "benchmark"))
