@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rnaspark.llm import (embedding_dedup, exact_dedup, html_extraction, language_id, license_scan, mixing, packing,
-                          quality, secret_scan, simhash_dedup, target_resampling)
+from rnaspark.llm import (embedding_dedup, embedding_whitening, exact_dedup, html_extraction, language_id, license_scan,
+                          mixing, packing, quality, secret_scan, simhash_dedup, target_resampling)
 from rnaspark.llm.workers import prepare_workers
 from rnaspark.sources.tables import read_table
 
@@ -113,3 +113,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarter of the documents, drawn to resemble the benchmark texts."""
     return target_resampling.resample(read_table(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their 16 strongest components, in standard deviations."""
+    return embedding_whitening.whiten(read_table(spark, data_dir, "embeddings"), components=16)
