@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rnaspark.llm import (embedding_dedup, embedding_whitening, exact_dedup, html_extraction, language_id, license_scan,
-                          mixing, packing, quality, secret_scan, simhash_dedup, target_resampling)
+                          mixing, packing, personal_data, quality, secret_scan, simhash_dedup, target_resampling)
 from rnaspark.llm.workers import prepare_workers
 from rnaspark.sources.tables import read_table
 
@@ -72,16 +72,31 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_chars", F.char_length("text").cast("long"))
 
 
+def _counted(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, counted by kind, with their spans."""
     prepare_workers(spark)
     found = read_table(spark, data_dir, DOCUMENTS).select("doc_id", secret_scan.secrets_column(F.col("text")).alias("found"))
-    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
-    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("found", lambda s: s["kind"].isin("assign", "access", "hex"))
-    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
-                        count("hex").alias("n_hex"), F.sha2(listed(base), 256).alias("base_sha256"),
-                        listed(F.col("found")).alias("spans"))
+    return found.select("doc_id", *[_counted(F.col("found"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+                        F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, counted by kind, with the spans of it and of words that disclose it."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, DOCUMENTS))
+    kinds = [kind.name for kind in personal_data.KINDS]
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *[_counted(F.col("spans"), kind).alias(f"n_{kind}") for kind in kinds],
+                        F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
