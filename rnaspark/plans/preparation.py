@@ -20,8 +20,9 @@ from rnaspark.operators import profiles as prof
 from rnaspark.operators import structures as st
 from rnaspark.session import materialize, work_path
 from rnaspark.sources.examples_store import read_examples, write_examples
-from rnaspark.sources.profiles import read_profiles, split_profiles_csv
-from rnaspark.sources.structures import read_structure_csvs
+from rnaspark.sources.csv_files import DAMAGED_LINE, SOURCE_FILE
+from rnaspark.sources.profiles import KNOWN_TYPES, read_marked_profiles, read_profiles, split_profiles_csv
+from rnaspark.sources.structures import split_structure_csvs
 from rnaspark.sources.tables import PROFILES, STRUCTURES, read_table, table_path
 
 
@@ -69,21 +70,43 @@ def prepare_from_csv(spark: SparkSession, profiles_path: str, structure_paths: M
     measurements, and one of structures for each folding source.
 
     Writes ``examples`` under ``out_path``, partitioned by experiment and split.
-    Measurement rows with a field that can't be read go to ``unreadable`` there,
-    with all columns as written, and their number is logged as a warning.
+    Measurement rows that can't be read go to ``unreadable`` there, with all
+    columns as written, damaged lines of structures to ``damaged_structures``;
+    their numbers are logged as a warning.
     """
     out = out_path or work_path(spark, "examples-from-csv")
     profiles, unreadable = split_profiles_csv(spark, profiles_path)
-    unreadable.write.parquet(f"{out}/unreadable")
-    lost = spark.read.schema(unreadable.schema).parquet(f"{out}/unreadable").count()
-    if lost:
-        logging.getLogger(__name__).warning("%d measurement rows can't be read; see %s/unreadable", lost, out)
+    structures, damaged = split_structure_csvs(spark, structure_paths)
+    for rows, place in ((unreadable, f"{out}/unreadable"), (damaged, f"{out}/damaged_structures")):
+        rows.write.parquet(place)
+        lost = spark.read.schema(rows.schema).parquet(place).count()
+        if lost:
+            logging.getLogger(__name__).warning("%d rows can't be read; see %s", lost, place)
     # Typed once and stored: later steps would repeat the casts of hundreds of columns.
     profiles = materialize(spark, profiles, "csv-profiles")
-    write_examples(ex.prepare_examples(profiles, read_structure_csvs(spark, structure_paths)), f"{out}/examples")
+    write_examples(ex.prepare_examples(profiles, structures), f"{out}/examples")
     return read_examples(spark, f"{out}/examples").select(*ex.EXAMPLE_COLUMNS)
 
 
+def combine_exports(spark: SparkSession, exports_path: str, out_path: str | None = None) -> DataFrame:
+    """One profile table from a folder of measurement exports, whose files may
+    order their columns differently and hold other positions.
+
+    One pass writes ``out_path`` partitioned by ``damaged``: whole rows with their
+    reactivities packed into an array, and apart from them every line that
+    can't be read, with its file. Returns the whole rows.
+    """
+    out = out_path or work_path(spark, "combined-exports")
+    marked = read_marked_profiles(spark, exports_path)
+    for name, dtype in KNOWN_TYPES.items():
+        if name not in marked.columns:
+            marked = marked.withColumn(name, F.lit(None).cast(dtype))
+    packed = prof.pack_profiles(marked, keep=(*KNOWN_TYPES, SOURCE_FILE, DAMAGED_LINE))
+    packed.withColumn("damaged", F.col(DAMAGED_LINE).isNotNull()).write.partitionBy("damaged").parquet(out)
+    schema = packed.schema.add("damaged", "boolean")
+    return spark.read.schema(schema).parquet(out).where(~F.col("damaged")).select(*KNOWN_TYPES, "reactivity")
+
+
 def parse_residues(spark: SparkSession, data_dir: str) -> DataFrame:
     """One encoded row per measured base position."""
     return residues(spark, data_dir)

@@ -2,18 +2,21 @@
 
 A measurement row carries one ``reactivity_NNNN`` column per 1-based base
 position and matching ``reactivity_error_NNNN`` columns. The width varies
-between exports, so CSV files get their types from the column names in the
-header (no inference pass over the data); Parquet files carry their own schema.
+between exports, as may their order, so CSV files are read by column name and
+get their types from it (no inference pass over the data); Parquet files carry
+their own schema.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rnaspark.sources.csv_files import DAMAGED_LINE, SOURCE_FILE, read_by_name
+
 REACTIVITY_COLUMN = re.compile(r"^reactivity_(\d+)$")
 ERROR_MARKER = "_error_"
 
@@ -59,26 +62,44 @@ def _typed(name: str) -> str | None:
     return f"try_cast({column} AS FLOAT)" if dtype is None and name.startswith("reactivity") else None
 
 
+def _typing(names: list[str]) -> tuple[list[str], Column]:
+    """SQL that gives text columns their types, and whether a row has a damaged
+    line or a field that can't be read as its type. Blank fields can."""
+    typed = {name: sql for name in names if (sql := _typed(name))}
+    unread = ", ".join(f"(`{name}` <> '' AND {sql} IS NULL)" for name, sql in typed.items()) or "false"
+    damaged = F.col(DAMAGED_LINE).isNotNull() | F.coalesce(F.expr(f"array_contains(array({unread}), true)"), F.lit(False))
+    return [f"{typed[c]} AS `{c}`" if c in typed else f"`{c}`" for c in names], damaged
+
+
 def split_profiles_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Measurement rows of CSV files, and the rows with a field that can't be
-    read as its type, as written and with all their columns.
+    """Measurement rows of CSV files, and the rows that can't be read: lines
+    that don't fit their header (``damaged_line``) and rows with a field that
+    isn't of its type, with all their columns as written and ``source_file``.
 
-    Types come from the column names of the header; blank fields are NULL.
+    Files may order their columns differently and lack some. Types come from
+    the column names; blank fields are NULL.
     """
-    text = spark.read.option("header", True).option("escape", '"').csv(path)
-    typed = {name: sql for name in text.columns if (sql := _typed(name))}
-    unread = ", ".join(f"(`{name}` IS NOT NULL AND {sql} IS NULL)" for name, sql in typed.items()) or "false"
-    is_unread = F.expr(f"array_contains(array({unread}), true)")
-    rows = text.where(~is_unread).selectExpr(*[f"{typed[c]} AS `{c}`" if c in typed else f"`{c}`" for c in text.columns])
-    return rows, text.where(is_unread)
+    text = read_by_name(spark, path)
+    typed, damaged = _typing([c for c in text.columns if c not in (DAMAGED_LINE, SOURCE_FILE)])
+    return text.where(~damaged).selectExpr(*typed), text.where(damaged)
+
+
+def read_marked_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """All measurement rows of CSV files in one scan, with ``source_file`` and
+    ``damaged_line``: the line, or the row as CSV, if it can't be read; else null."""
+    text = read_by_name(spark, path)
+    names = [c for c in text.columns if c not in (DAMAGED_LINE, SOURCE_FILE)]
+    typed, damaged = _typing(names)
+    line = F.when(damaged, F.coalesce(DAMAGED_LINE, F.to_csv(F.struct(*names)) if names else F.lit(None)))
+    return text.select(*map(F.expr, typed), SOURCE_FILE, line.alias(DAMAGED_LINE))
 
 
 def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Measurement rows of CSV files; a field that can't be read is an error."""
+    """Measurement rows of CSV files; a row that can't be read is an error."""
     rows, unreadable = split_profiles_csv(spark, path)
     first = unreadable.limit(1).collect()
     if first:
-        raise ValueError(f"{path}: unreadable field in the row of sequence_id {first[0].asDict().get('sequence_id')}")
+        raise ValueError(f"{first[0][SOURCE_FILE]}: unreadable row of sequence_id {first[0].asDict().get('sequence_id')}")
     return rows
 
 
