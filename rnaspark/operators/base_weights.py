@@ -51,6 +51,5 @@ def one_hot_bases(sequence: Column | str = "sequence") -> Column:
 def predict_bases(sequences: DataFrame, model: ModelFactory, keep: tuple[str, ...], batch_size: int = 32,
                   tasks: int | None = None) -> DataFrame:
     """The ``keep`` columns of ``sequences`` with the arrays ``pred_dms`` and ``pred_2a3``."""
-    features = sequences.withColumns({"features": one_hot_bases(), "length": F.length("sequence")})
-    return score_features(features, {"m": model}, {"pred_dms": ("m", 0), "pred_2a3": ("m", 1)},
+    return score_features(sequences, one_hot_bases(), {"m": model}, {"pred_dms": ("m", 0), "pred_2a3": ("m", 1)},
                           channels=len(RNA_ALPHABET), batch_size=batch_size, keep=keep, tasks=tasks)

@@ -19,10 +19,17 @@ from rnaspark.functions.arrays import (
     one_hot_tokens,
     pad_rows,
     pad_values,
+    padding_mask,
+    purine_pyrimidine,
     real_mask,
 )
 from rnaspark.functions.codes import NUCLEOTIDE_CODES
+from rnaspark.operators.examples import reactivity_column, split_column, token_count
 from rnaspark.operators.ranking import rank_rows
+from rnaspark.operators.structures import LEADER
+
+# Experiment of each channel of two-channel targets.
+CHANNELS = ("DMS_MaP", "2A3_MaP")
 
 
 def rank_by_length(examples: DataFrame, name: str = "idx", extra_order: tuple[str, ...] = (),
@@ -76,6 +83,37 @@ def pad_batch(batched: DataFrame, pairing_slots: int = 5) -> DataFrame:
     )
 
 
+def two_channel_rows(joined: DataFrame, min_length: int = 15) -> DataFrame:
+    """One row per ``sequence_id`` and ``sequence`` of joined profiles longer than
+    ``min_length``: its split, length and a reactivity array per channel, NULL
+    where the sequence has no profile of that experiment."""
+    of = lambda experiment: F.max(F.when(F.col("experiment_type") == experiment, F.col("values")))
+    usable = joined.where(token_count() > min_length).withColumn("values", reactivity_column())
+    return usable.groupBy("sequence_id", "sequence").agg(*[of(e).alias(f"channel_{i}") for i, e in enumerate(CHANNELS)]).select(
+        "*", split_column().alias("split"), token_count().alias("length"))
+
+
+def two_channel_batches(stored: DataFrame, batch_size: int = 16) -> DataFrame:
+    """Padded batches of ``two_channel_rows``, numbered within each split by
+    length, ``sequence_id`` and ``sequence``: purine and pyrimidine channels as
+    features, both experiments as target, and masks read from the padded values,
+    so positions without both measurements are masked like padding.
+
+    Only keys are ranked; ``stored`` is read twice, so it should be a written table.
+    """
+    keys = rank_rows(stored.select("split", "length", "sequence_id", "sequence"), ["length", "sequence_id", "sequence"],
+                     partition=("split",))
+    keys = keys.withColumn("batch_id", F.floor(F.col("idx") / F.lit(batch_size)).cast("bigint"))
+    keys = keys.select("sequence_id", "sequence", "batch_id", F.max("length").over(Window.partitionBy("split", "batch_id")).alias("width"))
+    missing = F.array_repeat(F.lit(None).cast("float"), F.col("length"))
+    target = F.zip_with(*[F.coalesce(f"channel_{i}", missing) for i in range(len(CHANNELS))], lambda a, b: F.array(a, b))
+    features = F.slice(purine_pyrimidine("sequence"), F.lit(LEADER + 1), F.col("length"))
+    padded = stored.join(keys, ["sequence_id", "sequence"]).select(
+        "split", "batch_id", "sequence_id", "sequence", "length", pad_rows(features, 2, "width").alias("features"),
+        pad_rows(target, 2, "width").alias("target"))
+    return padded.select("*", padding_mask("features").alias("src_mask"), padding_mask("target").alias("tgt_mask"))
+
+
 def attention_mask(examples: DataFrame) -> DataFrame:
     """Per example, ``length`` ones: the attention input paired with features."""
     return examples.select("sequence_id", "experiment_type",

@@ -16,11 +16,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rnaspark.functions.arrays import PAD_VALUE, purine_pyrimidine
 
+#: About a minute of work for a mid-sized network on one core.
+BASES_PER_TASK = 4_000_000
+LENGTH = "_length"
+
 ModelFactory = Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
@@ -82,7 +86,7 @@ def _scorer(model_factories: dict[str, ModelFactory], outputs: dict[str, tuple[s
 
         models = {name: factory() for name, factory in model_factories.items()}
         for rb in batches:
-            lengths = rb.column("length").to_numpy(zero_copy_only=False).astype(np.int64)
+            lengths = rb.column(LENGTH).to_numpy(zero_copy_only=False).astype(np.int64)
             results: dict[str, list[np.ndarray]] = {c: [] for c in outputs}
             for lo, hi, x, mask in _batches_of(rb.column("features"), lengths, channels, batch_size):
                 predicted = {name: np.asarray(m(x, mask), dtype=np.float32) for name, m in models.items()}
@@ -97,25 +101,27 @@ def _scorer(model_factories: dict[str, ModelFactory], outputs: dict[str, tuple[s
     return run
 
 
-def score_features(features_df: DataFrame, model_factories: dict[str, ModelFactory],
+def scoring_tasks(sequences: DataFrame, bases_per_task: int = BASES_PER_TASK) -> int:
+    """As many tasks as the cluster has cores, or more if one would get more than ``bases_per_task`` bases."""
+    bases = sequences.agg(F.sum(F.length("sequence").cast("long"))).first()[0] or 0
+    return max(sequences.sparkSession.sparkContext.defaultParallelism, -(-bases // bases_per_task))
+
+
+def score_features(sequences: DataFrame, features: Column, model_factories: dict[str, ModelFactory],
                    outputs: dict[str, tuple[str, int]], channels: int, batch_size: int = 32,
                    keep: Sequence[str] = ("sequence_id",), tasks: int | None = None) -> DataFrame:
-    """Apply models to ``features`` (array<array<float>> of ``channels``) and
-    ``length`` columns; one ``array<float>`` per output column.
+    """Apply models to ``features``, an ``array<array<float>>`` of ``channels``
+    made from the column ``sequence``; one ``array<float>`` per output column.
 
-    Rows are dealt out to ``tasks`` tasks (as many as the cluster has cores if
-    not given): inference costs far more than moving the sequences."""
-    schema = ", ".join([f"{c} {features_df.schema[c].dataType.simpleString()}" for c in keep]
+    Rows are dealt out to ``tasks`` tasks (see ``scoring_tasks`` if not given):
+    inference costs far more than moving the sequences. Features, which take
+    many times the room, are only built where they are used."""
+    schema = ", ".join([f"{c} {sequences.schema[c].dataType.simpleString()}" for c in keep]
                        + [f"{c} array<float>" for c in outputs])
-    tasks = tasks or features_df.sparkSession.sparkContext.defaultParallelism
-    ordered = features_df.select(*dict.fromkeys([*keep, "features", "length"])).repartition(tasks).sortWithinPartitions("length")
-    return ordered.mapInArrow(_scorer(model_factories, outputs, channels, batch_size, keep), schema)
-
-
-def sequence_features(test_sequences: DataFrame) -> DataFrame:
-    return test_sequences.select("sequence_id", "id_min", "id_max",
-                                 purine_pyrimidine("sequence").alias("features"),
-                                 F.length("sequence").alias("length"))
+    dealt = sequences.select(*dict.fromkeys([*keep, "sequence"])).repartition(tasks or scoring_tasks(sequences))
+    ready = dealt.sortWithinPartitions(F.length("sequence")).select(
+        *keep, features.alias("features"), F.length("sequence").alias(LENGTH))
+    return ready.mapInArrow(_scorer(model_factories, outputs, channels, batch_size, keep), schema)
 
 
 def predictions_to_rows(scored: DataFrame, dms: str, a2a3: str) -> DataFrame:
@@ -132,7 +138,7 @@ def predictions_to_rows(scored: DataFrame, dms: str, a2a3: str) -> DataFrame:
 def score_sequences(test_sequences: DataFrame, model_factory: ModelFactory = default_model,
                     batch_size: int = 32) -> DataFrame:
     """Submission rows from one two-channel model (channel 0 DMS, 1 2A3)."""
-    scored = score_features(sequence_features(test_sequences), {"m": model_factory},
+    scored = score_features(test_sequences, purine_pyrimidine("sequence"), {"m": model_factory},
                             {"pred_dms": ("m", 0), "pred_2a3": ("m", 1)}, channels=2,
                             batch_size=batch_size, keep=("sequence_id", "id_min", "id_max"))
     return predictions_to_rows(scored, "pred_dms", "pred_2a3")
@@ -142,7 +148,7 @@ def score_per_experiment(test_sequences: DataFrame, dms_factory: ModelFactory, a
                          batch_size: int = 32) -> DataFrame:
     """Submission rows from one one-channel model per experiment, applied in
     the same pass, so the two results line up by position without a join."""
-    scored = score_features(sequence_features(test_sequences), {"dms": dms_factory, "a2a3": a2a3_factory},
+    scored = score_features(test_sequences, purine_pyrimidine("sequence"), {"dms": dms_factory, "a2a3": a2a3_factory},
                             {"pred_dms": ("dms", 0), "pred_2a3": ("a2a3", 0)}, channels=2,
                             batch_size=batch_size, keep=("sequence_id", "id_min", "id_max"))
     return predictions_to_rows(scored, "pred_dms", "pred_2a3")

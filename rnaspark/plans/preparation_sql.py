@@ -84,12 +84,6 @@ SELECT sequence_id, sequence, experiment_type, SN_filter,
        list_transform(range(1, length(sequence) + 1), lambda p: vals[p]) AS reactivity
 FROM packed"""
 
-COMBINED_EXPORTS_SQL = """
-WITH packed AS (SELECT *, list_value(*COLUMNS('^reactivity_[0-9]+$')) AS vals FROM profiles)
-SELECT sequence_id, sequence, experiment_type, dataset_name, reads, signal_to_noise, SN_filter,
-       list_transform(range(1, length(sequence) + 1), lambda p: vals[p]) AS reactivity
-FROM packed"""
-
 QUALITY_SUMMARY_SQL = """
 WITH packed AS (SELECT *, list_value(*COLUMNS('^reactivity_[0-9]+$')) AS vals FROM profiles)
 SELECT experiment_type, dataset_name,

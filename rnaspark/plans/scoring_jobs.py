@@ -6,6 +6,7 @@ Each job takes a session and a data folder and returns a DataFrame.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from rnaspark.operators import inference as inf
 from rnaspark.operators import scoring as sc
 from rnaspark.operators.base_weights import BaseWeights, load_base_weights, predict_bases
-from rnaspark.session import materialize, ship_package, work_path
+from rnaspark.session import materialize, move_path, path_exists, ship_package, work_path
 from rnaspark.sources.test_sequences import read_test_sequences
 from rnaspark.sources.tables import MODEL_OUTPUTS, TEST_SEQUENCES, read_table
 
@@ -163,7 +164,8 @@ def predict_submission(spark: SparkSession, sequences_path: str, model_path: str
     ship_package(spark)
     test = read_test_sequences(spark, sequences_path, "csv")
     sc.require_valid_test_sequences(test)
-    predicted = predict_bases(sc.assign_shards(test), load_model(spark, model_path), ("shard", "id_min", "length"), batch_size)
+    shards = sc.assign_shards(test).withColumn("length", F.length("sequence"))
+    predicted = predict_bases(shards, load_model(spark, model_path), ("shard", "id_min", "length"), batch_size)
     # Stored, since dealing rows out by range reads them twice.
     stored = materialize(spark, predicted, "predictions")
     path = out_path or work_path(spark, "predicted-submission")
@@ -171,6 +173,64 @@ def predict_submission(spark: SparkSession, sequences_path: str, model_path: str
     return read_submission(spark, path).select(*sc.SUBMISSION_COLUMNS)
 
 
+def _id_summary(rows: DataFrame) -> DataFrame:
+    """Per shard, how many ids there are and a hash of which."""
+    return rows.groupBy("shard").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("which"))
+
+
+def shard_states(spark: SparkSession, shards: DataFrame, path: str) -> dict[int, str]:
+    """What a stopped job left of each shard under ``path``: ``finished`` if its
+    files hold every id once with both predictions, ``partial`` or ``missing``."""
+    wanted = {r["shard"]: r for r in _id_summary(shards.select("shard", F.explode(sc.positions(F.col("length"))).alias("p"),
+                                                               "id_min").select("shard", (F.col("id_min") + F.col("p") - 1).alias("id"))).collect()}
+    numbers = [r["shard"] for r in shards.select("shard").distinct().collect()]
+    there = [k for k in numbers if path_exists(spark, f"{path}/shard={k}")]
+    left = {}
+    if there:
+        rows = read_submission(spark, path)
+        whole = rows.where(F.col("reactivity_DMS_MaP").isNotNull() & F.col("reactivity_2A3_MaP").isNotNull())
+        counts = {r["shard"]: r["count"] for r in rows.groupBy("shard").count().collect()}
+        left = {r["shard"]: r for r in _id_summary(whole.select("shard", "id")).collect() if r["n"] == counts[r["shard"]]}
+    same = lambda k: k not in wanted or k in left and tuple(left[k]) == tuple(wanted[k])
+    return {k: "missing" if k not in there and k in wanted else "finished" if same(k) else "partial" for k in numbers}
+
+
+def resume_submission(spark: SparkSession, test: DataFrame, model: inf.ModelFactory, path: str,
+                      batch_size: int = 32) -> DataFrame:
+    """Finishes the submission files that a stopped job left under ``path``.
+
+    Finished shards stay untouched. The others are scored whole, written beside
+    the rest and moved into place; what there was of them is kept in a folder
+    ``_partial-...``, which readers pass over. A stop at any time leaves files
+    that the next call can resume from. Returns, for each shard, what was
+    ``found``, whether it was ``written`` now, and its ids and mean predictions as
+    read back.
+    """
+    ship_package(spark)
+    path = path.rstrip("/")
+    shards = materialize(spark, sc.assign_shards(test).withColumn("length", F.length("sequence")), "shards-to-resume")
+    states = shard_states(spark, shards, path)
+    redo = [k for k, state in states.items() if state != "finished"]
+    if redo:
+        mark = uuid.uuid4().hex[:12]
+        predicted = predict_bases(shards.where(F.col("shard").isin(redo)), model, ("shard", "id_min", "length"), batch_size)
+        stored = materialize(spark, predicted, "predictions")
+        write_submission(sc.base_rows(sc.in_id_order(stored), ("shard",)), f"{path}/_resumed-{mark}")
+        for k in redo:
+            if states[k] == "partial":
+                move_path(spark, f"{path}/shard={k}", f"{path}/_partial-{mark}/shard={k}")
+            move_path(spark, f"{path}/_resumed-{mark}/shard={k}", f"{path}/shard={k}")
+    report = spark.createDataFrame([(k, state, k in redo) for k, state in states.items()], "shard int, found string, written boolean")
+    if not any(path_exists(spark, f"{path}/shard={k}") for k in states):
+        rows = spark.createDataFrame([], SUBMISSION_SCHEMA).withColumn("shard", F.lit(0))
+    else:
+        rows = read_submission(spark, path)
+    return report.join(rows.groupBy("shard").agg(
+        F.count("id").alias("ids"), F.min("id").alias("first_id"), F.max("id").alias("last_id"),
+        F.avg("reactivity_DMS_MaP").alias("mean_DMS_MaP"), F.avg("reactivity_2A3_MaP").alias("mean_2A3_MaP")), "shard", "left"
+    ).withColumn("ids", F.coalesce("ids", F.lit(0).cast("bigint")))
+
+
 def complete_scores(spark: SparkSession, test: DataFrame, model_outputs: DataFrame, model: inf.ModelFactory) -> DataFrame:
     """One whole prediction per test sequence and experiment: the kept one, or
     one that ``model`` makes now (``new``). Stored, and readable as scorer output."""

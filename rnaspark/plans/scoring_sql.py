@@ -147,6 +147,9 @@ predicted AS (SELECT b.sequence_id, b.id, b.p,
 PREDICTED_SUBMISSION_SQL = "WITH " + _WEIGHTS.strip() + """
 SELECT id, dms AS "reactivity_DMS_MaP", a2a3 AS "reactivity_2A3_MaP" FROM predicted"""
 
+PREDICTED_SHARDS_SQL = "WITH " + _WEIGHTS.strip() + "," + _SHARDS + """
+SELECT s.shard, p.id, p.dms, p.a2a3 FROM predicted p JOIN shards s USING (sequence_id)"""
+
 COMPLETE_SUBMISSION_SQL = "WITH " + _WEIGHTS.strip() + """,
 whole AS (SELECT m.sequence_id, m.experiment_type, m.prediction,
                  row_number() OVER (PARTITION BY m.sequence_id, m.experiment_type ORDER BY m.scored_at DESC,

@@ -17,10 +17,10 @@ from rnaspark.functions.arrays import sinusoid_features
 from rnaspark.operators import batches as bt
 from rnaspark.operators import splits as sp
 from rnaspark.operators import stats
-from rnaspark.operators.examples import MIN_TRAINING_LENGTH
+from rnaspark.operators.examples import MIN_TRAINING_LENGTH, joined_profiles
 from rnaspark.operators.profiles import kept_profiles
-from rnaspark.plans.preparation import examples, load_profiles, residues, store_examples
-from rnaspark.session import materialize
+from rnaspark.plans.preparation import examples, load_profiles, load_structures, residues, store_examples
+from rnaspark.session import materialize, work_path
 from rnaspark.sources.examples_store import read_examples
 
 
@@ -98,6 +98,16 @@ def pad_batch(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP", s
     return bt.pad_batch(bt.batched_examples(stored, batch_size))
 
 
+def two_channel_batches(spark: SparkSession, data_dir: str, batch_size: int = 16, out_path: str | None = None) -> DataFrame:
+    """Padded batches with both experiments side by side, written to ``out_path``
+    partitioned by split and returned as read back."""
+    joined = joined_profiles(load_profiles(spark, data_dir), load_structures(spark, data_dir))
+    rows = materialize(spark, bt.two_channel_rows(joined, MIN_TRAINING_LENGTH), "two-channel-rows")
+    batches, out = bt.two_channel_batches(rows, batch_size), out_path or work_path(spark, "two-channel-batches")
+    batches.write.partitionBy("split").parquet(out)
+    return spark.read.schema(batches.schema).parquet(out).select(batches.columns)
+
+
 def one_hot_tokens(spark: SparkSession, data_dir: str, pairing_slots: int = 5,
                    literal: bool = False, store: str | None = None) -> DataFrame:
     """Nine floats per token (four base slots, five pairing slots);

@@ -147,3 +147,26 @@ SELECT sequence_id, experiment_type, p::INTEGER AS position, count(*)::BIGINT AS
        avg(v::DOUBLE) AS mean_reactivity, stddev_samp(v::DOUBLE) AS std_reactivity
 FROM vals WHERE v IS NOT NULL AND NOT isnan(v)
 GROUP BY sequence_id, experiment_type, p HAVING count(*) >= 2"""
+
+TWO_CHANNEL_BATCHES_SQL = PREPARED_CTES + """,
+places AS (
+  SELECT j.sequence_id, j.sequence, c.p, substr(j.sequence, c.p, 1) AS base,
+         max(CASE WHEN j.experiment_type = 'DMS_MaP' THEN CASE WHEN c.val < 0 THEN 0 ELSE c.val END END)::FLOAT AS dms,
+         max(CASE WHEN j.experiment_type = '2A3_MaP' THEN CASE WHEN c.val < 0 THEN 0 ELSE c.val END END)::FLOAT AS a2a3
+  FROM joined j JOIN cells c ON c.rid = j.rid WHERE c.p >= 27 GROUP BY ALL
+),
+pairs AS (
+  SELECT sequence_id, sequence, count(*)::INTEGER AS length,
+         CASE WHEN ('0x' || substr(md5('1357:' || sequence_id), 1, 8))::BIGINT % 100 < 80 THEN 'train' ELSE 'val' END AS split,
+         list([(base IN ('A', 'G', 'P'))::INTEGER::FLOAT, (base IN ('C', 'U', 'Y'))::INTEGER::FLOAT] ORDER BY p) AS features,
+         list([dms, a2a3] ORDER BY p) AS target
+  FROM places GROUP BY sequence_id, sequence HAVING count(*) > 15
+),
+numbered AS (SELECT *, (row_number() OVER (PARTITION BY split ORDER BY length, sequence_id, sequence) - 1) // 16 AS batch_id FROM pairs),
+filler AS (SELECT *, list_transform(range(max(length) OVER (PARTITION BY split, batch_id) - length), lambda i: [-5, -5]::FLOAT[]) AS pad
+           FROM numbered),
+padded AS (SELECT split, batch_id::BIGINT AS batch_id, sequence_id, sequence, length, features || pad AS features, target || pad AS target
+           FROM filler)
+SELECT *, list_transform(features, lambda x: coalesce(x[1] >= -1 AND x[2] >= -1 AND NOT isnan(x[1]) AND NOT isnan(x[2]), false)) AS src_mask,
+       list_transform(target, lambda x: coalesce(x[1] >= -1 AND x[2] >= -1 AND NOT isnan(x[1]) AND NOT isnan(x[2]), false)) AS tgt_mask
+FROM padded"""

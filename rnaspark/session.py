@@ -66,6 +66,20 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/rnaspark-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def move_path(spark: SparkSession, source: str, target: str) -> None:
+    """Renames a file or folder within its file system, making the folder it goes to."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = make(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(make(target).getParent())
+    if not files.rename(make(source), make(target)):
+        raise OSError(f"can't move {source} to {target}")
+
+
 _SHIPPED: set[int] = set()
 
 

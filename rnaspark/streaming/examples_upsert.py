@@ -23,16 +23,22 @@ from rnaspark.operators.profiles import kept_profiles, select_best_profile
 MERGE_LOG = "_merged"
 
 
-def merge_batch(spark: SparkSession, table: str, batch_name: str, profiles_batch: DataFrame) -> None:
-    """Merge one batch of raw measurement rows into ``table``; a batch merged
-    again replaces its earlier data."""
-    root, folder = table.rstrip("/"), f"profiles-{uuid.uuid4().hex}"
-    kept_profiles(profiles_batch).write.parquet(f"{root}/{folder}")
+def record_batch(spark: SparkSession, table: str, batch_name: str, rows: DataFrame) -> None:
+    """Write a batch's rows to a new folder of ``table``, then record that folder
+    as the batch's data."""
+    root, folder = table.rstrip("/"), f"batch-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{root}/{folder}")
     record = spark.createDataFrame([(batch_name, folder)], "batch string, folder string").select(
         "batch", "folder", F.current_timestamp().alias("merged_at"))
     record.write.mode("append").parquet(f"{root}/{MERGE_LOG}")
 
 
+def merge_batch(spark: SparkSession, table: str, batch_name: str, profiles_batch: DataFrame) -> None:
+    """Merge one batch of raw measurement rows into ``table``; a batch merged
+    again replaces its earlier data."""
+    record_batch(spark, table, batch_name, kept_profiles(profiles_batch))
+
+
 def merged_folders(spark: SparkSession, table: str) -> dict[str, str]:
     """The folder that holds each merged batch."""
     try:

@@ -46,6 +46,7 @@ PAIRS = {
     "shuffle_examples": (T.shuffle_examples, TS.SHUFFLE_EXAMPLES_SQL),
     "assign_batches": (T.assign_batches, TS.ASSIGN_BATCHES_SQL),
     "load_training_set": (T.load_training_set, TS.LOAD_TRAINING_SET_SQL),
+    "two_channel_batches": (T.two_channel_batches, TS.TWO_CHANNEL_BATCHES_SQL),
     "attention_mask": (T.attention_mask, TS.ATTENTION_MASK_SQL),
     "latest_scores": (S.latest_scores, SS.LATEST_SCORES_SQL),
     "flatten_predictions": (S.flatten_predictions, SS.FLATTEN_PREDICTIONS_SQL),
