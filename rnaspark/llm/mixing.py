@@ -60,21 +60,39 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return value.astype(np.int64)
 
 
+def shard_counts(totals: np.ndarray, shards: int, first: int, last: int, seed: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Shard, slots of each source before it and slots in it, for the shards from
+    ``first`` up to ``last``.
+
+    Each source's total is spread over all shards by one multinomial draw, made
+    of binomial draws down a tree of shards. Every draw is seeded by its place
+    in the tree, so tasks that list other shards agree on it.
+    """
+    todo = [(0, shards, np.zeros_like(totals), totals)]
+    while todo:
+        low, high, before, counts = todo.pop()
+        if high <= first or low >= last:
+            continue
+        if high - low == 1:
+            yield low, before, counts
+            continue
+        middle = (low + high) // 2
+        left = np.random.default_rng([seed, low, high]).binomial(counts, (middle - low) / (high - low))
+        todo += [(middle, high, before + left, counts - left), (low, middle, before, left)]
+
+
 def draw_slots(spark: SparkSession, wanted: np.ndarray, blocks: np.ndarray, shard_blocks: int, rounds: int, seed: int) -> DataFrame:
     """The slots of every shard and the block each takes: ``wanted`` slots of
     each source, which holds ``blocks``. Each task lists those of its own shards."""
     shards = int(np.ceil(max(1.0, wanted.sum()) / shard_blocks))
-    offset = np.random.default_rng(seed).random(len(wanted))
+    # Rounded at random, so that many small sources neither gain nor lose.
+    totals = np.minimum(np.floor(wanted + np.random.default_rng(seed).random(len(wanted))).astype(np.int64), rounds * blocks)
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Differences of rounded running totals, so that the shards add up to what each source is to give.
         for batch in batches:
-            for shard in batch["id"]:
-                begin, end = (np.floor(wanted * at / shards + offset).astype(np.int64) for at in (shard, shard + 1))
-                source = np.repeat(np.arange(len(wanted)), end - begin)
-                turn = np.arange(len(source)) + (end - np.cumsum(end - begin))[source]
-                inside = turn < rounds * blocks[source]
-                source, turn = source[inside], turn[inside]
+            for shard, before, counts in shard_counts(totals, shards, batch["id"].min(), batch["id"].max() + 1, seed) if len(batch) else ():
+                source = np.repeat(np.arange(len(totals)), counts)
+                turn = np.arange(len(source)) + (before + counts - np.cumsum(counts))[source]
                 size = blocks[source]
                 key = (seed * 1_000_003 + source) * 64 + turn // size
                 yield pd.DataFrame({"shard": shard, "source_no": source.astype(np.int32), "slot": turn,
@@ -100,15 +118,20 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), b
     effect). Null texts have no words; sources without words get nothing, and
     an empty table gives two empty ones. Rows that repeat a doc_id are
     documents of their own. The driver holds one row per source and fails
-    beyond ``MOST_SOURCES``. The same table gives the same mix again.
+    beyond ``MOST_SOURCES``. The same rows give the same mix again, however
+    their files are split: documents are laid out by doc_id.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
     name = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))  # null differs from any name
-    marked = materialize(spark, docs.select(
-        "doc_id", F.monotonically_increasing_id().alias("row_id"), name.alias("name"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.struct(*carry or [F.lit(1).alias("none")]).alias("row")), "sizes")
+    counted = materialize(spark, docs.select(
+        "doc_id", name.alias("name"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64("text").alias("text_hash"), F.struct(*carry or [F.lit(1).alias("none")]).alias("row")), "sizes")
+    # Row ids follow one order of all rows, whatever the bounds of the ranges.
+    order = ["name", "doc_id", "text_hash"]
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    marked = materialize(spark, counted.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+                         .withColumn("row_id", F.monotonically_increasing_id()), "ordered-sizes")
     # Where each document starts in the words of its source: by partition, then by row.
     part = F.shiftrightunsigned("row_id", 33)
     sums = marked.groupBy("name", part.alias("part")).agg(F.sum("size").alias("words"))
