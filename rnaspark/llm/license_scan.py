@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 #: Words that stand consecutively where a license is named, and its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Short notices found with small errors, and their labels.
+#: Short notices found with small errors, and their labels. What stands in
+#: braces is a name so short that an error would make it another one.
 NOTICES = {
-    "released under the mit license": "mit",
+    "released under the {mit} license": "mit",
     "permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
     "licensed under the apache license": "apache",
     "licensed under the gnu general public license": "gpl",
@@ -29,7 +30,7 @@ NOTICES = {
     "gnu lesser general public license": "lgpl",
     "redistribution and use in source and binary forms": "bsd",
     "subject to the terms of the mozilla public license": "mpl",
-    "licensed under cc by": "cc-by",
+    "licensed under {cc by}": "cc-by",
     "licensed under a creative commons attribution": "cc-by",
 }
 WORD_BYTES = np.zeros(256, dtype=bool)
@@ -46,9 +47,13 @@ class NoticeSearch:
 
     def __init__(self, notices: dict[str, str], chars_per_error: int = 12):
         self.seeds, self.notices = ahocorasick.Automaton(), []
-        for text, label in notices.items():
+        for notice, label in notices.items():
+            before, name, after = (notice.partition("{")[0], *notice.partition("{")[2].partition("}")[::2])
+            text = before + name + after
             errors = len(text) // chars_per_error
-            pattern = regex.compile(f"(?e)(?:{regex.escape(text)}){{e<={errors}}}")
+            fuzzy = lambda part: f"(?:{regex.escape(part)}){{e<={errors}}}" if part else ""
+            exact = rf"(?<!\w){regex.escape(name)}(?!\w)" if name else ""
+            pattern = regex.compile("(?e)" + fuzzy(before) + exact + fuzzy(after))
             self.notices.append((label, len(text), errors, pattern))
             cuts = [len(text) * i // (errors + 1) for i in range(errors + 2)]
             for a, b in zip(cuts, cuts[1:]):
@@ -72,9 +77,10 @@ class NoticeSearch:
                     spans.append([a, b])
         found = []
         for number, spans in windows.items():
-            label, _, _, pattern = self.notices[number]
+            label, _, errors, pattern = self.notices[number]
             for a, b in spans:
-                found += [(label, m.start(), m.end(), sum(m.fuzzy_counts)) for m in pattern.finditer(plain, a, b)]
+                found += [(label, m.start(), m.end(), sum(m.fuzzy_counts)) for m in pattern.finditer(plain, a, b)
+                          if sum(m.fuzzy_counts) <= errors]
         return sorted(found, key=lambda x: (x[1], x[2], x[0]))
 
     def _seed_length(self, number: int, offset: int) -> int:
@@ -90,7 +96,8 @@ def scan_column(text: Column, phrases: dict[str, str] | None = None, notices: di
     share of a notice's characters that match, else 0).
 
     Words are runs of digits, a-z (A-Z lower-cased) and all characters beyond
-    ASCII. Null texts are empty: no words, no finds, score 0.
+    ASCII. Null texts are empty: no words, no finds, score 0. Each row is read
+    for itself, so repeated rows get equal results and empty tables none.
     """
     phrases, notices = phrases or PHRASES, notices or NOTICES
     exact = [(label, re.compile(rb"(?<![" + _WORD + rb"])" + (rb"[^" + _WORD + rb"]+").join(
@@ -104,11 +111,12 @@ def scan_column(text: Column, phrases: dict[str, str] | None = None, notices: di
             plain = (text or "").encode("utf-8", "surrogatepass").translate(PLAIN)
             inside = WORD_BYTES[np.frombuffer(plain, dtype=np.uint8)]
             starts = inside & ~np.concatenate(([False], inside[:-1])) if len(inside) else inside
-            base = [(label, int(np.count_nonzero(starts[:m.start()])))
+            places = np.flatnonzero(starts)
+            base = [(label, int(np.searchsorted(places, m.start())))
                     for label, pattern, word in exact if word in plain for m in pattern.finditer(plain)]
             near = search.find(plain.decode("utf-8", "surrogatepass"))
             score = 1.0 if base else max((1 - errors / max(1, b - a) for _, a, b, errors in near), default=0.0)
-            rows.append((int(np.count_nonzero(starts)), [{"label": x, "word": w} for x, w in sorted(base, key=lambda x: x[1])],
+            rows.append((len(places), [{"label": x, "word": w} for x, w in sorted(base, key=lambda x: x[1])],
                          [{"label": x, "start": a, "end": b, "errors": e} for x, a, b, e in near], max(0.0, score)))
         return pd.DataFrame(rows, columns=["n_words", "base", "notices", "score"])
 
