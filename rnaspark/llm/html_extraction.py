@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column
@@ -33,6 +34,10 @@ FURNITURE = frozenset("""ad ads advert adverts advertisement advertising banner
 #: Those that mark readers' words, which can be longer than the article.
 DISCUSSION = frozenset("comment comments disqus reply replies respond".split())
 ARTICLE = frozenset("article body content entry main post story text".split())
+#: Furniture even beside a word for the article, as in post-comments or content-sidebar.
+DECISIVE = DISCUSSION | frozenset("breadcrumb breadcrumbs footer menu nav navbar navigation sidebar".split())
+#: A name with one of these tells what the element has, not what it is.
+STATES = frozenset("closed disabled enabled has no open with without".split())
 #: A start tag on the left ends an open element on the right, up to the nearest container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -57,8 +62,12 @@ def _marks(tag: str, attributes: str) -> set[str]:
         return {tag}
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
         return set()
-    words = {w for m in MARK.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return set() if words & ARTICLE else words & FURNITURE
+    marks = set()
+    for name in {n for m in MARK.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split()}:
+        words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+        if not words & STATES:
+            marks |= words & (DECISIVE if words & ARTICLE else FURNITURE)
+    return marks
 
 
 def _drop_furniture(elements: list[Element]) -> None:
@@ -87,6 +96,7 @@ def parse(page: str) -> list[Element]:
     Text goes to ``parts`` of its element, as does a space for each break."""
     root = Element("", None, False)
     elements, open_ = [root], root
+    opened: Counter[str] = Counter()
     at = 0
 
     def text(a: int, b: int) -> None:
@@ -95,11 +105,15 @@ def parse(page: str) -> list[Element]:
 
     def close(tag: str, stops: frozenset[str] = frozenset()) -> None:
         nonlocal open_
+        if not opened[tag]:  # else every tag of a deep page would walk all the way up
+            return
         node = open_
         while node.parent and node.tag != tag and node.tag not in stops:
             node = node.parent
         if node.parent and node.tag == tag:
-            open_ = node.parent
+            while open_ is not node.parent:
+                opened[open_.tag] -= 1
+                open_ = open_.parent
 
     while m := TAG.search(page, at):
         text(at, m.start())
@@ -122,6 +136,7 @@ def parse(page: str) -> list[Element]:
             at = end.end() if end else len(page)
         elif tag not in VOID:
             open_ = node
+            opened[tag] += 1
     text(at, len(page))
     _drop_furniture(elements)
     return elements
@@ -188,7 +203,8 @@ def main_text(page: str | None) -> str:
 
 
 def main_text_column(page: Column) -> Column:
-    """Main text of a column of HTML pages; null pages give an empty text."""
+    """Main text of a column of HTML pages; null pages give an empty text. Each row is
+    read for itself, so repeated rows get equal texts and empty tables none."""
     @F.pandas_udf("string")
     def extract(pages: pd.Series) -> pd.Series:
         return pd.Series([main_text(p) for p in pages], dtype=object)

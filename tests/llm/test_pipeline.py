@@ -16,7 +16,7 @@ def through_stages(spark, docs, data_dir):
 
 
 def test_stages_on_odd_rows(spark, odd_docs, no_docs, odd_dir):
-    renamed = odd_docs.withColumnRenamed("row", "place")
+    renamed = odd_docs.withColumnsRenamed({"row": "place", "digest": "found_language"})
     result = {name: (before, after) for name, before, after in through_stages(spark, renamed, "")}
     assert all(after.columns == before.columns for name, (before, after) in result.items() if name != "packing")
     texts = lambda name: sorted((r.doc_id or 0, len(r.text)) for r in result[name][1].collect())
