@@ -15,13 +15,21 @@ from rnaspark.session import materialize
 from rnaspark.sources.tables import read_table
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, lengthened until no column of the documents has it."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents whose language can't be told, as they hold no letters,
     and fills in the language where it is missing."""
     names, vectors = language_id.learn_languages(docs)
     found = language_id.language_column(F.col("text"), names, vectors)["lang"]
-    lang = F.coalesce("lang", "found_language").alias("lang")
-    marked = docs.select("*", found.alias("found_language")).where(F.col("found_language") != language_id.UNDETERMINED)
+    name = free_name(docs, "found_language")
+    lang = F.coalesce("lang", name).alias("lang")
+    marked = docs.select("*", found.alias(name)).where(F.col(name) != language_id.UNDETERMINED)
     return marked.select(*[lang if c == "lang" else c for c in docs.columns])
 
 
@@ -32,9 +40,7 @@ def with_place(docs: DataFrame) -> tuple[DataFrame, str]:
     text is copied while duplicates are sought. It holds for documents read
     from a table, as stages get them, and tells repeated rows apart.
     """
-    name = "place"
-    while name in docs.columns:
-        name += "_"
+    name = free_name(docs, "place")
     return docs.withColumn(name, F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")), name
 
 
