@@ -4,9 +4,11 @@ sequencing library at a time) into one kept table of examples.
 A merge reduces its batch to one profile per (sequence_id, experiment_type) and
 writes them to a new folder of the table; only then is that folder recorded in
 ``<table>/_merged`` as the batch's data. A stop before that point leaves the
-earlier record, and the data it names, as they were. Reading the table takes
-the best profile of each key over all batches and then attaches structures, in
-the order of a full rebuild.
+earlier record, and the data it names, as they were. Batches are merged level
+by level (see ``compaction``), each merge keeping the best profile of a key, so
+reading costs about the same after many merges as after a few. Reading takes
+the best profile of each key over what is left and then attaches structures,
+in the order of a full rebuild.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from rnaspark.operators.examples import EXAMPLE_COLUMNS, attach_structure, build_examples
 from rnaspark.operators.profiles import kept_profiles, select_best_profile
+from rnaspark.streaming.compaction import FAN_IN, compact, live_pieces
 
 MERGE_LOG = "_merged"
 
@@ -33,10 +36,15 @@ def record_batch(spark: SparkSession, table: str, batch_name: str, rows: DataFra
     record.write.mode("append").parquet(f"{root}/{MERGE_LOG}")
 
 
-def merge_batch(spark: SparkSession, table: str, batch_name: str, profiles_batch: DataFrame) -> None:
+def _best_profiles(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
+    return select_best_profile(spark.read.parquet(*[f"{table.rstrip('/')}/{folder}" for folder in folders]))
+
+
+def merge_batch(spark: SparkSession, table: str, batch_name: str, profiles_batch: DataFrame, fan_in: int = FAN_IN) -> None:
     """Merge one batch of raw measurement rows into ``table``; a batch merged
     again replaces its earlier data."""
     record_batch(spark, table, batch_name, kept_profiles(profiles_batch))
+    compact(spark, table, merged_folders(spark, table).values(), lambda folders: _best_profiles(spark, table, folders), fan_in)
 
 
 def merged_folders(spark: SparkSession, table: str) -> dict[str, str]:
@@ -55,10 +63,9 @@ def merged_batches(spark: SparkSession, table: str) -> set[str]:
 
 def read_merged(spark: SparkSession, table: str, structures: DataFrame) -> DataFrame:
     """One example per key from every completed batch."""
-    folders = sorted(merged_folders(spark, table).values())
+    folders = sorted(live_pieces(spark, table, merged_folders(spark, table).values()))
     if not folders:
         return spark.createDataFrame([], "sequence_id string, experiment_type string, "
                                          "tokens array<struct<nucleotide:int,pairing:int>>, "
                                          "reactivity array<float>, length int, split string")
-    profiles = spark.read.parquet(*[f"{table.rstrip('/')}/{folder}" for folder in folders])
-    return build_examples(attach_structure(select_best_profile(profiles), structures)).select(*EXAMPLE_COLUMNS)
+    return build_examples(attach_structure(_best_profiles(spark, table, folders), structures)).select(*EXAMPLE_COLUMNS)

@@ -133,3 +133,45 @@ def test_merged_profiles_are_chosen_before_structures(spark, order, tmp_path):
     # A stop in a repeated merge leaves written data without a record: nothing is lost.
     eu.kept_profiles(batches[0]).write.parquet(f"{table}/profiles-unrecorded")
     assert eu.merged_batches(spark, table) == {"0", "1"} and eu.read_merged(spark, table, structures).count() == 0
+
+
+def test_many_versions_stay_few_folders(spark, tmp_path):
+    from rnaspark.session import list_names
+    from rnaspark.streaming.compaction import live_pieces
+    from rnaspark.streaming.keyed_table import compact_versions, read_latest
+
+    table, schema, expected = str(tmp_path / "t"), "k bigint, v string", {}
+    for version in range(30):
+        rows = [(k, f"{version}") for k in (version % 7, version % 3, 100 + version)]
+        write_version(spark.createDataFrame(rows, schema).coalesce(1), table, version)
+        expected |= dict(rows)
+        compact_versions(spark, table, ["k"], schema, before=version, fan_in=3)
+        if version % 9 == 5:
+            assert dict(map(tuple, read_latest(spark, table, ["k"], schema).collect())) == expected
+    assert dict(map(tuple, read_latest(spark, table, ["k"], schema).collect())) == expected
+    versions = [n for n in list_names(spark, table) if n.startswith("version=")]
+    live = live_pieces(spark, table, versions)
+    assert len(versions) == 30 and len(live) <= 6 and set().union(*live.values()) == set(versions)
+
+
+def test_merged_batches_are_replaced_after_compaction(spark, tmp_path):
+    """A batch delivered again wins over the merge that holds its earlier data."""
+    shape = "sequence_id string, sequence string, experiment_type string, SN_filter int, " + ", ".join(
+        f"reactivity_{i:04d} float" for i in range(1, 31))
+    batch = lambda name, value: spark.createDataFrame([(name, "A" * 30, "DMS_MaP", 1, *[value] * 30)], shape)
+    structures = spark.createDataFrame([("A" * 30, "." * 30, "fold_a")], "sequence string, hotknots string, source string")
+    for name in "abcd":
+        eu.merge_batch(spark, str(tmp_path), name, batch(name, 0.5), fan_in=2)
+    assert any("rows-" in str(p) for p in (tmp_path / "_compacted").iterdir())
+    eu.merge_batch(spark, str(tmp_path), "b", batch("b", 0.25), fan_in=2)
+    got = {r.sequence_id: r.reactivity[0] for r in eu.read_merged(spark, str(tmp_path), structures).collect()}
+    assert got == {"a": 0.5, "b": 0.25, "c": 0.5, "d": 0.5}
+
+
+def test_a_batch_reads_the_log_of_its_own_runs(spark, tmp_path):
+    log, t = str(tmp_path / "log"), dt.datetime(2023, 10, 1)
+    rows = lambda *runs: spark.createDataFrame([(run, 0, 0, "val_loss", 0.5, 2, t, t) for run in runs], LOG_SCHEMA)
+    tls.keep_log(spark, rows(1, 2, 5000), log, 0)
+    seen = tls.keep_log(spark, rows(1), log, 1)
+    assert sorted(r.run_id for r in seen.collect()) == [1, 1]
+    assert all("run_group=0" in f for f in seen.inputFiles()) and tls.keep_log(spark, rows(1).where("false"), log, 2) is None
