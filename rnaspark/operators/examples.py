@@ -40,6 +40,11 @@ MIN_TRAINING_LENGTH = 15
 EXAMPLE_COLUMNS = ("sequence_id", "experiment_type", "tokens", "reactivity", "length", "split")
 
 
+def chosen_structures(structures: DataFrame) -> DataFrame:
+    """One structure per sequence."""
+    return choose_structure(structures, with_candidates=False).select("sequence", "hotknots")
+
+
 def attach_structure(profiles: DataFrame, structures: DataFrame) -> DataFrame:
     """Inner equi-join of kept profiles to one chosen structure per sequence.
 
@@ -47,8 +52,7 @@ def attach_structure(profiles: DataFrame, structures: DataFrame) -> DataFrame:
     structure side grows with the data, so the join strategy is left to the
     planner and adaptive execution (broadcast only when it is measured small).
     """
-    chosen = choose_structure(structures, with_candidates=False).select("sequence", "hotknots")
-    return profiles.join(chosen, "sequence", "inner")
+    return profiles.join(chosen_structures(structures), "sequence", "inner")
 
 
 def joined_profiles(raw_profiles: DataFrame, structures: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -64,6 +64,25 @@ def prepare_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_examples(spark, path).select(*ex.EXAMPLE_COLUMNS)
 
 
+def bucket_inputs(spark: SparkSession, data_dir: str, name: str, buckets: int = 200, out_path: str | None = None) -> None:
+    """Stores kept profiles and chosen structures as the catalog tables
+    ``<name>_profiles`` and ``<name>_structures``, bucketed by sequence, so that
+    ``examples_from_buckets`` can prepare examples again and again without moving them."""
+    out = out_path or work_path(spark, "bucketed-inputs")
+    for table, rows in (("profiles", prof.kept_profiles(load_profiles(spark, data_dir))),
+                        ("structures", ex.chosen_structures(load_structures(spark, data_dir)))):
+        # One task per bucket: else each task writes a file for every bucket.
+        (rows.repartition(buckets, "sequence").write.bucketBy(buckets, "sequence").sortBy("sequence")
+         .option("path", f"{out}/{table}").saveAsTable(f"{name}_{table}"))
+
+
+def examples_from_buckets(spark: SparkSession, name: str, leader: int = ex.LEADER, seed: int = ex.SPLIT_SEED) -> DataFrame:
+    """Examples from the tables of ``bucket_inputs``, with any leader length and
+    split seed. Both sides lie in the same buckets, so the join moves no rows."""
+    joined = spark.table(f"{name}_profiles").join(spark.table(f"{name}_structures").hint("merge"), "sequence")
+    return ex.build_examples(joined, leader, seed)
+
+
 def prepare_from_csv(spark: SparkSession, profiles_path: str, structure_paths: Mapping[str, str],
                      out_path: str | None = None) -> DataFrame:
     """Examples straight from CSV exports: one path (file or folder) of

@@ -21,7 +21,7 @@ from rnaspark.operators.examples import MIN_TRAINING_LENGTH, joined_profiles
 from rnaspark.operators.profiles import kept_profiles
 from rnaspark.plans.preparation import examples, load_profiles, load_structures, residues, store_examples
 from rnaspark.session import materialize, work_path
-from rnaspark.sources.examples_store import read_examples
+from rnaspark.sources.examples_store import read_examples, read_rows_at, write_ordered_examples
 
 
 def stored_training_examples(spark: SparkSession, data_dir: str, experiment: str = "2A3_MaP",
@@ -58,15 +58,22 @@ def shuffle_examples(spark: SparkSession, data_dir: str, experiment: str = "2A3_
     return sp.shuffle_examples(ex, seed, epochs)
 
 
-def rows_at(spark: SparkSession, data_dir: str, indices: Sequence[int] = (0, 1, 2, 100), store: str | None = None) -> DataFrame:
+def order_examples(spark: SparkSession, data_dir: str, out_path: str | None = None, store: str | None = None) -> str:
+    """Writes the examples in length order with an index by row number, for
+    ``rows_at``. Returns the path."""
+    out = out_path or work_path(spark, "ordered-examples")
+    write_ordered_examples(read_examples(spark, store or store_examples(spark, data_dir)), out)
+    return out
+
+
+def rows_at(spark: SparkSession, data_dir: str, indices: Sequence[int] = (0, 1, 2, 100), store: str | None = None,
+            ordered: str | None = None) -> DataFrame:
     """Examples of both experiments at the requested 0-based ranks by
-    (length, sequence_id, experiment_type); missing ranks give nothing."""
-    stored = read_examples(spark, store or store_examples(spark, data_dir))
-    keys = stored.select("length", "sequence_id", "experiment_type")
-    found = bt.rank_by_length(keys, extra_order=("experiment_type",), only=indices)
-    same = [F.col(f"e.{key}").eqNullSafe(F.col(f"k.{key}")) for key in ("sequence_id", "experiment_type")]
-    return stored.alias("e").join(found.alias("k"), same).select(
-        "k.idx", "e.sequence_id", "e.experiment_type", "e.length", "e.tokens")
+    (length, sequence_id, experiment_type); missing ranks give nothing.
+    ``ordered`` names the examples that ``order_examples`` wrote; of those only the
+    files that hold the ranks are opened."""
+    found = read_rows_at(spark, ordered or order_examples(spark, data_dir, store=store), indices)
+    return found.select("idx", "sequence_id", "experiment_type", "length", "tokens")
 
 
 def preview_examples(spark: SparkSession, data_dir: str, n: int = 20, store: str | None = None) -> DataFrame:

@@ -227,3 +227,30 @@ def test_jobs_read_stored_examples_alone(spark, small_dir, tmp_path):
         stored = job(spark, "/no/tables/here", store=store)
         assert sorted(map(str, stored.collect())) == sorted(map(str, job(spark, small_dir).collect()))
     assert files == sorted(p for p in tmp_path.rglob("*"))
+
+
+def test_row_lookup_opens_only_the_files_it_needs(spark, small_dir, tmp_path):
+    from rnaspark.sources.examples_store import read_rows_at
+
+    examples = preparation.examples(spark, small_dir)
+    ordered = training_data.order_examples(spark, small_dir, str(tmp_path / "ordered rows"))
+    expected = [tuple(r) for r in examples.orderBy("length", "sequence_id", "experiment_type").select("sequence_id", "length").collect()]
+    found = training_data.rows_at(spark, "/no/tables/here", [3, 40, 3, 10_000], ordered=ordered)
+    assert {r.idx: (r.sequence_id, r.length) for r in found.collect()} == {i: expected[i] for i in (3, 40)}
+    every = training_data.rows_at(spark, "", range(len(expected)), ordered=ordered)
+    assert {r.idx: (r.sequence_id, r.length) for r in every.collect()} == dict(enumerate(expected))
+    files = read_rows_at(spark, ordered, [3]).inputFiles()
+    assert len(files) == 1 < len(every.inputFiles()) and read_rows_at(spark, ordered, [10_000]).count() == 0
+
+
+def test_bucketed_inputs_join_without_an_exchange(spark, small_dir, tmp_path):
+    name = f"bucketed_{tmp_path.name.replace('-', '_')}_{os.getpid()}"
+    preparation.bucket_inputs(spark, small_dir, name, buckets=4, out_path=str(tmp_path / "tables"))
+    try:
+        again = preparation.examples_from_buckets(spark, name)
+        assert "Exchange" not in _plan(again) and "SortMergeJoin" in _plan(again)
+        first = preparation.examples(spark, small_dir).select(again.columns)
+        assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
+    finally:
+        for table in ("profiles", "structures"):
+            spark.sql(f"DROP TABLE {name}_{table}")
