@@ -41,26 +41,27 @@ def encoder(tokenizer_json: str):
 
     ``tiktoken`` gives the same ids several times faster where ids follow the
     merge order; other files, and texts with a gap of white space too long for
-    its pattern, go through ``tokenizers``. Special tokens in a text are text.
+    its pattern, go through ``tokenizers``. Added tokens that stand in a text get
+    their own ids, as they do with the tokenizer as loaded.
     """
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_str(tokenizer_json)
-    whole.encode_special_tokens = True
     slow = lambda text: whole.encode(text, add_special_tokens=False).ids
     made = json.loads(tokenizer_json)
     vocab, merges = made["model"].get("vocab"), made["model"].get("merges") or []
     joined = ["".join(m if isinstance(m, list) else m.split(" ")) for m in merges]
     if (made.get("pre_tokenizer") or {}).get("type") != "ByteLevel" or made["pre_tokenizer"].get("add_prefix_space") \
-            or made.get("normalizer") or any(vocab.get(m) != 256 + i for i, m in enumerate(joined)):
+            or made.get("normalizer") or any(vocab.get(m) != 256 + i for i, m in enumerate(joined)) \
+            or any(t.get(flag) for t in made.get("added_tokens") or [] for flag in ("lstrip", "rstrip", "single_word")):
         return slow
     import tiktoken
 
     byte = _bytes_of_symbols()
-    added = {t["content"] for t in made.get("added_tokens") or []}
+    added = {t["content"]: t["id"] for t in made.get("added_tokens") or []}
     ranks = {bytes(byte[c] for c in token): i for token, i in vocab.items() if token not in added}
-    fast = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return lambda text: slow(text) if len(text) > 100_000 and LONG_GAP.search(text) else fast(text)
+    fast = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=added)
+    return lambda text: slow(text) if len(text) > 100_000 and LONG_GAP.search(text) else fast.encode(text, allowed_special="all")
 
 
 class SquaresPacker:
