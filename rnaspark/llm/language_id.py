@@ -20,6 +20,7 @@ from rnaspark.llm.workers import prepare_workers
 UNDETERMINED = "und"
 SLICE_CHARS = 250_000
 SLICE_TEXTS = 256
+PART_GRAMS = 8_192
 
 
 class LetterProfiles:
@@ -59,8 +60,9 @@ class LetterProfiles:
         if batch:
             yield batch
 
-    def counts(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Yields text numbers, their n-gram counts and the n-grams' vectors."""
+    def counts(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Yields text numbers, their totals of n-grams, and counts and vectors of
+        some of the n-grams: texts with many different ones come in parts."""
         for batch in self._slices(texts):
             parts = [np.concatenate(([0], self._symbols(t), [0])) for _, t in batch]
             owner = np.repeat(np.arange(len(batch)), [len(p) for p in parts])
@@ -86,13 +88,18 @@ class LetterProfiles:
                 place = seen[grams]
             else:
                 distinct, place = np.unique(grams, return_inverse=True)
-            table = np.bincount(owner * len(distinct) + place, minlength=len(batch) * len(distinct))
-            letters, bound = np.array(self.vectors), np.ones((len(distinct), self.dims), dtype=np.int8)
-            for k in range(self.n):
-                letter = distinct // size ** (self.n - 1 - k) % size
-                bound *= np.roll(letters, self.n - 1 - k, axis=1)[letter]
-            yield (np.array([i for i, _ in batch]), table.reshape(len(batch), -1).astype(np.float32),
-                   bound.astype(np.float32))
+            totals = np.bincount(owner, minlength=len(batch)).astype(np.float32)
+            letters = np.array(self.vectors)
+            for at in range(0, len(distinct), PART_GRAMS):
+                part = distinct[at:at + PART_GRAMS]
+                inside = (place >= at) & (place < at + len(part)) if len(distinct) > PART_GRAMS else slice(None)
+                table = np.bincount(owner[inside] * len(part) + place[inside] - at, minlength=len(batch) * len(part))
+                bound = np.ones((len(part), self.dims), dtype=np.int8)
+                for k in range(self.n):
+                    letter = part // size ** (self.n - 1 - k) % size
+                    bound *= np.roll(letters[letter], self.n - 1 - k, axis=1)
+                yield (np.array([i for i, _ in batch]), totals, table.reshape(len(batch), -1).astype(np.float32),
+                       bound.astype(np.float32))
 
 
 def learn_languages(docs: DataFrame, profiles: LetterProfiles | None = None) -> tuple[list[str], np.ndarray]:
@@ -109,8 +116,8 @@ def learn_languages(docs: DataFrame, profiles: LetterProfiles | None = None) ->
         maker, sums = LetterProfiles(dims, n, seed), {}
         for batch in batches:
             langs = batch["lang"].to_numpy()
-            for owners, table, bound in maker.counts(batch["text"]):
-                table /= np.maximum(1, table.sum(axis=1, keepdims=True))
+            for owners, totals, table, bound in maker.counts(batch["text"]):
+                table /= np.maximum(1, totals)[:, None]
                 of = langs[owners]
                 for lang in set(of):
                     sums[lang] = sums.get(lang, 0) + table[of == lang].sum(axis=0) @ bound
@@ -141,7 +148,7 @@ def language_column(text: Column, names: list[str], vectors: np.ndarray,
         maker = LetterProfiles(dims, n, seed)
         for texts in batches:
             sums = np.zeros((len(texts), dims), dtype=np.float32)
-            for owners, table, bound in maker.counts(texts):
+            for owners, _, table, bound in maker.counts(texts):
                 np.add.at(sums, owners, table @ bound)
             lettered = np.array([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
             if not len(names) or not len(texts):
