@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rnaspark.operators import base_pairs as bp
 from rnaspark.operators import examples as ex
 from rnaspark.operators import profiles as prof
 from rnaspark.operators import structures as st
@@ -131,6 +132,11 @@ def parse_residues(spark: SparkSession, data_dir: str) -> DataFrame:
     return residues(spark, data_dir)
 
 
+def base_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every predicted base pair of the kept profiles with both reactivities."""
+    return bp.base_pairs(ex.joined_profiles(load_profiles(spark, data_dir), load_structures(spark, data_dir)))
+
+
 def prepare_examples_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Examples exactly as the original preparation wrote them."""
     return ex.prepare_examples_literal(load_profiles(spark, data_dir), load_structures(spark, data_dir))
