@@ -114,16 +114,35 @@ def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, prior: float, hidd
     return model
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 5) -> float:
+    """Share of good documents among the unlabelled ones, from these and positives alone.
+
+    Above a score that no bad document reaches, the shares of unlabelled and of
+    positive documents have the prior as their ratio. A first model gives the
+    scores; the cut with the smallest ratio and its margin of chance is taken,
+    on rows that the model did not see.
+    """
+    rng = np.random.default_rng(seed)
+    halves = [np.array_split(rows[rng.permutation(len(rows))], 2) for rows in (positive, unlabelled)]
+    if min(len(part) for half in halves for part in half) < 2:
+        return 0.5
+    first = fit_quality(halves[0][0], halves[1][0], 0.5, steps=1000, seed=seed)
+    good, mixed = (np.sort(first.score(half[1])) for half in halves)
+    share = np.arange(len(good), 0, -1) / len(good)  # of positives at or above each cut
+    above = 1 - np.searchsorted(mixed, good, side="left") / len(mixed)
+    margin = sum(np.sqrt(np.log(40) / 2 / len(scores)) for scores in (good, mixed))
+    best = np.argmin((above + margin) / share)
+    return float(np.clip(above[best] / share[best], 0.01, 0.99))
+
+
 def learn_quality(rows: DataFrame, most_rows: int = 20_000, seed: int = 5) -> QualityModel | None:
-    """Learns from ``features`` and ``quality`` (1 good, 0 bad, null unlabelled).
+    """Learns from ``features`` and ``quality``: trusted positives are rows of
+    quality 1, and every row counts as unlabelled; other labels are not read.
 
-    Trusted positives are rows of quality 1; every row counts as unlabelled.
-    The prior is the share of 1 among labelled rows. At most ``most_rows``
-    positives and as many unlabelled rows, drawn at random, reach the driver.
-    Returns None where there is no positive to learn from.
+    At most ``most_rows`` positives and as many unlabelled rows, drawn at
+    random, reach the driver. Returns None where there is no positive.
     """
-    totals = rows.agg(F.count("*"), F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)).first()
-    n, good, bad = totals
+    n, good = rows.agg(F.count("*"), F.count_if(F.col("quality") == 1)).first()
     if not good:
         return None
 
@@ -134,7 +153,7 @@ def learn_quality(rows: DataFrame, most_rows: int = 20_000, seed: int = 5) -> Qu
     positive, unlabelled = sample(rows.where("quality = 1"), good), sample(rows, n)
     if not len(positive) or not len(unlabelled):
         return None
-    return fit_quality(positive, unlabelled, min(0.99, good / (good + bad)), seed=seed)
+    return fit_quality(positive, unlabelled, estimate_prior(positive, unlabelled, seed), seed=seed)
 
 
 def quality_column(features: Column, model: QualityModel | None) -> Column:
