@@ -120,7 +120,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 5)
     Above a score that no bad document reaches, the shares of unlabelled and of
     positive documents have the prior as their ratio. A first model gives the
     scores; the cut with the smallest ratio and its margin of chance is taken,
-    on rows that the model did not see.
+    on rows that the model did not see. Too high a share hides bad documents and
+    one slightly too low does little harm, so two standard errors are taken off.
     """
     rng = np.random.default_rng(seed)
     halves = [np.array_split(rows[rng.permutation(len(rows))], 2) for rows in (positive, unlabelled)]
@@ -132,7 +133,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 5)
     above = 1 - np.searchsorted(mixed, good, side="left") / len(mixed)
     margin = sum(np.sqrt(np.log(40) / 2 / len(scores)) for scores in (good, mixed))
     best = np.argmin((above + margin) / share)
-    return float(np.clip(above[best] / share[best], 0.01, 0.99))
+    error = np.sqrt(above[best] * (1 - above[best]) / len(mixed))
+    return float(np.clip((above[best] - 2 * error) / share[best], 0.01, 0.99))
 
 
 def learn_quality(rows: DataFrame, most_rows: int = 20_000, seed: int = 5) -> QualityModel | None:
