@@ -60,9 +60,9 @@ class LetterProfiles:
         if batch:
             yield batch
 
-    def counts(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Yields text numbers, their totals of n-grams, and counts and vectors of
-        some of the n-grams: texts with many different ones come in parts."""
+    def counts(self, texts: Iterable[str | None], shares: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Yields text numbers, their n-gram counts (or ``shares`` of all their
+        n-grams) and the n-grams' vectors; texts with many different ones come in parts."""
         for batch in self._slices(texts):
             parts = [np.concatenate(([0], self._symbols(t), [0])) for _, t in batch]
             owner = np.repeat(np.arange(len(batch)), [len(p) for p in parts])
@@ -88,7 +88,7 @@ class LetterProfiles:
                 place = seen[grams]
             else:
                 distinct, place = np.unique(grams, return_inverse=True)
-            totals = np.bincount(owner, minlength=len(batch)).astype(np.float32)
+            totals = np.maximum(1, np.bincount(owner, minlength=len(batch)))[:, None] if shares else 1
             letters = np.array(self.vectors)
             for at in range(0, len(distinct), PART_GRAMS):
                 part = distinct[at:at + PART_GRAMS]
@@ -98,7 +98,7 @@ class LetterProfiles:
                 for k in range(self.n):
                     letter = part // size ** (self.n - 1 - k) % size
                     bound *= np.roll(letters[letter], self.n - 1 - k, axis=1)
-                yield (np.array([i for i, _ in batch]), totals, table.reshape(len(batch), -1).astype(np.float32),
+                yield (np.array([i for i, _ in batch]), (table.reshape(len(batch), -1) / totals).astype(np.float32),
                        bound.astype(np.float32))
 
 
@@ -116,8 +116,7 @@ def learn_languages(docs: DataFrame, profiles: LetterProfiles | None = None) ->
         maker, sums = LetterProfiles(dims, n, seed), {}
         for batch in batches:
             langs = batch["lang"].to_numpy()
-            for owners, totals, table, bound in maker.counts(batch["text"]):
-                table /= np.maximum(1, totals)[:, None]
+            for owners, table, bound in maker.counts(batch["text"], shares=True):
                 of = langs[owners]
                 for lang in set(of):
                     sums[lang] = sums.get(lang, 0) + table[of == lang].sum(axis=0) @ bound
@@ -148,7 +147,7 @@ def language_column(text: Column, names: list[str], vectors: np.ndarray,
         maker = LetterProfiles(dims, n, seed)
         for texts in batches:
             sums = np.zeros((len(texts), dims), dtype=np.float32)
-            for owners, _, table, bound in maker.counts(texts):
+            for owners, table, bound in maker.counts(texts):
                 np.add.at(sums, owners, table @ bound)
             lettered = np.array([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
             if not len(names) or not len(texts):
