@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rnaspark.operators import batches as bt
 from rnaspark.operators import epoch_training as et
 from rnaspark.operators import models as md
+from rnaspark.operators import tuning
 from rnaspark.operators.examples import MIN_TRAINING_LENGTH
 from rnaspark.operators.profiles import EXPERIMENTS
 from rnaspark.plans.preparation import examples, residues, store_examples
@@ -99,3 +100,12 @@ def train_on_stored_examples(spark: SparkSession, store: str, model_path: str) -
 def train_with_early_stopping(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Stores the examples of a data folder, then trains on the store: losses per epoch."""
     return train_on_stored_examples(spark, store_examples(spark, data_dir), model_path or work_path(spark, "epoch-training"))
+
+
+def tune_reactivity_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                          store: str | None = None) -> DataFrame:
+    """Compares settings of the reactivity model on five folds of the training
+    sequences and saves a model with the best ones for each experiment. One row
+    per experiment, setting and fold."""
+    rows = materialize(spark, tuning.merged_residues(examples(spark, data_dir, store)), "merged-residues")
+    return tuning.tune(rows, model_path or work_path(spark, "tuned-model"))
