@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from rnaspark.llm.components import connected_components, join_labels
 from rnaspark.llm.workers import prepare_workers
+from rnaspark.operators.joins import salted_join
 from rnaspark.session import materialize
 
 
@@ -164,7 +165,7 @@ def _block_pairs(leaves: DataFrame, large: DataFrame, points: DataFrame, block_r
     Vectors of one centre, and those that share an earlier large leaf, have
     blocks of their own, as the links among them are counted elsewhere.
     """
-    inside = leaves.join(F.broadcast(large), "leaf").select("node", "leaf")
+    inside = salted_join(leaves, large, ["leaf"]).select("node", "leaf")
     before = inside.groupBy("node").agg(F.min("leaf").alias("before"))
     kind = ["leaf", "core", "before"]
     inside = inside.join(before, "node").join(points.select("node", "core"), "node").select(
@@ -176,7 +177,7 @@ def _block_pairs(leaves: DataFrame, large: DataFrame, points: DataFrame, block_r
     pairs = pairs.withColumn("task", F.xxhash64("leaf", "a", "b"))
     sides = pairs.select("leaf", "a.*", "task", F.lit(0).alias("side")).union(
         pairs.where("a <> b").select("leaf", "b.*", "task", F.lit(1).alias("side")))
-    return (inside.join(F.broadcast(counts), kind).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    return (salted_join(inside, counts, kind).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
             .join(sides, [*kind, "block"]).select("node", "leaf", "task", "side"))
 
 
@@ -301,7 +302,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int = 8, leaf_r
     leaves = _assign(points, trees, 10, overlap, leaf_rows, most_sample, seed, cosine, centres)
     leaves = materialize(spark, leaves.select("node", F.xxhash64("leaf").alias("leaf")), "assigned")
     large = materialize(spark, leaves.groupBy("leaf").agg(F.count("*").alias("rows")).where(F.col("rows") > 4 * leaf_rows), "crowded")
-    tasks = leaves.join(F.broadcast(large), "leaf", "left_anti").select("node", "leaf", F.col("leaf").alias("task"), F.lit(0).alias("side"))
+    tasks = salted_join(leaves, large, ["leaf"], how="left_anti").select("node", "leaf", F.col("leaf").alias("task"), F.lit(0).alias("side"))
     if not large.isEmpty():
         tasks = tasks.union(_block_pairs(leaves, large, points, 4 * leaf_rows))
     of_node = leaves.groupBy("node").agg(F.array_sort(F.collect_set("leaf")).alias("leaves"))
