@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -111,11 +113,32 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
+# Tables that this process has written with ``materialize`` and not deleted yet.
+_WRITTEN: list[str] = []
+
+
 def materialize(spark: SparkSession, df, name: str):
     """Write ``df`` as a Parquet table under the shared work folder and read
     it back: later passes (iterative fits, repeated scans) read the compact
     table instead of recomputing the plan, and lost executors recompute
     nothing upstream of it."""
     path = work_path(spark, name)
+    _WRITTEN.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes at its end the tables that ``materialize`` has written since its
+    start, in any thread of this process, also after a failure. Results may read
+    them, so write what is to be kept inside the block. Stored examples, models,
+    submissions and other outputs of jobs stay."""
+    before = len(_WRITTEN)
+    try:
+        yield
+    finally:
+        make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for path in _WRITTEN[before:]:
+            make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(make(path), True)
+        del _WRITTEN[before:]

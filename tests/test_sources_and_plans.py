@@ -9,8 +9,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from rnaspark import cli
 from rnaspark.operators import profiles as prof
+from rnaspark.operators.inference import PositionwiseLinear
 from rnaspark.plans import preparation, scoring_jobs, training_data, training_runs
+from rnaspark.session import list_names, materialize, path_exists, temporary_tables
 from rnaspark.sources.profiles import read_profiles, read_profiles_csv
 
 
@@ -102,12 +105,36 @@ def test_padding_mask_marks_real_positions(spark):
 
 
 def test_command_line_runs_a_job(spark, small_dir):
-    from rnaspark import cli
-
     out = os.path.join(tempfile.mkdtemp(prefix="rnaspark-cli-"), "counts")
     cli.main(["count_examples", small_dir, out])
     assert spark.read.parquet(out).count() == training_data.count_examples(spark, small_dir).count()
     assert "prepare_examples" in cli._jobs() and "store_examples" not in cli._jobs()
+    # These need more than a data folder.
+    assert not {"bucket_inputs", "prepare_from_csv", "score_with_saved_models"} & cli._jobs().keys()
+
+
+def test_intermediate_tables_go_once_the_result_is_written(spark, small_dir, tmp_path):
+    kept = materialize(spark, spark.range(3), "kept")
+    with pytest.raises(ZeroDivisionError), temporary_tables(spark):
+        failed = materialize(spark, spark.range(3), "failed")
+        1 / 0
+    before = set(list_names(spark, os.path.dirname(kept.inputFiles()[0]) + "/.."))
+    cli.main(["assign_batches", small_dir, str(tmp_path / "batches")])
+    assert set(list_names(spark, os.path.dirname(kept.inputFiles()[0]) + "/..")) == before
+    assert spark.read.parquet(str(tmp_path / "batches")).count() > 0 and kept.count() == 3
+    assert not path_exists(spark, failed.inputFiles()[0])
+
+
+def test_one_model_per_experiment_scores_every_base(spark, small_dir):
+    """Purines and pyrimidines get the weights of the model of each experiment."""
+    out = {r.id: (r.reactivity_DMS_MaP, r.reactivity_2A3_MaP) for r in scoring_jobs.score_per_experiment(
+        spark, small_dir, lambda: PositionwiseLinear(((0.5,), (0.25,)), (1.0,)),
+        lambda: PositionwiseLinear(((2.0,), (4.0,)), (0.0,)), batch_size=3).collect()}
+    want = {}
+    for r in scoring_jobs.load_test_sequences(spark, small_dir).collect():
+        for i, base in enumerate(r.sequence):
+            want[r.id_min + i] = (1.5, 2.0) if base in "AG" else (1.25, 4.0) if base in "CU" else (1.0, 0.0)
+    assert out == want
 
 
 def test_fitted_models_score_every_output_id(spark, small_dir):
