@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rnaspark.llm import exact_dedup, language_id, mixing, packing, simhash_dedup
 from rnaspark.llm.queries import DOCUMENTS, read_tokenizer
-from rnaspark.session import materialize
+from rnaspark.session import temporary_tables, work_path
 from rnaspark.sources.tables import read_table
 
 
@@ -78,8 +78,12 @@ STAGES = [("language_id", keep_known_languages), ("exact_dedup", drop_exact_copi
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs all stages on ``documents``; each result is written and read again."""
+    """Runs all stages on ``documents``; each result is written and read again.
+    Tables that a stage wrote on its way are deleted once its result is there."""
     docs = read_table(spark, data_dir, DOCUMENTS)
     for name, stage in STAGES:
-        docs = materialize(spark, stage(spark, docs, data_dir), name)
+        path = work_path(spark, name)
+        with temporary_tables(spark):
+            stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
