@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,22 @@ def directions(dims: int, tree: int, depth: int, seed: int) -> np.ndarray:
     return np.random.default_rng([seed, tree, dims]).normal(size=(64, dims))[:depth].T
 
 
+def split_levels(vectors: int, leaf_rows: int, overlap: float) -> float:
+    """Levels of splits until leaves hold ``leaf_rows``; vectors that go both ways slow it down."""
+    return math.log2(max(1.0, vectors / leaf_rows)) / (1 - math.log2(1 + 2 * overlap))
+
+
+def trees_for(vectors: int, cosine: float, leaf_rows: int, overlap: float, recall: float) -> int:
+    """Trees so that two vectors at exactly ``cosine`` share a leaf with probability ``recall``."""
+    edge = NormalDist().inv_cdf(0.5 + overlap)
+    low = np.arange(edge, 8, 0.001)
+    # One vector beyond one edge of a split and its partner beyond the other, both ways round.
+    beyond = [math.erfc((edge + cosine * v) / math.sqrt(2 * max(1e-12, 1 - cosine ** 2))) / 2 for v in low]
+    parted = 2 * 0.001 * float(np.exp(-low ** 2 / 2) @ beyond) / math.sqrt(2 * math.pi)
+    together = (1 - parted) ** split_levels(vectors, leaf_rows, overlap)
+    return 1 if together == 1 else math.ceil(math.log(1 - recall) / math.log(1 - together))
+
+
 def near_centre(x: np.ndarray, centres: np.ndarray, cosine: float) -> np.ndarray:
     """Number of the centre within half the linking angle of each vector, or -1."""
     if not len(x) or not len(centres):
@@ -191,7 +208,7 @@ def _assign(points: DataFrame, trees: int, depth: int, overlap: float, leaf_rows
     spark, n = points.sparkSession, points.count()
     drawn = points.select("vector", "dims").sample(min(1.0, 1.2 * most_sample / max(1, n)), seed).limit(most_sample).toPandas()
     models = {}
-    levels = min(depth, max(0, math.ceil(math.log2(max(1.0, n / leaf_rows) ** (1 / (1 - math.log2(1 + 2 * overlap)))))))
+    levels = min(depth, math.ceil(split_levels(n, leaf_rows, overlap)))
     for dims, group in drawn.groupby("dims"):
         x = _units(group["vector"])
         crowded = crowds(x, centres.get(dims, x[:0]), cosine)
@@ -250,8 +267,8 @@ def usable(vector: Column) -> Column:
                       & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int = 8, leaf_rows: int = 1000, overlap: float = 0.06,
-                 most_sample: int = 20_000, seed: int = 17) -> DataFrame:
+def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int | None = None, leaf_rows: int = 1000, overlap: float = 0.06,
+                 most_sample: int = 20_000, seed: int = 17, recall: float = 0.99) -> DataFrame:
     """One row per vector with its links to vectors at ``cosine`` or more.
 
     Returns ``vec_id``, ``n_links`` (other rows linked directly),
@@ -267,7 +284,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int = 8, leaf_r
 
     Splits are learnt on at most ``most_sample`` vectors, and every vector is
     put into leaves of about ``leaf_rows``. No pair below ``cosine`` links; a
-    pair above it is missed only if every tree separates it.
+    pair above it is missed only if every tree separates it. Larger tables have
+    deeper trees, so unless ``trees`` is given there are 8, or as many more as
+    finding a share ``recall`` of the pairs at exactly ``cosine`` takes.
     """
     spark = vectors.sparkSession
     prepare_workers(spark)
@@ -279,6 +298,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int = 8, leaf_r
               .withColumn("node", F.monotonically_increasing_id()).withColumn("dims", F.size("vector")))
     points = materialize(spark, points, "points")
     n = points.count()
+    trees = trees or max(8, trees_for(n, cosine, leaf_rows, overlap, recall))
 
     # Centres of the largest groups.
     drawn = points.select("vector", "dims").sample(min(1.0, 1.2 * most_sample / max(1, n)), seed).limit(most_sample).toPandas()

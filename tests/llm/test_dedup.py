@@ -187,6 +187,20 @@ def test_groups_without_a_sampled_centre_keep_their_links(spark):
     assert (found <= there).all() and found.sum() >= 0.99 * there.sum()
 
 
+def test_deeper_trees_come_in_larger_numbers():
+    """Simulated splits part as many pairs at the cosine as the number of trees allows for."""
+    rng, cosine, overlap, levels = np.random.default_rng(4), 0.9, 0.06, 20
+    trees = embedding_dedup.trees_for(1000 * 2 ** levels, cosine, 1000, overlap, 0.95)
+    depth = round(embedding_dedup.split_levels(1000 * 2 ** levels, 1000, overlap))
+    a = rng.normal(size=(4000, trees, depth))
+    b = cosine * a + np.sqrt(1 - cosine ** 2) * rng.normal(size=a.shape)
+    edge = np.quantile(rng.normal(size=1_000_000), 0.5 + overlap)
+    parted = (np.minimum(a, b) < -edge) & (np.maximum(a, b) > edge)
+    assert 0.93 < (~parted.any(axis=2)).any(axis=1).mean() < 0.99
+    assert trees > embedding_dedup.trees_for(1_000_000, cosine, 1000, overlap, 0.95)
+    assert embedding_dedup.trees_for(10, cosine, 1000, overlap, 0.95) == 1
+
+
 def test_leaves_are_split_until_small(spark):
     rows = [(i, v) for i, v in made_vectors(3) if v and len(v) == 16 and None not in v and np.isfinite(v).all() and any(v)]
     points = spark.createDataFrame([(i, v, 16) for i, v in rows], "node long, vector array<double>, dims int")
