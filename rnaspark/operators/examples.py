@@ -26,7 +26,7 @@ from rnaspark.operators.profiles import (
     filter_experiments,
     kept_profiles,
 )
-from rnaspark.operators.joins import salted_join
+from rnaspark.operators.joins import hot_key_join
 from rnaspark.operators.structures import LEADER, choose_structure, source_rank
 from rnaspark.sources.profiles import reactivity_columns
 
@@ -159,17 +159,15 @@ def literal_joined(raw_profiles: DataFrame, structures: DataFrame,
     compacted = F.array_compact(wide_array(cols, "float"))
     no_values = F.array(F.lit(None).cast("float"))
     values = F.when(F.size(compacted) > 0, compacted).otherwise(no_values) if cols else no_values
-    trimmed_seq = F.expr(f"substring(sequence, {LITERAL_BASE_CUT + 1})")
     profiles = df.select(
-        "sequence_id", "experiment_type", F.col("sequence").alias("_full_sequence"),
-        F.split(trimmed_seq, "").alias("_bases"),
-        values.alias("_values"),
-    )
+        "sequence_id", "experiment_type", F.col("sequence").alias("_full_sequence"), values.alias("_values"))
     structures_all = structures.select(
         F.col("sequence").alias("_full_sequence"), "hotknots", source_rank().alias("_rank"))
     # Without the one-row-per-key choice, a replicated construct keeps all its
-    # rows here; the salted join spreads them over many tasks.
-    return salted_join(profiles, structures_all, ["_full_sequence"])
+    # rows here; the join spreads them over many tasks.
+    joined = hot_key_join(profiles, structures_all, ["_full_sequence"])
+    trimmed_seq = F.expr(f"substring(_full_sequence, {LITERAL_BASE_CUT + 1})")
+    return joined.withColumn("_bases", F.split(trimmed_seq, ""))
 
 
 def parse_residues_literal(raw_profiles: DataFrame, structures: DataFrame) -> DataFrame:

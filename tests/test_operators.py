@@ -354,6 +354,40 @@ def test_literal_examples_compact_nulls_and_keep_one_null_for_an_empty_row(spark
     assert residues.where("reactivity IS NOT NULL").count() == 0
 
 
+def _rows_made(plan, node: str) -> int:
+    """Rows put out by all operators called ``node`` in the plan of a query that has run."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _rows_made(plan.executedPlan(), node)
+    if kind.endswith("QueryStageExec"):
+        return _rows_made(plan.plan(), node)
+    rows = plan.metrics().apply("numOutputRows").value() if plan.nodeName() == node else 0
+    return rows + sum(_rows_made(plan.children().apply(i), node) for i in range(plan.children().size()))
+
+
+def test_literal_join_copies_no_structure_of_a_rare_sequence(spark):
+    # Sequences are made up for the test.
+    sequences = ["C" * 25 + "GAUCA" + "G" * i for i in range(20)]
+    profiles = _profiles(spark, [_profile_row(f"s{i}", s, values={27: 0.5}) for i, s in enumerate(sequences)])
+    structures = spark.createDataFrame([(s, "." * len(s), "fold_a") for s in sequences],
+                                       "sequence string, hotknots string, source string")
+    joined = ex.literal_joined(profiles, structures)
+    assert len(joined.collect()) == 20
+    assert _rows_made(joined._jdf.queryExecution().executedPlan(), "Generate") == 20
+
+
+def test_hot_key_join_spreads_only_hot_keys_and_equals_a_plain_join(spark):
+    from rnaspark.operators.joins import hot_key_join
+
+    big = spark.createDataFrame([("hot", i) for i in range(50)] + [("rare", 50), ("lost", 51), (None, 52)], "k string, v int")
+    other = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("rare", "c"), ("rare", "c"), ("unused", "d"), (None, "e")],
+                                  "k string, w string")
+    joined = hot_key_join(big, other, ["k"], salts=4, hot_rows=10)
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, big.join(other, "k").collect()))
+    made = _rows_made(joined._jdf.queryExecution().executedPlan(), "Generate")
+    assert made in (2 * 4 + 3, 2 * 4 + 4)  # a null key may be dropped before
+
+
 def test_wide_array_quotes_names_and_fills_gaps(spark):
     from rnaspark.functions.arrays import wide_array
 
