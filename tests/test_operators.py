@@ -371,9 +371,9 @@ def test_literal_join_copies_no_structure_of_a_rare_sequence(spark):
     profiles = _profiles(spark, [_profile_row(f"s{i}", s, values={27: 0.5}) for i, s in enumerate(sequences)])
     structures = spark.createDataFrame([(s, "." * len(s), "fold_a") for s in sequences],
                                        "sequence string, hotknots string, source string")
-    joined = ex.literal_joined(profiles, structures)
-    assert len(joined.collect()) == 20
-    assert _rows_made(joined._jdf.queryExecution().executedPlan(), "Generate") == 20
+    for rows in (ex.literal_joined(profiles, structures), ex.prepare_examples_literal(profiles, structures)):
+        assert len(rows.collect()) == 20
+        assert _rows_made(rows._jdf.queryExecution().executedPlan(), "Generate") == 20
 
 
 def test_hot_key_join_spreads_only_hot_keys_and_equals_a_plain_join(spark):
