@@ -48,6 +48,10 @@ def hot_key_join(big: DataFrame, other: DataFrame, keys: Sequence[str], salts: i
     Keys with more than ``hot_rows`` rows in ``big`` are counted first. Only
     their rows get a salt, as in ``salted_join``, and only their rows of
     ``other`` are copied; all other rows move once.
+
+    Both sides are always shuffled, never broadcast: the planner counts an
+    array column as a single entry, so a table of long arrays looks small
+    enough for the driver when it is not.
     """
     width = 1 << max(0, int(salts) - 1).bit_length()
     # At most one key for every ``hot_rows`` rows, so small enough to broadcast.
@@ -57,4 +61,4 @@ def hot_key_join(big: DataFrame, other: DataFrame, keys: Sequence[str], salts: i
     salted_big = big.join(hot, [*keys], "left").withColumn("_salt", salt).drop("_last")
     copies = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_last", F.lit(0))))
     salted_other = other.join(hot, [*keys], "left").withColumn("_salt", copies).drop("_last")
-    return salted_big.join(salted_other, [*keys, "_salt"]).drop("_salt")
+    return salted_big.join(salted_other.hint("merge"), [*keys, "_salt"]).drop("_salt")

@@ -376,6 +376,19 @@ def test_literal_join_copies_no_structure_of_a_rare_sequence(spark):
         assert _rows_made(rows._jdf.queryExecution().executedPlan(), "Generate") == 20
 
 
+def test_literal_examples_never_broadcast_the_measurements(spark):
+    # Sequences are made up for the test.
+    sequences = ["C" * 25 + "GAUCA" + "G" * i for i in range(20)]
+    profiles = _profiles(spark, [_profile_row(f"s{i}", s, values={27: 0.5}) for i, s in enumerate(sequences)])
+    structures = spark.createDataFrame([(s, "." * len(s), "fold_a") for s in sequences],
+                                       "sequence string, hotknots string, source string")
+    for job in (ex.prepare_examples_literal, ex.parse_residues_literal):
+        rows = job(profiles, structures)
+        assert {r.sequence_id for r in rows.collect()} == {f"s{i}" for i in range(20)}
+        ran = rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+        assert "SortMergeJoin [_full_sequence" in ran
+
+
 def test_hot_key_join_spreads_only_hot_keys_and_equals_a_plain_join(spark):
     from rnaspark.operators.joins import hot_key_join
 
