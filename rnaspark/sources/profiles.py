prepare_from_csv: read measurement exports once

Symptom: The measurement files were parsed twice, once for the rows that can't be read and once for all others, with casts of hundreds of fields each time.
Evidence: On 160,998 measurements two stages scanned the same CSV files, each with 160,998 rows in; together they took most of the job's CPU time.
Fix: split_profiles_csv stores typed rows and unreadable ones in one pass as one Parquet table, and both results read that. Unreadable rows alone carry their text, so asking for them passes over row groups that have none. Structure files are still read twice: storing them moved as many rows and took slightly more CPU.
Effect: at 1 GB of input CPU 2274 -> 1634 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 5.21 GB, longest task 56 -> 56 s, peak JVM execution memory of a task 543 -> 543 MB; at 6 GB of input CPU 7693 -> 6006 s, shuffle 7.22 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 48.82 -> 31.24 GB, longest task 55 -> 52 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 1 GB of input CPU 2187 -> 1668 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 5.21 GB, longest task 53 -> 56 s, peak JVM execution memory of a task 543 -> 543 MB.

@@ -15,11 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rnaspark.session import materialize
 from rnaspark.sources.csv_files import DAMAGED_LINE, SOURCE_FILE, read_by_name
 
 REACTIVITY_COLUMN = re.compile(r"^reactivity_(\d+)$")
 ERROR_MARKER = "_error_"
 
+#: Text of all fields of a row that can't be read; else null.
+AS_WRITTEN = "fields_as_written"
+
 # Types of the named columns of a measurement export.
 KNOWN_TYPES: dict[str, T.DataType] = {
     "sequence_id": T.StringType(),
@@ -77,11 +81,21 @@ def split_profiles_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataF
     isn't of its type, with all their columns as written and ``source_file``.
 
     Files may order their columns differently and lack some. Types come from
-    the column names; blank fields are NULL.
+    the column names; blank fields are NULL. The files are read once, into a
+    table under the shared work folder that holds both kinds of rows.
     """
     text = read_by_name(spark, path)
-    typed, damaged = _typing([c for c in text.columns if c not in (DAMAGED_LINE, SOURCE_FILE)])
-    return text.where(~damaged).selectExpr(*typed), text.where(damaged)
+    names = [c for c in text.columns if c not in (DAMAGED_LINE, SOURCE_FILE)]
+    typed, damaged = _typing(names)
+    # Only unreadable rows name their file, so Parquet passes over row groups without any when they are asked for.
+    fields = F.array(*[f"`{c}`" for c in names]).cast("array<string>")
+    stored = materialize(spark, text.select(
+        *map(F.expr, typed), DAMAGED_LINE, F.when(damaged, fields).alias(AS_WRITTEN),
+        F.when(damaged, F.col(SOURCE_FILE)).alias(SOURCE_FILE)), "csv-profiles")
+    written = {c: f"{AS_WRITTEN}[{i}] AS `{c}`" for i, c in enumerate(names)}
+    readable = F.col(SOURCE_FILE).isNull()
+    return (stored.where(readable).selectExpr(*[f"`{c}`" for c in names]),
+            stored.where(~readable).selectExpr(*[written.get(c, c) for c in text.columns]))
 
 
 def read_marked_profiles(spark: SparkSession, path: str) -> DataFrame:
@@ -96,11 +110,12 @@ def read_marked_profiles(spark: SparkSession, path: str) -> DataFrame:
 
 def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
     """Measurement rows of CSV files; a row that can't be read is an error."""
-    rows, unreadable = split_profiles_csv(spark, path)
-    first = unreadable.limit(1).collect()
+    text = read_by_name(spark, path)
+    typed, damaged = _typing([c for c in text.columns if c not in (DAMAGED_LINE, SOURCE_FILE)])
+    first = text.where(damaged).limit(1).collect()
     if first:
         raise ValueError(f"{first[0][SOURCE_FILE]}: unreadable row of sequence_id {first[0].asDict().get('sequence_id')}")
-    return rows
+    return text.where(~damaged).selectExpr(*typed)
 
 
 def read_profiles(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

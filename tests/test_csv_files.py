@@ -33,6 +33,23 @@ def test_values_go_by_column_name(spark, exports):
     assert all(r.source_file.endswith("2.csv") for r in unreadable.collect())
 
 
+def test_measurement_files_are_read_once(spark, exports):
+    for rows in split_profiles_csv(spark, exports):
+        assert rows.inputFiles() and not any(f.endswith(".csv") for f in rows.inputFiles())
+
+
+def test_unreadable_rows_keep_their_fields_as_written(spark, tmp_path):
+    """Repeated rows stay, and so do gaps and empty texts."""
+    (tmp_path / "none").mkdir()
+    assert [rows.count() for rows in split_profiles_csv(spark, str(tmp_path / "none"))] == [0, 0]
+    # Rows are made up for the test.
+    (tmp_path / "p.csv").write_text('sequence_id,a.b,reactivity_0001,SN_filter\n' + ',"",?, 1\n' * 2 + 'a,,,1.0\n' * 2)
+    rows, unreadable = split_profiles_csv(spark, str(tmp_path / "p.csv"))
+    assert [tuple(r) for r in rows.collect()] == [("a", None, None, 1)] * 2
+    assert unreadable.columns == ["sequence_id", "a.b", "reactivity_0001", "SN_filter", "damaged_line", "source_file"]
+    assert [tuple(r)[:5] for r in unreadable.collect()] == [(None, "", "?", " 1", None)] * 2
+
+
 def test_exports_become_one_table(spark, exports, tmp_path):
     out = str(tmp_path / "table")
     rows = {r.sequence_id: r for r in preparation.combine_exports(spark, exports, out).collect()}
