@@ -24,6 +24,7 @@ from rnaspark.operators.profiles import kept_profiles, select_best_profile
 from rnaspark.streaming.compaction import FAN_IN, compact, live_pieces
 
 MERGE_LOG = "_merged"
+MERGE_LOG_COLUMNS = "batch string, folder string, merged_at timestamp"
 
 
 def record_batch(spark: SparkSession, table: str, batch_name: str, rows: DataFrame) -> None:
@@ -50,10 +51,12 @@ def merge_batch(spark: SparkSession, table: str, batch_name: str, profiles_batch
 def merged_folders(spark: SparkSession, table: str) -> dict[str, str]:
     """The folder that holds each merged batch."""
     try:
-        log = spark.read.parquet(f"{table.rstrip('/')}/{MERGE_LOG}")
+        log = spark.read.schema(MERGE_LOG_COLUMNS).parquet(f"{table.rstrip('/')}/{MERGE_LOG}")
     except AnalysisException:
         return {}
-    return {r["batch"]: r["folder"] for r in log.groupBy("batch").agg(F.max_by("folder", "merged_at").alias("folder")).collect()}
+    # One short row per merge. Times are compared as numbers, since local ones repeat when clocks go back.
+    merges = log.select("batch", "folder", F.unix_micros("merged_at").alias("at")).collect()
+    return {r["batch"]: r["folder"] for r in sorted(merges, key=lambda r: r["at"])}
 
 
 def merged_batches(spark: SparkSession, table: str) -> set[str]:

@@ -168,6 +168,21 @@ def test_merged_batches_are_replaced_after_compaction(spark, tmp_path):
     assert got == {"a": 0.5, "b": 0.25, "c": 0.5, "d": 0.5}
 
 
+def test_merge_log_is_read_in_one_job(spark, tmp_path):
+    table = str(tmp_path / "t")
+    assert eu.merged_folders(spark, table) == {}
+    for rows, name in enumerate(["a", "b", "a"], start=1):
+        eu.record_batch(spark, table, name, spark.range(rows))
+    spark.sparkContext.setJobGroup("read merge log", "")
+    try:
+        folders = eu.merged_folders(spark, table)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("read merge log")) == 1
+    # The later record of a batch counts.
+    assert {name: spark.read.parquet(f"{table}/{folder}").count() for name, folder in folders.items()} == {"a": 3, "b": 2}
+
+
 def test_a_batch_reads_the_log_of_its_own_runs(spark, tmp_path):
     log, t = str(tmp_path / "log"), dt.datetime(2023, 10, 1)
     rows = lambda *runs: spark.createDataFrame([(run, 0, 0, "val_loss", 0.5, 2, t, t) for run in runs], LOG_SCHEMA)
